@@ -27,3 +27,12 @@ def int32_or_null(text: str | Column) -> Column:
     """An integer numeral that fits in 32 bits, else NULL."""
     t = F.col(text) if isinstance(text, str) else text
     return F.when(t.rlike(_PLAIN_INTEGER), t.try_cast("int"))
+
+
+def fee_amount_sql(field: str = "chargefee") -> str:
+    """DuckDB statement of ``fee_amount`` for checking reports."""
+    return (f"CASE WHEN regexp_full_match({field}, '-?[0-9]+(\\.[0-9]+)?') "
+            f"THEN TRY_CAST({field} AS DECIMAL(18,2)) END")
+
+
+FEE_AMOUNT_SQL = fee_amount_sql("chargefee")

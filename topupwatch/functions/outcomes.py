@@ -36,3 +36,13 @@ def success_flag(code: str = "bussinessRst") -> Column:
 
 def failure_flag(code: str = "bussinessRst") -> Column:
     return F.lit(1) - success_flag(code)
+
+
+def ignoring_case_sql(name: str, column: str = "serviceName") -> str:
+    """DuckDB statement of ``service_is_ignoring_case``."""
+    return f"translate({column}, '{_UPPER}', '{_LOWER}') = '{name.lower()}'"
+
+
+NOTIFY_SQL = f"({ignoring_case_sql(NOTIFY_SERVICE)} AND interFacRst = '{ACCEPTED}')"
+NOTIFY_EXACT_SQL = f"(serviceName = '{NOTIFY_SERVICE}' AND interFacRst = '{ACCEPTED}')"
+REQUEST_SQL = f"({ignoring_case_sql(REQUEST_SERVICE)} AND interFacRst = '{ACCEPTED}')"

@@ -55,3 +55,38 @@ def decode_payload(df: DataFrame, text_col: str, keep: list[str],
         *keep, "corrupt",
         *[F.when(~F.col("corrupt"), payload.getItem(0).getField(name)).alias(name)
           for name in fields])
+
+
+def _field_list_sql(source: str) -> str:
+    return ",\n    ".join(
+        f"CASE WHEN NOT corrupt THEN json_extract_string({source}, '$.{name}') END AS {name}"
+        for name in LOG_FIELDS)
+
+
+def corrupt_sql(source: str) -> str:
+    """DuckDB: true unless ``source`` is one JSON object."""
+    return (f"NOT coalesce(CASE WHEN json_valid({source}) "
+            f"THEN json_type({source}) = 'OBJECT' ELSE false END, false)")
+
+
+# DuckDB: distinct broker records decoded into the log fields (CTE ``fields``).
+DECODED_RECORDS_SQL = f"""records AS (
+  SELECT DISTINCT topic, "partition", "offset", value,
+         {corrupt_sql('value')} AS corrupt
+  FROM topup_messages
+),
+fields AS (
+  SELECT topic, "partition", "offset", corrupt,
+    {_field_list_sql('value')}
+  FROM records
+)"""
+
+# DuckDB: archived lines decoded into the log fields (CTE ``lfields``).
+DECODED_LINES_SQL = f"""lraw AS (
+  SELECT file_name, line_no, line, {corrupt_sql('line')} AS corrupt FROM archive_lines
+),
+lfields AS (
+  SELECT file_name, line_no, corrupt,
+    {_field_list_sql('line')}
+  FROM lraw
+)"""

@@ -17,3 +17,8 @@ def format_rate(part: str | Column, total: str | Column) -> Column:
     t = F.col(total) if isinstance(total, str) else total
     ratio = (p.cast("float") / t.cast("float")).cast("float").cast("double")
     return F.call_function("format_number", ratio, F.lit("#0.0"))
+
+
+def format_rate_sql(part: str, total: str) -> str:
+    """DuckDB statement of ``format_rate``: printf rounds the exact binary value half-even."""
+    return f"printf('%.1f', (({part})::FLOAT / ({total})::FLOAT)::DOUBLE)"

@@ -89,3 +89,20 @@ def latency_ms(request_id: str | Column = "requestId",
     rid, end = _col(request_id), _col(notify_time)
     return F.when(_both_valid(rid, end),
                   F.unix_millis(_instant(end)) - F.unix_millis(_instant(F.substring(rid, 1, 17))))
+
+
+# DuckDB statements of the same rules, used to check the reports.
+STAMP_FORMAT_SQL = "'%Y%m%d%H%M%S%g'"
+START_STAMP_VALID_SQL = (
+    "coalesce(regexp_matches(requestId, '^[0-9]{17}') AND "
+    f"try_strptime(substr(requestId, 1, 17), {STAMP_FORMAT_SQL}) IS NOT NULL, false)")
+END_STAMP_VALID_SQL = (
+    "coalesce(regexp_full_match(receiveNotifyTime, '[0-9]{17}') AND "
+    f"try_strptime(receiveNotifyTime, {STAMP_FORMAT_SQL}) IS NOT NULL, false)")
+LATENCY_DIGITS_SQL = (
+    f"CASE WHEN {START_STAMP_VALID_SQL} AND {END_STAMP_VALID_SQL} THEN "
+    "CAST(receiveNotifyTime AS BIGINT) - CAST(substr(requestId, 1, 17) AS BIGINT) END")
+LATENCY_MS_SQL = (
+    f"CASE WHEN {START_STAMP_VALID_SQL} AND {END_STAMP_VALID_SQL} THEN "
+    f"epoch_ms(try_strptime(receiveNotifyTime, {STAMP_FORMAT_SQL})) - "
+    f"epoch_ms(try_strptime(substr(requestId, 1, 17), {STAMP_FORMAT_SQL})) END")

@@ -105,3 +105,43 @@ def daily_total_latency(decoded: DataFrame) -> DataFrame:
 def minute_order_count(decoded: DataFrame) -> DataFrame:
     return (overview_records(decoded).groupBy("day", "minute_of_day")
             .agg(F.count(F.lit(1)).alias("orders")))
+
+
+def _overview_sql_parts():
+    from topupwatch.functions.money import FEE_AMOUNT_SQL
+    from topupwatch.functions.outcomes import NOTIFY_EXACT_SQL
+    from topupwatch.functions.payload import DECODED_RECORDS_SQL
+    from topupwatch.functions.stamps import (
+        END_STAMP_VALID_SQL, LATENCY_DIGITS_SQL, LATENCY_MS_SQL, START_STAMP_VALID_SQL,
+    )
+    return f"""WITH {DECODED_RECORDS_SQL},
+ov AS (
+  SELECT substr(requestId, 1, 8) AS day, substr(requestId, 9, 4) AS minute_of_day,
+         bussinessRst = '0000' AS success,
+         CASE WHEN bussinessRst = '0000' THEN {FEE_AMOUNT_SQL} END AS fee,
+         {LATENCY_MS_SQL} AS latency_ms,
+         {LATENCY_DIGITS_SQL} AS latency_digits
+  FROM fields
+  WHERE {NOTIFY_EXACT_SQL} AND {START_STAMP_VALID_SQL} AND {END_STAMP_VALID_SQL}
+    AND bussinessRst IS NOT NULL
+    AND (bussinessRst <> '0000' OR {FEE_AMOUNT_SQL} IS NOT NULL)
+)
+"""
+
+
+_OV = _overview_sql_parts()
+
+# DuckDB statements of the overview reports.
+DAILY_OVERVIEW_SQL = _OV + """SELECT day, count(*)::BIGINT AS orders,
+  count_if(success)::BIGINT AS successes, coalesce(sum(fee), 0)::DOUBLE AS amount,
+  sum(latency_ms)::BIGINT AS latency_ms, sum(latency_digits)::BIGINT AS latency_digits
+FROM ov GROUP BY day"""
+DAILY_ORDER_COUNT_SQL = _OV + "SELECT day, count(*)::BIGINT AS orders FROM ov GROUP BY day"
+DAILY_SUCCESS_COUNT_SQL = _OV + (
+    "SELECT day, count_if(success)::BIGINT AS successes FROM ov GROUP BY day")
+DAILY_SUCCESS_AMOUNT_SQL = _OV + (
+    "SELECT day, coalesce(sum(fee), 0)::DOUBLE AS amount FROM ov GROUP BY day")
+DAILY_TOTAL_LATENCY_SQL = _OV + """SELECT day, sum(latency_ms)::BIGINT AS latency_ms,
+  sum(latency_digits)::BIGINT AS latency_digits FROM ov GROUP BY day"""
+MINUTE_ORDER_COUNT_SQL = _OV + """SELECT day, minute_of_day, count(*)::BIGINT AS orders
+FROM ov GROUP BY day, minute_of_day"""

@@ -105,3 +105,76 @@ def join_province(decoded: DataFrame, dimension: DataFrame) -> DataFrame:
         *RECORD_KEY, "timestamp", F.col("provinceCode"))
     named = _join_province(distinct_records(rows), dimension)
     return named.select(*RECORD_KEY, F.col("provinceCode").alias("province_code"), "province")
+
+
+def _record_sql():
+    from topupwatch.functions.money import FEE_AMOUNT_SQL, fee_amount_sql
+    from topupwatch.functions.outcomes import NOTIFY_EXACT_SQL, NOTIFY_SQL, REQUEST_SQL
+    from topupwatch.functions.payload import DECODED_LINES_SQL, DECODED_RECORDS_SQL
+    from topupwatch.functions.stamps import (
+        LATENCY_DIGITS_SQL, LATENCY_MS_SQL, START_STAMP_VALID_SQL,
+    )
+    from topupwatch.sources.province import PROVINCE_DIMENSION_SQL
+
+    head = f"WITH {DECODED_RECORDS_SQL}\nSELECT topic, \"partition\", \"offset\", "
+    objects = " FROM fields WHERE NOT corrupt"
+
+    def prefix(start, length):
+        return (f"CASE WHEN {START_STAMP_VALID_SQL} "
+                f"THEN substr(requestId, {start}, {length}) END")
+
+    typed = {"chargefee": FEE_AMOUNT_SQL, "shouldfee": fee_amount_sql("shouldfee"),
+             "prodCnt": ("CASE WHEN regexp_full_match(prodCnt, '-?[0-9]+') "
+                         "THEN TRY_CAST(prodCnt AS INTEGER) END")}
+    typed_cols = ", ".join(f"{typed.get(c, c)} AS {c}" for c in TYPED_COLUMNS)
+    return {
+        "key_day": head + prefix(1, 8) + " AS day" + objects,
+        "key_hour": head + prefix(1, 10) + " AS hour" + objects,
+        "key_minute_of_day": head + prefix(9, 4) + " AS minute_of_day" + objects,
+        "key_minute": (f"WITH {DECODED_LINES_SQL}\nSELECT file_name, line_no, "
+                       + prefix(1, 12) + " AS minute FROM lfields WHERE NOT corrupt"),
+        "notify_latency": head + f"{LATENCY_DIGITS_SQL} AS latency_digits, "
+                          f"{LATENCY_MS_SQL} AS latency_ms" + objects,
+        "outcome_flags": head + "CASE WHEN bussinessRst IS NOT NULL THEN "
+                         "(bussinessRst = '0000')::INTEGER END AS success, "
+                         "CASE WHEN bussinessRst IS NOT NULL THEN "
+                         "1 - (bussinessRst = '0000')::INTEGER END AS failure" + objects,
+        "fee_amount": head + f"{FEE_AMOUNT_SQL} AS amount" + objects,
+        "typed_log_record": head + typed_cols + objects,
+        "filter_notify_exact": head + "serviceName, bussinessRst FROM fields WHERE "
+                               + NOTIFY_EXACT_SQL,
+        "filter_notify": head + "serviceName, bussinessRst FROM fields WHERE " + NOTIFY_SQL,
+        "filter_notify_failed": head + "bussinessRst FROM fields WHERE " + NOTIFY_SQL
+                                + " AND bussinessRst <> '0000'",
+        "filter_notify_success": head + "bussinessRst FROM fields WHERE " + NOTIFY_SQL
+                                 + " AND bussinessRst = '0000'",
+        "filter_request": (f"WITH {DECODED_LINES_SQL}\nSELECT file_name, line_no, "
+                           f"serviceName, bussinessRst FROM lfields WHERE {REQUEST_SQL}"),
+        "filter_request_success": (f"WITH {DECODED_LINES_SQL}\nSELECT file_name, line_no, "
+                                   f"bussinessRst FROM lfields WHERE {REQUEST_SQL} "
+                                   "AND bussinessRst = '0000'"),
+        "join_province": (f"WITH {DECODED_RECORDS_SQL},\n{PROVINCE_DIMENSION_SQL}\n"
+                          "SELECT f.topic, f.\"partition\", f.\"offset\", "
+                          "f.provinceCode AS province_code, d.province "
+                          "FROM fields f JOIN dim d ON f.provinceCode = d.code"),
+    }
+
+
+_SQL = _record_sql()
+
+# DuckDB statements of the per-record views.
+KEY_DAY_SQL = _SQL["key_day"]
+KEY_HOUR_SQL = _SQL["key_hour"]
+KEY_MINUTE_OF_DAY_SQL = _SQL["key_minute_of_day"]
+KEY_MINUTE_SQL = _SQL["key_minute"]
+NOTIFY_LATENCY_SQL = _SQL["notify_latency"]
+OUTCOME_FLAGS_SQL = _SQL["outcome_flags"]
+FEE_AMOUNT_VIEW_SQL = _SQL["fee_amount"]
+TYPED_LOG_RECORD_SQL = _SQL["typed_log_record"]
+FILTER_NOTIFY_EXACT_SQL = _SQL["filter_notify_exact"]
+FILTER_NOTIFY_SQL = _SQL["filter_notify"]
+FILTER_NOTIFY_FAILED_SQL = _SQL["filter_notify_failed"]
+FILTER_NOTIFY_SUCCESS_SQL = _SQL["filter_notify_success"]
+FILTER_REQUEST_SQL = _SQL["filter_request"]
+FILTER_REQUEST_SUCCESS_SQL = _SQL["filter_request_success"]
+JOIN_PROVINCE_SQL = _SQL["join_province"]

@@ -118,3 +118,65 @@ def request_hour_totals(lines: DataFrame, dimension: DataFrame) -> DataFrame:
                                    dimension)
     return totals.select("province", "hour", F.col("orders").cast("long").alias("orders"),
                          F.col("amount").cast("double").alias("amount"))
+
+
+def _report_sql():
+    from topupwatch.functions.money import FEE_AMOUNT_SQL
+    from topupwatch.functions.outcomes import NOTIFY_SQL, REQUEST_SQL
+    from topupwatch.functions.payload import DECODED_LINES_SQL, DECODED_RECORDS_SQL
+    from topupwatch.functions.rates import format_rate_sql
+    from topupwatch.functions.stamps import START_STAMP_VALID_SQL
+    from topupwatch.sources.province import PROVINCE_DIMENSION_SQL
+
+    recs = f"WITH {DECODED_RECORDS_SQL},\n{PROVINCE_DIMENSION_SQL}\n"
+    lns = f"WITH {DECODED_LINES_SQL},\n{PROVINCE_DIMENSION_SQL}\n"
+    rate = format_rate_sql("count_if(f.bussinessRst = '0000')", "count(*)")
+    success_rate = f"""SELECT d.province, count(*)::BIGINT AS orders, {rate} AS success_rate
+FROM fields f JOIN dim d ON f.provinceCode = d.code
+WHERE {NOTIFY_SQL} AND f.bussinessRst IS NOT NULL
+GROUP BY d.province"""
+    req_success = f"""FROM lfields f JOIN dim d ON f.provinceCode = d.code
+WHERE {REQUEST_SQL} AND f.bussinessRst = '0000' AND {START_STAMP_VALID_SQL}
+  AND {FEE_AMOUNT_SQL} IS NOT NULL"""
+    fail_rate = format_rate_sql("count_if(f.bussinessRst <> '0000')", "count(*)")
+    return {
+        "province_hour_failures": recs + f"""SELECT substr(f.requestId, 1, 10) AS hour, d.province,
+  count(*)::BIGINT AS failures
+FROM fields f JOIN dim d ON f.provinceCode = d.code
+WHERE {NOTIFY_SQL} AND f.bussinessRst <> '0000' AND {START_STAMP_VALID_SQL}
+GROUP BY 1, 2""",
+        "province_success_rate": recs + success_rate,
+        "top_provinces": recs + success_rate + "\nORDER BY orders DESC, province ASC LIMIT 10",
+        "hourly_success_totals": f"""WITH {DECODED_RECORDS_SQL}
+SELECT substr(requestId, 1, 10) AS hour, count(*)::BIGINT AS orders,
+  sum({FEE_AMOUNT_SQL})::DOUBLE AS amount
+FROM fields
+WHERE {NOTIFY_SQL} AND bussinessRst = '0000' AND {START_STAMP_VALID_SQL}
+  AND {FEE_AMOUNT_SQL} IS NOT NULL
+GROUP BY 1""",
+        "request_failure_rate": lns + f"""SELECT d.province,
+  count_if(f.bussinessRst <> '0000')::BIGINT AS failures, {fail_rate} AS failure_rate
+FROM lfields f JOIN dim d ON f.provinceCode = d.code
+WHERE {REQUEST_SQL} AND f.bussinessRst IS NOT NULL
+GROUP BY d.province""",
+        "request_minute_totals": lns + f"""SELECT d.province, substr(f.requestId, 1, 12) AS minute,
+  count(*)::BIGINT AS orders, sum({FEE_AMOUNT_SQL})::DOUBLE AS amount
+{req_success}
+GROUP BY 1, 2""",
+        "request_hour_totals": lns + f"""SELECT d.province, substr(f.requestId, 1, 10) AS hour,
+  count(*)::BIGINT AS orders, sum({FEE_AMOUNT_SQL})::DOUBLE AS amount
+{req_success}
+GROUP BY 1, 2""",
+    }
+
+
+_SQL = _report_sql()
+
+# DuckDB statements of the reports.
+PROVINCE_HOUR_FAILURES_SQL = _SQL["province_hour_failures"]
+PROVINCE_SUCCESS_RATE_SQL = _SQL["province_success_rate"]
+TOP_PROVINCES_SQL = _SQL["top_provinces"]
+HOURLY_SUCCESS_TOTALS_SQL = _SQL["hourly_success_totals"]
+REQUEST_FAILURE_RATE_SQL = _SQL["request_failure_rate"]
+REQUEST_MINUTE_TOTALS_SQL = _SQL["request_minute_totals"]
+REQUEST_HOUR_TOTALS_SQL = _SQL["request_hour_totals"]

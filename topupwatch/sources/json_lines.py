@@ -18,3 +18,14 @@ def source_json_lines(lines: DataFrame, fields: tuple[str, ...] = LOG_FIELDS) ->
     """Decode ``(file_name, line_no, line)`` rows into the log fields."""
     return decode_payload(lines, "line", LINE_KEY, fields)
 
+
+
+def _decoded_lines_sql() -> str:
+    from topupwatch.functions.payload import DECODED_LINES_SQL
+    return DECODED_LINES_SQL
+
+
+# DuckDB: every archived line with its fields.
+SOURCE_JSON_LINES_SQL = (
+    f"WITH {_decoded_lines_sql()}\n"
+    "SELECT file_name, line_no, corrupt, " + ", ".join(LOG_FIELDS) + " FROM lfields")

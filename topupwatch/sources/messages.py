@@ -50,3 +50,15 @@ def parse_log_json(messages: DataFrame) -> DataFrame:
     """One row per distinct record: envelope, ``corrupt`` and the 16 fields."""
     parsed = decoded_messages(messages)
     return distinct_records(parsed).select(*RECORD_KEY, "corrupt", *LOG_FIELDS)
+
+
+def _decoded_records_sql() -> str:
+    from topupwatch.functions.payload import DECODED_RECORDS_SQL
+    return DECODED_RECORDS_SQL
+
+
+# DuckDB: every distinct record with its fields.
+PARSE_LOG_JSON_SQL = (
+    f"WITH {_decoded_records_sql()}\n"
+    "SELECT topic, \"partition\", \"offset\", corrupt, "
+    + ", ".join(LOG_FIELDS) + " FROM fields")

@@ -49,3 +49,23 @@ def records_from_saved_positions(messages: DataFrame, commits: DataFrame | None,
                 .where(F.col("offset") >= F.coalesce(F.col("next_offset"), F.lit(0)))
                 .select(*RECORD_KEY))
     return keys.dropDuplicates(RECORD_KEY)
+
+
+# DuckDB: latest commit per (group, topic, partition), ties to the larger offset.
+OFFSET_LEDGER_CURRENT_SQL = """SELECT group_id, topic, "partition", next_offset, committed_at
+FROM (SELECT *, row_number() OVER (PARTITION BY group_id, topic, "partition"
+                                   ORDER BY committed_at DESC, next_offset DESC) AS rn
+      FROM offset_commits)
+WHERE rn = 1"""
+
+# DuckDB: records at or after the saved positions of group topup-monitor.
+SOURCE_RESUME_OFFSETS_SQL = """WITH pos AS (
+  SELECT topic, "partition", next_offset
+  FROM (SELECT *, row_number() OVER (PARTITION BY topic, "partition"
+                                     ORDER BY committed_at DESC, next_offset DESC) AS rn
+        FROM offset_commits WHERE group_id = 'topup-monitor')
+  WHERE rn = 1
+)
+SELECT DISTINCT m.topic, m."partition", m."offset"
+FROM topup_messages m LEFT JOIN pos p ON m.topic = p.topic AND m."partition" = p."partition"
+WHERE m."offset" >= coalesce(p.next_offset, 0)"""

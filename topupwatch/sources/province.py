@@ -21,3 +21,13 @@ def source_province_tsv(lines: DataFrame) -> DataFrame:
     return (lines.select(F.get(parts, 0).alias("code"), name.alias("province"), "line_no")
             .groupBy("code")
             .agg(F.max_by("province", "line_no").alias("province")))
+
+
+# DuckDB: the dimension as CTE ``dim`` (last line per code wins).
+PROVINCE_DIMENSION_SQL = """dim AS (
+  SELECT parts[1] AS code, arg_max(parts[2], line_no) AS province
+  FROM (SELECT line_no, string_split(line, chr(9)) AS parts FROM province_lines)
+  GROUP BY parts[1]
+)"""
+
+SOURCE_PROVINCE_TSV_SQL = f"WITH {PROVINCE_DIMENSION_SQL} SELECT code, province FROM dim"
