@@ -67,6 +67,12 @@ def key_minute_of_day(request_id: str | Column = "requestId") -> Column:
     return _start_prefix(request_id, 9, 4)
 
 
+def start_time(request_id: str | Column = "requestId") -> Column:
+    """The start stamp as a timestamp (a UTC instant), NULL when invalid."""
+    rid = _col(request_id)
+    return F.when(start_stamp_valid(rid), _instant(F.substring(rid, 1, 17)))
+
+
 def _both_valid(request_id: str | Column, notify_time: str | Column) -> Column:
     return start_stamp_valid(request_id) & end_stamp_valid(notify_time)
 

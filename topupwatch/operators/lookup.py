@@ -55,9 +55,15 @@ def aggregate_by_province(records: DataFrame, keys: list[str], aggs: dict[str, C
     step 2 joins those per-code partials to the dimension (inner: unknown
     codes drop out) and sums them per province name.
     """
+    dim = broadcast_if_small(dimension.select("code", "province"))
+    if records.isStreaming:
+        # A stream keeps one running aggregation: look up each record (the
+        # static dimension is broadcast), then aggregate by name once.
+        named = records.join(dim, records[code_col] == dim["code"], "inner")
+        return named.groupBy("province", *keys).agg(
+            *[expr.alias(name) for name, expr in aggs.items()])
     per_code = records.groupBy(F.col(code_col).alias("_code"), *keys).agg(
         *[expr.alias(name) for name, expr in aggs.items()])
-    dim = broadcast_if_small(dimension.select("code", "province"))
     named = per_code.join(dim, per_code["_code"] == dim["code"], "inner")
     return named.groupBy("province", *keys).agg(
         *[F.sum(name).alias(name) for name in aggs])

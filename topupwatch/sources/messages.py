@@ -15,10 +15,12 @@ from topupwatch.functions.payload import LOG_FIELDS, decode_payload
 RECORD_KEY = ["topic", "partition", "offset"]
 MESSAGE_COLUMNS = ["topic", "partition", "offset", "timestamp", "key", "value"]
 
-# How far behind the newest broker time a copy of a record may still arrive
-# in a stream.  Copies of one record carry the same broker time, so the
-# de-duplication state only has to remember this window.
-DEFAULT_COPY_HORIZON = "7 days"
+# Copy removal on a stream keeps the key of every record it has seen, so the
+# result is exact whatever the arrival order.  A source that delivers in
+# broker order (Kafka) may bound that state instead with a horizon: copies of
+# a record carry the same broker time, so only keys younger than the horizon
+# behind the newest broker time need remembering (older arrivals are dropped).
+DEFAULT_COPY_HORIZON = None
 
 
 def distinct_records(df: DataFrame, key: list[str] | None = None,
@@ -27,10 +29,11 @@ def distinct_records(df: DataFrame, key: list[str] | None = None,
 
     Call it after filtering and narrowing: copies are whole-row equal, so a
     filter keeps or drops all of them alike, and only the narrow surviving
-    rows travel through the de-duplication shuffle.  On a stream the state is
-    bounded by an event-time watermark on the broker ``timestamp`` (part of
-    the key, since copies share it); pass ``copy_horizon=None`` to keep every
-    key forever instead.
+    rows travel through the de-duplication shuffle (hash-partitioned on a
+    near-unique key, so hot provinces or partitions cannot skew it).  On a
+    stream, ``copy_horizon`` (e.g. ``'7 days'``) bounds the state by a
+    watermark on the broker ``timestamp``; leave it None for exact removal
+    in any arrival order.
     """
     key = list(key or RECORD_KEY)
     if df.isStreaming and copy_horizon and "timestamp" in df.columns:
