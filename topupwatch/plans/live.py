@@ -230,3 +230,42 @@ def stream_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def _live_sql() -> dict[str, str]:
+    from topupwatch.functions.stamps import START_STAMP_VALID_SQL
+    from topupwatch.operators.reports import PROVINCE_HOUR_FAILURES_SQL, TOP_PROVINCES_SQL
+    from topupwatch.plans.publish import SINK_DAILY_COUNTERS_SQL
+    from topupwatch.sources.messages import PARSE_LOG_JSON_SQL
+    return {
+        "live_top_provinces": f"""SELECT province, success_rate, orders AS cnt
+FROM ({TOP_PROVINCES_SQL})""",
+        "live_province_hour_failures": f"""WITH r AS ({PROVINCE_HOUR_FAILURES_SQL})
+SELECT hour, province, cnt::BIGINT AS cnt FROM fail_hour_store s
+WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.hour = s.hour AND r.province = s.province)
+UNION ALL SELECT hour, province, failures AS cnt FROM r""",
+        "live_daily_overview": f"""WITH s AS ({SINK_DAILY_COUNTERS_SQL})
+SELECT hash_key, field, value FROM counter_store c
+WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.hash_key = c.hash_key AND s.field = c.field)
+UNION ALL SELECT hash_key, field, value FROM s""",
+        "ingest_messages": f"""WITH p AS ({PARSE_LOG_JSON_SQL})
+SELECT p.topic, p."partition", p."offset", m.timestamp, p.corrupt,
+  CASE WHEN {START_STAMP_VALID_SQL} THEN substr(requestId, 1, 8) END AS day,
+  serviceName, interFacRst, bussinessRst, provinceCode, requestId, receiveNotifyTime,
+  chargefee, shouldfee, prodCnt, channelCode, clientIp, endReqTime, orderId, viceName,
+  startReqTime, sysId
+FROM p JOIN (SELECT DISTINCT topic, "partition", "offset", timestamp FROM topup_messages) m
+  ON p.topic = m.topic AND p."partition" = m."partition" AND p."offset" = m."offset\"""",
+        "source_log_stream": """SELECT DISTINCT topic, "partition", "offset", timestamp, key, value
+FROM topup_messages""",
+    }
+
+
+_SQL = _live_sql()
+
+# DuckDB statements of the final tables of the live jobs.
+LIVE_TOP_PROVINCES_SQL = _SQL["live_top_provinces"]
+LIVE_PROVINCE_HOUR_FAILURES_SQL = _SQL["live_province_hour_failures"]
+LIVE_DAILY_OVERVIEW_SQL = _SQL["live_daily_overview"]
+INGEST_MESSAGES_SQL = _SQL["ingest_messages"]
+SOURCE_LOG_STREAM_SQL = _SQL["source_log_stream"]
