@@ -40,21 +40,18 @@ def decode_payload(df: DataFrame, text_col: str, keep: list[str],
     parse per row instead of copying it into every later predicate.
     """
     text = F.col(text_col)
-    parsed = df.select(
-        *keep, text.alias("_text"),
-        F.explode(F.array(_wrapped_parse(text))).alias(_PARSED))
-    payload = F.col(_PARSED)
-    valid = (
-        F.col("_text").isNotNull()
-        & (F.size(payload) == 1)
-        & payload.getItem(0).isNotNull()
-        & F.col("_text").rlike(r"\}\s*$")
-    )
-    parsed = parsed.withColumn("corrupt", F.coalesce(~valid, F.lit(True)))
+    # One generator row per input row: the parse and the trailing-text check
+    # are computed here once, and later predicates only read their results.
+    probe = F.struct(_wrapped_parse(text).alias("objects"),
+                     text.rlike(r"\}\s*$").alias("closed"))
+    parsed = df.select(*keep, F.explode(F.array(probe)).alias(_PARSED))
+    objects = F.col(f"{_PARSED}.objects")
+    record = F.when(F.coalesce(F.col(f"{_PARSED}.closed"), F.lit(False))
+                    & (F.size(objects) == 1), objects.getItem(0))
+    parsed = parsed.select(*keep, record.alias("_record"))
     return parsed.select(
-        *keep, "corrupt",
-        *[F.when(~F.col("corrupt"), payload.getItem(0).getField(name)).alias(name)
-          for name in fields])
+        *keep, F.col("_record").isNull().alias("corrupt"),
+        *[F.col("_record").getField(name).alias(name) for name in fields])
 
 
 def _field_list_sql(source: str) -> str:

@@ -5,10 +5,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topupwatch.sources.json_lines import source_json_lines
-from topupwatch.sources.messages import decoded_messages
+from topupwatch.sources.json_lines import LINE_KEY, source_json_lines
+from topupwatch.sources.messages import RECORD_KEY, decoded_messages
 from topupwatch.sources.province import source_province_tsv
-from topupwatch.sources.tables import read_table
+from topupwatch.sources.tables import read_table, spread_by_key
 
 MESSAGES = "topup_messages"
 ARCHIVE = "archive_lines"
@@ -21,7 +21,7 @@ COUNTER_STORE = "counter_store"
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, MESSAGES)
+    return spread_by_key(read_table(spark, data_dir, MESSAGES), RECORD_KEY)
 
 
 def decoded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def decoded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return source_json_lines(read_table(spark, data_dir, ARCHIVE))
+    return source_json_lines(spread_by_key(read_table(spark, data_dir, ARCHIVE), LINE_KEY))
 
 
 def dimension(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,10 +36,19 @@ def distinct_records(df: DataFrame, key: list[str] | None = None,
     in any arrival order.
     """
     key = list(key or RECORD_KEY)
-    if df.isStreaming and copy_horizon and "timestamp" in df.columns:
-        return (df.withWatermark("timestamp", copy_horizon)
-                .dropDuplicates(key + ["timestamp"]))
-    return df.dropDuplicates(key)
+    if df.isStreaming:
+        if copy_horizon and "timestamp" in df.columns:
+            return (df.withWatermark("timestamp", copy_horizon)
+                    .dropDuplicates(key + ["timestamp"]))
+        return df.dropDuplicates(key)
+    # In batch, copies are equal in every column, so a plain DISTINCT over
+    # the narrow row is the same as keeping one row per key.  It runs as a
+    # hash aggregate (no sort), and a hash partitioning on the key already
+    # satisfies it, so an input spread by key is not shuffled again.
+    missing = [k for k in key if k not in df.columns]
+    if missing:
+        raise ValueError(f"record key columns missing: {missing}")
+    return df.distinct()
 
 
 def decoded_messages(messages: DataFrame, extra: list[str] | None = None,

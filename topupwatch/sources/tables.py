@@ -12,3 +12,21 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def spread_by_key(df: DataFrame, key: list[str]) -> DataFrame:
+    """Hash-spread a coarsely split input over the cluster, by record key.
+
+    A file written as one row group is read by a single task, which would
+    then decode every payload alone.  When the scan has fewer splits than
+    the cluster has cores, the rows are hash-partitioned on the record key:
+    decoding runs everywhere, and the later copy removal on the same key
+    reuses this partitioning instead of shuffling again.  Inputs that are
+    already well split (the normal case for large tables) are left as read.
+    """
+    if df.isStreaming:
+        return df
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism, *key)
+    return df
