@@ -19,7 +19,9 @@ from topupwatch.plans import inputs
 from topupwatch.session import new_run_dir
 from topupwatch.sinks import counters, ledger, snapshots
 from topupwatch.sources import offsets
-from topupwatch.sources.messages import MESSAGE_COLUMNS, decoded_messages, distinct_records
+from topupwatch.sources.messages import (
+    MESSAGE_COLUMNS, decoded_messages, distinct_records, spread_stream_by_key,
+)
 from topupwatch.sources.tables import read_table
 from topupwatch.streaming import live
 from topupwatch.streaming.sources import file_stream, table_glob
@@ -45,7 +47,8 @@ def source_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     so a retried batch never lands twice.
     """
     target, checkpoint = _run_folders(spark, "broker_records")
-    records = distinct_records(broker_stream(spark, data_dir)).select(*MESSAGE_COLUMNS)
+    records = distinct_records(spread_stream_by_key(broker_stream(spark, data_dir)))
+    records = records.select(*MESSAGE_COLUMNS)
     (records.writeStream.format("parquet").option("path", target)
      .option("checkpointLocation", checkpoint).trigger(availableNow=True)
      .start().awaitTermination())
@@ -70,7 +73,7 @@ def ingest_messages(spark: SparkSession, data_dir: str, target: str | None = Non
     """
     run_target, run_checkpoint = _run_folders(spark, "ingest")
     target, checkpoint = target or run_target, checkpoint or run_checkpoint
-    rows = distinct_records(decoded_messages(broker_stream(spark, data_dir)))
+    rows = distinct_records(decoded_messages(spread_stream_by_key(broker_stream(spark, data_dir))))
     landed = rows.withColumn("day", key_day())
     (landed.writeStream.format("parquet").partitionBy("day").option("path", target)
      .option("checkpointLocation", checkpoint).trigger(availableNow=True)

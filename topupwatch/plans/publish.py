@@ -11,7 +11,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topupwatch.operators import overview, rejects, reports
+from topupwatch.operators import filters, overview, rejects, reports
 from topupwatch.plans import inputs
 from topupwatch.session import new_run_dir
 from topupwatch.sinks import counters, ledger, snapshots
@@ -20,6 +20,10 @@ from topupwatch.sources.tables import read_table
 
 MONITOR_GROUP = "topup-monitor"
 
+# What the three request reports read of an accepted request line.
+REQUEST_REPORT_COLUMNS = ["serviceName", "interFacRst", "bussinessRst", "provinceCode",
+                          "requestId", "chargefee"]
+
 HOUR_MONEY_TYPES = {"hour": "string", "cnt": "bigint", "money": "double"}
 PROVINCE_RATE_TYPES = {"province": "string", "success_rate": "string", "cnt": "bigint"}
 FAIL_HOUR_TYPES = {"hour": "string", "province": "string", "cnt": "bigint"}
@@ -91,8 +95,9 @@ def archive_request_reports(spark: SparkSession, data_dir: str,
     Returns the row count of each appended table.
     """
     target = target or new_run_dir(spark, "archive_requests")
-    request_lines = inputs.lines(spark, data_dir).where(
-        F.col("serviceName").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+    request_lines = (inputs.lines(spark, data_dir).where(filters.request())
+                     .select(*REQUEST_REPORT_COLUMNS)
+                     .persist(StorageLevel.MEMORY_AND_DISK))
     dimension = inputs.dimension(spark, data_dir)
     try:
         failure = reports.request_failure_rate(request_lines, dimension).select(

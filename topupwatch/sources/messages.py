@@ -51,6 +51,19 @@ def distinct_records(df: DataFrame, key: list[str] | None = None,
     return df.distinct()
 
 
+def spread_stream_by_key(stream: DataFrame) -> DataFrame:
+    """Hash-partition a record stream on its key before decoding.
+
+    Used where copies are removed on whole decoded records: the shuffle
+    moves about as many bytes as the copy removal's own shuffle would, and
+    it matches the state partitioning of that removal (same key, the
+    session's shuffle partition count), so it replaces that shuffle while
+    letting every task decode.
+    """
+    partitions = int(stream.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return stream.repartition(partitions, *RECORD_KEY)
+
+
 def decoded_messages(messages: DataFrame, extra: list[str] | None = None,
                      fields: tuple[str, ...] = LOG_FIELDS) -> DataFrame:
     """Decode every broker row (copies included) into the log fields."""

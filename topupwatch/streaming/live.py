@@ -9,6 +9,10 @@ way a restart on the same checkpoint resumes state and position together.
 
 from __future__ import annotations
 
+import logging
+import time
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -21,11 +25,23 @@ from topupwatch.functions.money import fee_amount
 from topupwatch.operators import overview, rejects, reports
 from topupwatch.operators.filters import notify_success
 from topupwatch.sinks import counters, ledger, snapshots
-from topupwatch.sources.messages import RECORD_KEY, decoded_messages, distinct_records
+from topupwatch.sources.messages import (
+    RECORD_KEY, decoded_messages, distinct_records, spread_stream_by_key,
+)
 from topupwatch.streaming.running import (
     AVAILABLE_NOW, add_into, keep_current, replace_each_batch, run, start,
 )
 
+log = logging.getLogger(__name__)
+
+
+@contextmanager
+def _step(batch_id: int, name: str):
+    started = time.perf_counter()
+    yield
+    log.info("batch %d: %s took %.2fs", batch_id, name, time.perf_counter() - started)
+
+
 HOUR_MONEY_TYPES = {"hour": "string", "cnt": "bigint", "money": "double"}
 FAIL_HOUR_TYPES = {"hour": "string", "province": "string", "cnt": "bigint"}
 PROVINCE_RATE_TYPES = {"province": "string", "success_rate": "string", "cnt": "bigint"}
@@ -192,59 +208,86 @@ def _publish_counters(spark: SparkSession, tables: FanOutTables, changed_days: D
 
 
 def fan_out_batch(spark: SparkSession, tables: FanOutTables, group_id: str,
-                  dimension: DataFrame | None = None):
+                  dimension: DataFrame | None = None, parallel_writes: int = 4):
     """Batch handler writing every table of one subscription, then the ledger.
 
-    The batch holds distinct, decoded broker records.  Order: rejects, the
-    overview's minute totals and counter hashes, the optional reports, and
-    the consumer positions last, so a saved position never runs ahead of the
-    tables.  Every write is version ``batch_id + 1``, derived from the
-    version before it, so a replayed batch rewrites identical tables.
+    The batch holds distinct, decoded broker records and is kept (memory and
+    disk) while the tables are written.  The table updates only read the
+    batch and their own previous versions, so they run as concurrent Spark
+    jobs; the consumer positions are saved last, only after every table
+    write succeeded, so a saved position never runs ahead of the tables.
+    Every write is version ``batch_id + 1`` derived from the version before
+    it, so a replayed batch rewrites identical tables.
     """
+    def rejects_table(batch, batch_id, version):
+        found = rejects.message_rejects(batch, "daily_overview")
+        found.write.mode("overwrite").parquet(f"{tables.rejects}/batch={batch_id}")
+
+    def counter_hashes(batch, batch_id, version):
+        partial = _minute_partials(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            add_into(spark, tables.minute_totals, partial, ["day", "minute_of_day"],
+                     _MINUTE_MEASURES, version)
+            _publish_counters(spark, tables, partial.select("day").distinct(), version)
+        finally:
+            partial.unpersist()
+
+    def hourly_table(batch, batch_id, version):
+        hourly = reports.hourly_success_totals(batch).select(
+            "hour", F.col("orders").cast("long").alias("cnt"),
+            F.col("amount").cast("double").alias("money"))
+        _add_then_upsert(spark, tables.hour_money, hourly, ["hour"], ["cnt", "money"], version)
+
+    def failure_table(batch, batch_id, version):
+        failures = reports.province_hour_failures(batch, dimension).select(
+            "hour", "province", F.col("failures").cast("long").alias("cnt"))
+        _add_then_upsert(spark, tables.fail_hour, failures, ["hour", "province"], ["cnt"],
+                         version)
+
+    def province_tables(batch, batch_id, version):
+        partial_counts = reports.province_counts(batch, dimension).select(
+            "province", F.col("orders").cast("long").alias("orders"),
+            F.col("successes").cast("long").alias("successes"))
+        add_into(spark, tables.province_totals, partial_counts, ["province"],
+                 ["orders", "successes"], version)
+        if tables.top_provinces:
+            totals = snapshots.read_version(spark, tables.province_totals, version)
+            top = reports.rank_top(reports.with_success_rate(totals)).select(
+                "province", "success_rate", F.col("orders").alias("cnt"))
+            snapshots.replace_version(top, tables.top_provinces, version)
+
+    def ledger_table(batch, batch_id, version):
+        positions = ledger.next_positions(batch, group_id)
+        previous = snapshots.latest_version(spark, tables.ledger, before=version)
+        if previous is not None:
+            saved = snapshots.read_version(spark, tables.ledger, previous)
+            positions = ledger.never_backwards(positions, saved)
+        snapshots.upsert_version(spark, tables.ledger, positions, ledger.LEDGER_KEY, version)
+
+    writers = [("rejects", rejects_table), ("counter hashes", counter_hashes)]
+    if tables.hour_money:
+        writers.append(("hourly table", hourly_table))
+    if tables.fail_hour and dimension is not None:
+        writers.append(("failure table", failure_table))
+    if tables.province_totals and dimension is not None:
+        writers.append(("province tables", province_tables))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if batch.isEmpty():
                 return
-            found = rejects.message_rejects(batch, "daily_overview")
-            found.write.mode("overwrite").parquet(f"{tables.rejects}/batch={batch_id}")
 
-            partial = _minute_partials(batch)
-            add_into(spark, tables.minute_totals, partial, ["day", "minute_of_day"],
-                     _MINUTE_MEASURES, version)
-            _publish_counters(spark, tables, partial.select("day").distinct(), version)
+            def timed(name, write):
+                with _step(batch_id, name):
+                    write(batch, batch_id, version)
 
-            if tables.hour_money:
-                hourly = reports.hourly_success_totals(batch).select(
-                    "hour", F.col("orders").cast("long").alias("cnt"),
-                    F.col("amount").cast("double").alias("money"))
-                _add_then_upsert(spark, tables.hour_money, hourly, ["hour"], ["cnt", "money"],
-                                 version)
-            if tables.fail_hour and dimension is not None:
-                failures = reports.province_hour_failures(batch, dimension).select(
-                    "hour", "province", F.col("failures").cast("long").alias("cnt"))
-                _add_then_upsert(spark, tables.fail_hour, failures, ["hour", "province"],
-                                 ["cnt"], version)
-            if tables.province_totals and dimension is not None:
-                partial_counts = reports.province_counts(batch, dimension).select(
-                    "province", F.col("orders").cast("long").alias("orders"),
-                    F.col("successes").cast("long").alias("successes"))
-                add_into(spark, tables.province_totals, partial_counts, ["province"],
-                         ["orders", "successes"], version)
-                if tables.top_provinces:
-                    totals = snapshots.read_version(spark, tables.province_totals, version)
-                    top = reports.rank_top(reports.with_success_rate(totals)).select(
-                        "province", "success_rate", F.col("orders").alias("cnt"))
-                    snapshots.replace_version(top, tables.top_provinces, version)
-
-            positions = ledger.next_positions(batch, group_id)
-            previous = snapshots.latest_version(spark, tables.ledger, before=version)
-            if previous is not None:
-                saved = snapshots.read_version(spark, tables.ledger, previous)
-                positions = ledger.never_backwards(positions, saved)
-            snapshots.upsert_version(spark, tables.ledger, positions, ledger.LEDGER_KEY,
-                                     version)
+            with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
+                futures = [pool.submit(timed, name, write) for name, write in writers]
+                for future in futures:
+                    future.result()   # re-raises the first failed write
+            timed("ledger", ledger_table)
         finally:
             batch.unpersist()
     return handle
@@ -268,7 +311,9 @@ def fan_out(spark: SparkSession, stream: DataFrame, tables: FanOutTables, checkp
     (state bounded by the broker-time watermark); the running totals live in
     versioned tables that each batch derives from the previous version.
     """
-    decoded = distinct_records(decoded_messages(stream, extra=None))
+    if dimension is not None:
+        dimension = dimension.persist()
+    decoded = distinct_records(decoded_messages(spread_stream_by_key(stream)))
     query = start(decoded, checkpoint, fan_out_batch(spark, tables, group_id, dimension),
                   "append", trigger)
     return run(query, trigger)
