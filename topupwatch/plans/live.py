@@ -30,7 +30,14 @@ MONITOR_GROUP = "topup-monitor"
 
 
 def broker_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return file_stream(spark, table_glob(data_dir, inputs.MESSAGES))
+    """Replay the broker table as a stream, spread over the cluster by record key.
+
+    The table can be a single file read by one task; spreading it lets every
+    task decode, and the streams' copy removal (keyed the same way) reuses
+    the partitioning.  A Kafka stream is already read in parallel, one task
+    per topic partition, and is not spread.
+    """
+    return spread_stream_by_key(file_stream(spark, table_glob(data_dir, inputs.MESSAGES)))
 
 
 def _run_folders(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -47,7 +54,7 @@ def source_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     so a retried batch never lands twice.
     """
     target, checkpoint = _run_folders(spark, "broker_records")
-    records = distinct_records(spread_stream_by_key(broker_stream(spark, data_dir)))
+    records = distinct_records(broker_stream(spark, data_dir))
     records = records.select(*MESSAGE_COLUMNS)
     (records.writeStream.format("parquet").option("path", target)
      .option("checkpointLocation", checkpoint).trigger(availableNow=True)
@@ -73,7 +80,7 @@ def ingest_messages(spark: SparkSession, data_dir: str, target: str | None = Non
     """
     run_target, run_checkpoint = _run_folders(spark, "ingest")
     target, checkpoint = target or run_target, checkpoint or run_checkpoint
-    rows = distinct_records(decoded_messages(spread_stream_by_key(broker_stream(spark, data_dir))))
+    rows = distinct_records(decoded_messages(broker_stream(spark, data_dir)))
     landed = rows.withColumn("day", key_day())
     (landed.writeStream.format("parquet").partitionBy("day").option("path", target)
      .option("checkpointLocation", checkpoint).trigger(availableNow=True)
