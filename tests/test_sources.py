@@ -59,3 +59,14 @@ def test_broadcast_only_after_size_check(spark):
     plan = hinted.join(spark.range(10).selectExpr("cast(id as string) as code"), "code")
     assert "BroadcastHashJoin" in plan._jdf.queryExecution().executedPlan().toString()
     assert broadcast_if_small(small, max_rows=0) is small
+
+
+def test_jdbc_merge_statements_name_every_column():
+    from topupwatch.sinks.jdbc import merge_statement, mysql_upsert_statement
+    mysql = mysql_upsert_statement("failprovince", "stage", ["hour", "province", "cnt"],
+                                   ["hour", "province"])
+    assert mysql == ("INSERT INTO failprovince (`hour`, `province`, `cnt`) SELECT `hour`, "
+                     "`province`, `cnt` FROM stage ON DUPLICATE KEY UPDATE `cnt` = VALUES(`cnt`)")
+    merge = merge_statement("recharge_hour", "stage", ["hour", "cnt", "money"], ["hour"])
+    assert 'ON t."hour" = s."hour"' in merge
+    assert 'UPDATE SET "cnt" = s."cnt", "money" = s."money"' in merge

@@ -7,6 +7,7 @@ never into a machine-local temporary folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,17 +36,24 @@ def build_session(master: str | None = None, app_name: str = "topupwatch",
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as named by the session."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        checkpoint_dir = spark.sparkContext.getCheckpointDir()
-        root = checkpoint_dir
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every "
-            "executor can reach (HDFS, S3, a shared mount) before running jobs "
-            "that checkpoint or stage tables")
-    return root.rstrip("/")
+    """The cluster's shared checkpoint folder, as named by the session.
+
+    A cluster must name it (``spark.checkpoint.dir`` pointing at HDFS, S3 or a
+    shared mount).  Only a local-mode session without one gets a fresh
+    folder of its own, since there every task runs on this machine.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="topupwatch-")
+        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(root)
+        return root
+    raise RuntimeError(
+        "spark.checkpoint.dir is not set; point it at a folder every executor "
+        "can reach (HDFS, S3, a shared mount) before running jobs that "
+        "checkpoint or stage tables")
 
 
 def new_run_dir(spark: SparkSession, job_name: str) -> str:
