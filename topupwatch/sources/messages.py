@@ -9,6 +9,7 @@ gateway lands at a new offset and is a separate record.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from topupwatch.functions.payload import LOG_FIELDS, decode_payload
 
@@ -23,6 +24,21 @@ MESSAGE_COLUMNS = ["topic", "partition", "offset", "timestamp", "key", "value"]
 DEFAULT_COPY_HORIZON = None
 
 
+# Column metadata on ``offset`` saying the rows already hold each record once
+# (a landed table written by the ingest job).  Spark keeps it through
+# projections and filters, so copy removal can be skipped downstream.
+DISTINCT_MARK = "topupwatch.records_distinct"
+
+
+def mark_distinct(df: DataFrame) -> DataFrame:
+    """Declare that ``df`` holds every record once (no copy removal needed)."""
+    return df.withColumn("offset", F.col("offset").alias("offset", metadata={DISTINCT_MARK: True}))
+
+
+def is_marked_distinct(df: DataFrame) -> bool:
+    return "offset" in df.columns and bool(df.schema["offset"].metadata.get(DISTINCT_MARK))
+
+
 def distinct_records(df: DataFrame, key: list[str] | None = None,
                      copy_horizon: str | None = DEFAULT_COPY_HORIZON) -> DataFrame:
     """Keep one row per record key.
@@ -36,6 +52,8 @@ def distinct_records(df: DataFrame, key: list[str] | None = None,
     in any arrival order.
     """
     key = list(key or RECORD_KEY)
+    if is_marked_distinct(df):
+        return df
     if df.isStreaming:
         if copy_horizon and "timestamp" in df.columns:
             return (df.withWatermark("timestamp", copy_horizon)
