@@ -68,3 +68,19 @@ def test_archive_reports_append_three_tables(spark, sf0001):
     counts = {r.table: r.rows for r in publish.archive_request_reports(spark, sf0001).collect()}
     assert set(counts) == {"fail_recharge_req", "province_req_minute", "province_req_hour"}
     assert all(n > 0 for n in counts.values())
+
+
+def test_all_rejects_equal_per_report_rejects(spark, odd):
+    from topupwatch.plans import inputs
+    decoded, lines = inputs.decoded(spark, odd), inputs.lines(spark, odd)
+    dim = inputs.dimension(spark, odd)
+    together = rejects.all_rejects(decoded, lines, dim)
+    for report in rejects.MESSAGE_REPORTS:
+        alone = rejects.message_rejects(decoded, report, dim)
+        got = together.where(F.col("report") == report).select("topic", "partition", "offset",
+                                                                "reason")
+        assert_same_rows(got.collect(), alone.collect())
+    for report in rejects.LINE_REPORTS:
+        alone = rejects.line_rejects(lines, report, dim)
+        got = together.where(F.col("report") == report).select("file_name", "line_no", "reason")
+        assert_same_rows(got.collect(), alone.collect())

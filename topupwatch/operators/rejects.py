@@ -129,23 +129,34 @@ def line_rejects(lines: DataFrame, report: str, dimension: DataFrame) -> DataFra
             .where(F.col("reason").isNotNull()))
 
 
+def _unpivot_reasons(wide: DataFrame, keys: list[str], reports: list[str]) -> DataFrame:
+    pairs = F.array(*[F.struct(F.lit(r).alias("report"), F.col(f"_r_{r}").alias("reason"))
+                      for r in reports])
+    return (wide.select(*keys, F.inline(pairs))
+            .where(F.col("reason").isNotNull()))
+
+
 def all_rejects(decoded: DataFrame, lines: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Every report's rejects in one table (``REJECT_COLUMNS``)."""
-    parts = []
-    for report in MESSAGE_REPORTS:
-        parts.append(message_rejects(decoded, report, dimension).select(
-            F.lit(report).alias("report"), *RECORD_KEY,
-            F.lit(None).cast("string").alias("file_name"),
-            F.lit(None).cast("long").alias("line_no"), "reason"))
-    for report in LINE_REPORTS:
-        parts.append(line_rejects(lines, report, dimension).select(
-            F.lit(report).alias("report"), F.lit(None).cast("string").alias("topic"),
-            F.lit(None).cast("int").alias("partition"),
-            F.lit(None).cast("long").alias("offset"), *LINE_KEY, "reason"))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    """Every report's rejects in one table (``REJECT_COLUMNS``).
+
+    Each input is decoded and looked up once: every report's reason is a
+    column of the same pass, then the reasons are unpivoted to rows.
+    """
+    msg_rows = _with_known_province(decoded, dimension)
+    wide = msg_rows.select(*RECORD_KEY, "timestamp",
+                           *[_reasons_for(r)[0].alias(f"_r_{r}") for r in MESSAGE_REPORTS])
+    from_messages = distinct_records(
+        _unpivot_reasons(wide, RECORD_KEY + ["timestamp"], MESSAGE_REPORTS)).select(
+        "report", *RECORD_KEY, F.lit(None).cast("string").alias("file_name"),
+        F.lit(None).cast("long").alias("line_no"), "reason")
+    line_rows = _with_known_province(lines, dimension)
+    lwide = line_rows.select(*LINE_KEY,
+                             *[_reasons_for(r)[0].alias(f"_r_{r}") for r in LINE_REPORTS])
+    from_lines = _unpivot_reasons(lwide, LINE_KEY, LINE_REPORTS).select(
+        "report", F.lit(None).cast("string").alias("topic"),
+        F.lit(None).cast("int").alias("partition"), F.lit(None).cast("long").alias("offset"),
+        *LINE_KEY, "reason")
+    return from_messages.unionByName(from_lines)
 
 
 def fail_on_first(rejects: DataFrame, report: str) -> DataFrame:
