@@ -24,3 +24,22 @@ def test_landed_reports_equal_raw_reports_without_copy_shuffle(spark, odd, tmp_p
     plan = overview.daily_overview(rows)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1          # only the per-day aggregation shuffles
     assert distinct_records(rows) is rows
+
+
+def test_report_streams_over_landed_table_keep_no_copy_state(spark, odd, tmp_path):
+    from topupwatch.plans import batch
+    from topupwatch.sinks import snapshots
+    from topupwatch.streaming.sources import landed_stream
+
+    root = str(tmp_path)
+    counts = {r.report: r.rows for r in live.stream_ingested_reports(spark, odd, root).collect()}
+    expected = {"hourly": batch.hourly_success_totals(spark, odd),
+                "failures": batch.province_hour_failures(spark, odd),
+                "days": batch.daily_overview(spark, odd)}
+    for name, want in expected.items():
+        got = snapshots.read_current(spark, f"{root}/{name}").select(*want.columns)
+        assert_same_rows(got.collect(), want.collect())
+        assert counts[name] == len(want.collect())
+    plan_df = overview.daily_overview_exact(overview.overview_records(
+        landed_stream(spark, f"{root}/landed")))
+    assert "Deduplicate" not in plan_df._jdf.queryExecution().analyzed().toString()

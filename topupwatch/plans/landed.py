@@ -14,13 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from topupwatch.functions.payload import LOG_FIELDS
 from topupwatch.operators import overview, reports
 from topupwatch.plans import inputs
-from topupwatch.sources.messages import RECORD_KEY, mark_distinct
+from topupwatch.sources.messages import LANDED_SCHEMA, RECORD_KEY, mark_distinct
 
 
 def landed_records(spark: SparkSession, landed_dir: str) -> DataFrame:
     """The landed table in the decoded-record layout, marked as distinct."""
-    from topupwatch.plans.live import INGEST_SCHEMA
-    rows = spark.read.schema(INGEST_SCHEMA).parquet(landed_dir)
+    rows = spark.read.schema(LANDED_SCHEMA).parquet(landed_dir)
     return mark_distinct(rows.select(*RECORD_KEY, "timestamp", "corrupt", *LOG_FIELDS))
 
 

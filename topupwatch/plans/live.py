@@ -20,11 +20,11 @@ from topupwatch.session import new_run_dir
 from topupwatch.sinks import counters, ledger, snapshots
 from topupwatch.sources import offsets
 from topupwatch.sources.messages import (
-    MESSAGE_COLUMNS, decoded_messages, distinct_records, spread_stream_by_key,
+    LANDED_SCHEMA, MESSAGE_COLUMNS, decoded_messages, distinct_records, spread_stream_by_key,
 )
 from topupwatch.sources.tables import read_table
 from topupwatch.streaming import live
-from topupwatch.streaming.sources import file_stream, table_glob
+from topupwatch.streaming.sources import file_stream, landed_stream, table_glob
 
 MONITOR_GROUP = "topup-monitor"
 
@@ -62,12 +62,7 @@ def source_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
-INGEST_SCHEMA = T.StructType(
-    [T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
-     T.StructField("offset", T.LongType()), T.StructField("timestamp", T.TimestampType()),
-     T.StructField("corrupt", T.BooleanType())]
-    + [T.StructField(f, T.StringType()) for f in LOG_FIELDS]
-    + [T.StructField("day", T.StringType())])
+INGEST_SCHEMA = LANDED_SCHEMA
 
 
 def ingest_messages(spark: SparkSession, data_dir: str, target: str | None = None,
@@ -279,3 +274,28 @@ LIVE_PROVINCE_HOUR_FAILURES_SQL = _SQL["live_province_hour_failures"]
 LIVE_DAILY_OVERVIEW_SQL = _SQL["live_daily_overview"]
 INGEST_MESSAGES_SQL = _SQL["ingest_messages"]
 SOURCE_LOG_STREAM_SQL = _SQL["source_log_stream"]
+
+
+def stream_ingested_reports(spark: SparkSession, data_dir: str,
+                            root: str | None = None) -> DataFrame:
+    """Decode once, report many times, as streams.
+
+    The ingest job lands each broker record once (copy removal happens
+    only there); the hourly totals, the province-hour failures and the
+    daily overview then stream from the landed table, each with its own
+    checkpoint and only its aggregate state.  Returns the row count of each
+    report table.
+    """
+    root = root or new_run_dir(spark, "ingested_reports")
+    ingest_messages(spark, data_dir, f"{root}/landed", f"{root}/checkpoint-ingest")
+    dimension = inputs.dimension(spark, data_dir)
+    live.hourly_success_totals(spark, landed_stream(spark, f"{root}/landed"),
+                               f"{root}/hourly", f"{root}/checkpoint-hourly")
+    live.province_hour_failures(spark, landed_stream(spark, f"{root}/landed"), dimension,
+                                f"{root}/failures", f"{root}/checkpoint-failures")
+    live.daily_overview(spark, landed_stream(spark, f"{root}/landed"), f"{root}/days",
+                        f"{root}/checkpoint-days")
+    parts = [snapshots.read_current(spark, f"{root}/{name}")
+             .agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), "rows")
+             for name in ("hourly", "failures", "days")]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])

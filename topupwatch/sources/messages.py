@@ -10,12 +10,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from topupwatch.functions.payload import LOG_FIELDS, decode_payload
 
 RECORD_KEY = ["topic", "partition", "offset"]
 MESSAGE_COLUMNS = ["topic", "partition", "offset", "timestamp", "key", "value"]
 
+# The landed table: each record once, decoded, partitioned by ``day``.
+LANDED_SCHEMA = T.StructType(
+    [T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
+     T.StructField("offset", T.LongType()), T.StructField("timestamp", T.TimestampType()),
+     T.StructField("corrupt", T.BooleanType())]
+    + [T.StructField(f, T.StringType()) for f in LOG_FIELDS]
+    + [T.StructField("day", T.StringType())])
+
 # Copy removal on a stream keeps the key of every record it has seen, so the
 # result is exact whatever the arrival order.  A source that delivers in
 # broker order (Kafka) may bound that state instead with a horizon: copies of
@@ -82,6 +91,11 @@ def spread_stream_by_key(stream: DataFrame) -> DataFrame:
     return stream.repartition(partitions, *RECORD_KEY)
 
 
+def as_decoded(rows: DataFrame) -> DataFrame:
+    """Decode broker records, or pass through rows that are already decoded."""
+    return rows if "corrupt" in rows.columns else decoded_messages(rows)
+
+
 def decoded_messages(messages: DataFrame, extra: list[str] | None = None,
                      fields: tuple[str, ...] = LOG_FIELDS) -> DataFrame:
     """Decode every broker row (copies included) into the log fields."""

@@ -26,7 +26,7 @@ from topupwatch.operators import overview, rejects, reports
 from topupwatch.operators.filters import notify_success
 from topupwatch.sinks import counters, ledger, snapshots
 from topupwatch.sources.messages import (
-    RECORD_KEY, decoded_messages, distinct_records, spread_stream_by_key,
+    RECORD_KEY, as_decoded, decoded_messages, distinct_records, spread_stream_by_key,
 )
 from topupwatch.streaming.running import (
     AVAILABLE_NOW, add_into, keep_current, replace_each_batch, run, start,
@@ -57,7 +57,7 @@ def hourly_success_totals(spark: SparkSession, stream: DataFrame, target: str,
 
     ``as_store`` writes the stored table's layout ``(hour, cnt, money)``.
     """
-    report = reports.hourly_success_totals(decoded_messages(stream))
+    report = reports.hourly_success_totals(as_decoded(stream))
     if as_store:
         def shape(d):
             return snapshots.with_types(
@@ -74,7 +74,7 @@ def province_hour_failures(spark: SparkSession, stream: DataFrame, dimension: Da
                            seed: DataFrame | None = None,
                            as_store: bool = False) -> StreamingQuery:
     """Running failures per (hour, province); unknown codes never reach it."""
-    report = reports.province_hour_failures(decoded_messages(stream), dimension)
+    report = reports.province_hour_failures(as_decoded(stream), dimension)
     if as_store:
         def shape(d):
             return snapshots.with_types(
@@ -91,7 +91,7 @@ def province_success_rate(spark: SparkSession, stream: DataFrame, dimension: Dat
                           trigger: str = AVAILABLE_NOW) -> StreamingQuery:
     """Running orders and successes per province; the rate is formatted from
     the merged totals of each emitted row."""
-    counts = reports.province_counts(decoded_messages(stream), dimension)
+    counts = reports.province_counts(as_decoded(stream), dimension)
     return keep_current(spark, counts, ["province"], target, checkpoint,
                         reports.with_success_rate, trigger)
 
@@ -99,7 +99,7 @@ def province_success_rate(spark: SparkSession, stream: DataFrame, dimension: Dat
 def daily_overview(spark: SparkSession, stream: DataFrame, target: str, checkpoint: str,
                    trigger: str = AVAILABLE_NOW) -> StreamingQuery:
     """Running overview figures per day (one running aggregation)."""
-    report = overview.daily_overview_exact(overview.overview_records(decoded_messages(stream)))
+    report = overview.daily_overview_exact(overview.overview_records(as_decoded(stream)))
     return keep_current(spark, report, ["day"], target, checkpoint,
                         overview.publish_overview, trigger)
 
@@ -107,7 +107,7 @@ def daily_overview(spark: SparkSession, stream: DataFrame, target: str, checkpoi
 def minute_order_count(spark: SparkSession, stream: DataFrame, target: str, checkpoint: str,
                        trigger: str = AVAILABLE_NOW) -> StreamingQuery:
     """Running orders per (day, minute of day): the overview's second query."""
-    report = overview.minute_order_count(decoded_messages(stream))
+    report = overview.minute_order_count(as_decoded(stream))
     return keep_current(spark, report, ["day", "minute_of_day"], target, checkpoint,
                         lambda d: d, trigger)
 
@@ -122,7 +122,7 @@ def watermarked_hourly_totals(spark: SparkSession, stream: DataFrame, target: st
     is final, its state is dropped, and records arriving later for it are
     discarded.  The default job keeps every hour open instead.
     """
-    decoded = decoded_messages(stream)
+    decoded = as_decoded(stream)
     fee = fee_amount()
     rows = (decoded.where(notify_success() & start_stamp_valid() & fee.isNotNull())
             .select(*RECORD_KEY, start_time().alias("event_time"), fee.alias("fee")))
@@ -145,7 +145,7 @@ def top_provinces(spark: SparkSession, stream: DataFrame, dimension: DataFrame,
     """Replace the top-ten table every batch with the current ten busiest
     provinces.  The running per-province totals are emitted whole each batch
     (complete mode); their size is the number of provinces."""
-    counts = reports.province_counts(decoded_messages(stream), dimension)
+    counts = reports.province_counts(as_decoded(stream), dimension)
 
     def shape(d):
         top = reports.rank_top(reports.with_success_rate(d))
@@ -160,7 +160,7 @@ def top_active_provinces(spark: SparkSession, stream: DataFrame, dimension: Data
                          seed: DataFrame | None = None) -> StreamingQuery:
     """Legacy ranking: each batch ranks only the provinces it touched, by
     all-time orders, and upserts that top ten; idle leaders go stale."""
-    counts = reports.province_counts(decoded_messages(stream), dimension)
+    counts = reports.province_counts(as_decoded(stream), dimension)
 
     def shape(d):
         top = reports.rank_top(reports.with_success_rate(d))

@@ -87,3 +87,18 @@ def table_glob(data_dir: str, name: str) -> str:
     The file source wants a folder or a pattern, not a file path.
     """
     return f"{data_dir.rstrip('/')}/{name}.parque[t]"
+
+
+def landed_stream(spark: SparkSession, landed_dir: str,
+                  files_per_trigger: int | None = None) -> DataFrame:
+    """The landed table (written by the ingest job) read as a stream.
+
+    The file sink's commit log tells the source which files are complete.
+    Rows are already decoded and hold each record once, so they are marked
+    distinct: report streams over them keep only their aggregate state.
+    """
+    from topupwatch.sources.messages import LANDED_SCHEMA, mark_distinct
+    reader = spark.readStream.schema(LANDED_SCHEMA)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return mark_distinct(reader.parquet(landed_dir).drop("day"))
