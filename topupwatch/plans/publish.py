@@ -46,9 +46,12 @@ def sink_upsert(spark: SparkSession, data_dir: str, target: str | None = None,
     store = read_table(spark, data_dir, inputs.HOUR_MONEY_STORE)
     snapshots.create_table(snapshots.with_types(store, HOUR_MONEY_TYPES), target)
     changes = snapshots.with_types(hourly_rows_for_store(inputs.decoded(spark, data_dir)),
-                                   HOUR_MONEY_TYPES)
-    for version in range(1, times + 1):
-        snapshots.upsert_version(spark, target, changes, ["hour"], version)
+                                   HOUR_MONEY_TYPES).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for version in range(1, times + 1):
+            snapshots.upsert_version(spark, target, changes, ["hour"], version)
+    finally:
+        changes.unpersist()
     return snapshots.read_current(spark, target)
 
 

@@ -20,27 +20,31 @@ def counter_rows(minutes: DataFrame, latency: str = "latency_digits") -> DataFra
     ``latency`` picks the published ``rechargeTime``: the legacy digit
     difference (default, what existing dashboards read) or ``latency_ms``.
     Success fields are left out for a day without any success.
+
+    One lineage: a rollup adds the per-day totals beside the per-minute
+    rows, and a single generator emits each row's hash fields, so the
+    figures are computed once.
     """
-    days = minutes.groupBy("day").agg(
-        F.sum("orders").alias("orders"), F.sum("successes").alias("successes"),
-        F.sum("amount_exact").alias("amount_exact"), F.sum(latency).alias("latency"))
+    measures = ["orders", "successes", "amount_exact", latency]
+    levels = (minutes.rollup("day", "minute_of_day")
+              .agg(*[F.sum(m).alias(m) for m in measures], F.grouping_id().alias("_level"))
+              .where(F.col("_level") < 3))
+    has_success = F.col("successes") > 0
     money = F.col("amount_exact").cast("decimal(38,2)").cast("string")
-    per_day = days.select(
-        F.col("day").alias("hash_key"),
-        F.inline(F.array(
-            F.struct(F.lit("rechargeCount").alias("field"),
-                     F.col("orders").cast("string").alias("value")),
-            F.struct(F.lit("successRechargeCount").alias("field"),
-                     F.when(F.col("successes") > 0, F.col("successes").cast("string")).alias("value")),
-            F.struct(F.lit("rechargeMoney").alias("field"),
-                     F.when(F.col("successes") > 0, money).alias("value")),
-            F.struct(F.lit("rechargeTime").alias("field"),
-                     F.col("latency").cast("string").alias("value")),
-        ))).where(F.col("value").isNotNull())
-    per_minute = minutes.select(F.col("day").alias("hash_key"),
-                                F.col("minute_of_day").alias("field"),
-                                F.col("orders").cast("string").alias("value"))
-    return per_day.unionByName(per_minute)
+
+    def field(name, value):
+        return F.struct(F.lit(name).alias("field"), value.cast("string").alias("value"))
+
+    day_fields = F.array(
+        field("rechargeCount", F.col("orders")),
+        field("successRechargeCount", F.when(has_success, F.col("successes"))),
+        field("rechargeMoney", F.when(has_success, money)),
+        field("rechargeTime", F.col(latency)))
+    minute_field = F.array(F.struct(F.col("minute_of_day").alias("field"),
+                                    F.col("orders").cast("string").alias("value")))
+    fields = F.when(F.col("_level") == 1, day_fields).otherwise(minute_field)
+    return (levels.select(F.col("day").alias("hash_key"), F.inline(fields))
+            .where(F.col("value").isNotNull()))
 
 
 def write_counters_to_client(rows: DataFrame, client_factory) -> None:
