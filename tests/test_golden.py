@@ -130,3 +130,44 @@ def test_legacy_ranking_only_touches_active_provinces(spark, tmp_path):
     assert _rows(first) == [("Alpha", "1.0", 2), ("Beta", "0.0", 1), ("Gamma", "1.0", 1)]
     # Gamma is idle in the second batch: its row is not refreshed, only kept.
     assert _rows(second) == [("Alpha", "1.0", 3), ("Beta", "0.3", 3), ("Gamma", "1.0", 1)]
+
+
+# Deliberately broken payloads, made up for the test.
+ODD_PAYLOADS = [
+    ('{"serviceName":"reChargeNotifyReq","interFacRst":"0000","bussinessRst":"0000",'
+     '"provinceCode":"100","requestId":"20240101100000000","receiveNotifyTime":'
+     '"20240101100000100","chargefee":"5"}', None),                              # clean
+    ('{"serviceName":"reChargeNotifyReq","interFacRst":"0000"', "corrupt"),        # truncated
+    ("[]", "corrupt"),
+    (None, "corrupt"),
+    ('{"interFacRst":"0000"}', "missing serviceName"),
+    ('{"serviceName":"reChargeNotifyReq"}', "missing interFacRst"),
+    ('{"serviceName":"reChargeNotifyReq","interFacRst":"0000","requestId":"2024",'
+     '"receiveNotifyTime":"20240101100000100","bussinessRst":"0000","chargefee":"5"}',
+     "invalid start stamp"),
+    ('{"serviceName":"reChargeNotifyReq","interFacRst":"0000","requestId":"20240101100000000",'
+     '"receiveNotifyTime":"2024010110000010","bussinessRst":"0000","chargefee":"5"}',
+     "invalid end stamp"),
+    ('{"serviceName":"reChargeNotifyReq","interFacRst":"0000","requestId":"20240101100000000",'
+     '"receiveNotifyTime":"20240101100000100","chargefee":"5"}', "missing bussinessRst"),
+    ('{"serviceName":"reChargeNotifyReq","interFacRst":"0000","requestId":"20240101100000000",'
+     '"receiveNotifyTime":"20240101100000100","bussinessRst":"0000","chargefee":"x"}',
+     "invalid fee"),
+    ('{"serviceName":"reChargeNotifyReq","interFacRst":"0000","requestId":"20240101100000000",'
+     '"receiveNotifyTime":"20240101100000100","bussinessRst":"1001","chargefee":"x"}', None),
+    ('{"serviceName":"sendRechargeReq"}', None),                                 # not selected
+    ('{"serviceName":"RECHARGENOTIFYREQ"}', None),                               # other reports
+]
+
+
+def test_overview_quarantine_reasons(spark):
+    from topupwatch.operators import rejects
+    rows = [("t-1", 0, i, None, None, text) for i, (text, _) in enumerate(ODD_PAYLOADS)]
+    messages = spark.createDataFrame(rows, BROKER_RECORD_SCHEMA).withColumn(
+        "timestamp", F.to_timestamp(F.lit("2024-01-02 00:00:00")))
+    decoded = decoded_messages(messages)
+    got = {r.offset: r.reason for r in rejects.message_rejects(decoded, "daily_overview").collect()}
+    want = {i: reason for i, (_, reason) in enumerate(ODD_PAYLOADS) if reason}
+    assert got == want
+    days = _rows(overview.daily_overview(decoded))
+    assert days == [("20240101", 2, 1, 5.0, 200, 200)]
