@@ -26,7 +26,8 @@ from topupwatch.operators import overview, rejects, reports
 from topupwatch.operators.filters import notify_success
 from topupwatch.sinks import counters, ledger, snapshots
 from topupwatch.sources.messages import (
-    RECORD_KEY, as_decoded, decoded_messages, distinct_records, spread_stream_by_key,
+    RECORD_KEY, as_decoded, decoded_messages, distinct_records, mark_distinct,
+    spread_stream_by_key,
 )
 from topupwatch.streaming.running import (
     AVAILABLE_NOW, add_into, keep_current, replace_each_batch, run, start,
@@ -274,7 +275,8 @@ def fan_out_batch(spark: SparkSession, tables: FanOutTables, group_id: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        # The stream already removed copies, so the reports skip that step.
+        batch = mark_distinct(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if batch.isEmpty():
                 return
