@@ -70,3 +70,25 @@ def test_jdbc_merge_statements_name_every_column():
     merge = merge_statement("recharge_hour", "stage", ["hour", "cnt", "money"], ["hour"])
     assert 'ON t."hour" = s."hour"' in merge
     assert 'UPDATE SET "cnt" = s."cnt", "money" = s."money"' in merge
+
+
+def test_read_log_files_numbers_lines_exactly_across_blocks(spark, tmp_path):
+    from topupwatch.sources.json_lines import read_log_files, source_json_lines
+    folder = tmp_path / "logs"
+    folder.mkdir()
+    expected = {}
+    for name, count, end in (("a.log", 300, "\n"), ("b.log", 7, "\r\n"), ("c.log", 1, "\n")):
+        lines = [f'{{"serviceName":"sendRechargeReq","n":{i}}}' for i in range(count)]
+        lines[count // 2] = "   "                      # a whitespace-only line
+        (folder / name).write_text("".join(line + end for line in lines))
+        for i, line in enumerate(lines):
+            expected[(name, i + 1)] = line + ("\r" if end == "\r\n" else "")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")   # many blocks per file
+    try:
+        got = read_log_files(spark, str(folder)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert {(r.file_name.rsplit("/", 1)[-1], r.line_no): r.line for r in got} == expected
+    decoded = source_json_lines(read_log_files(spark, str(folder)))
+    assert decoded.where("corrupt").count() == 3
