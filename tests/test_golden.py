@@ -171,3 +171,25 @@ def test_overview_quarantine_reasons(spark):
     assert got == want
     days = _rows(overview.daily_overview(decoded))
     assert days == [("20240101", 2, 1, 5.0, 200, 200)]
+
+
+def test_latency_profile_matches_brute_force(spark, sf001):
+    from topupwatch.plans import batch, inputs
+    profile = {r.day: r for r in batch.daily_latency_profile(spark, sf001).collect()}
+    records = overview.overview_records(inputs.decoded(spark, sf001)).select(
+        "day", "latency_ms").collect()
+    by_day: dict[str, list[int]] = {}
+    for r in records:
+        by_day.setdefault(r.day, []).append(r.latency_ms)
+    assert set(profile) == set(by_day)
+    for day, values in by_day.items():
+        values.sort()
+        got = profile[day]
+        assert got.orders == len(values)
+        assert got.negative_latency == sum(v < 0 for v in values)
+        assert got.max_latency_ms == values[-1]
+        for p, v in ((0.5, got.p50_latency_ms), (0.95, got.p95_latency_ms)):
+            # v is a value of the day whose rank is the p-quantile rank
+            at_most = sum(x <= v for x in values)
+            below = sum(x < v for x in values)
+            assert v in values and below < p * len(values) + 1 and at_most >= p * len(values) - 1

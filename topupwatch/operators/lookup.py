@@ -68,6 +68,3 @@ def aggregate_by_province(records: DataFrame, keys: list[str], aggs: dict[str, C
     return named.groupBy("province", *keys).agg(
         *[F.sum(name).alias(name) for name in aggs])
 
-
-def known_codes(dimension: DataFrame) -> DataFrame:
-    return dimension.select(F.col("code").alias("_known_code")).distinct()

@@ -107,6 +107,30 @@ def minute_order_count(decoded: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("orders")))
 
 
+# Rank accuracy of the latency percentiles: the returned value's rank is off
+# by at most (records of the day) / LATENCY_ACCURACY.
+LATENCY_ACCURACY = 10_000
+
+
+def daily_latency_profile(decoded: DataFrame, accuracy: int = LATENCY_ACCURACY) -> DataFrame:
+    """Per day: overview records, how many end before they start (clock
+    skew), and the median, 95th percentile and maximum true latency.
+
+    The percentiles come from a mergeable quantile sketch, so each day's
+    memory stays bounded however many records it holds, and partial sketches
+    combine before the shuffle.
+    """
+    records = overview_records(decoded)
+    pct = F.percentile_approx("latency_ms", [0.5, 0.95], accuracy)
+    return (records.groupBy("day")
+            .agg(F.count(F.lit(1)).alias("orders"),
+                 F.count_if(F.col("latency_ms") < 0).alias("negative_latency"),
+                 pct.alias("_pct"), F.max("latency_ms").alias("max_latency_ms"))
+            .select("day", "orders", "negative_latency",
+                    F.col("_pct")[0].alias("p50_latency_ms"),
+                    F.col("_pct")[1].alias("p95_latency_ms"), "max_latency_ms"))
+
+
 def _overview_sql_parts():
     from topupwatch.functions.money import FEE_AMOUNT_SQL
     from topupwatch.functions.outcomes import NOTIFY_EXACT_SQL

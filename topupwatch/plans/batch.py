@@ -118,6 +118,11 @@ def minute_order_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return overview.minute_order_count(inputs.decoded(spark, data_dir))
 
 
+def daily_latency_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-day latency profile of the overview records (median, p95, max, skew)."""
+    return overview.daily_latency_profile(inputs.decoded(spark, data_dir))
+
+
 # Province and hourly reports ------------------------------------------------
 
 def province_hour_failures(spark: SparkSession, data_dir: str) -> DataFrame:

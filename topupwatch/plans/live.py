@@ -11,13 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from topupwatch.functions.payload import LOG_FIELDS
 from topupwatch.functions.stamps import key_day
 from topupwatch.plans import inputs
 from topupwatch.session import new_run_dir
-from topupwatch.sinks import counters, ledger, snapshots
+from topupwatch.sinks import ledger, snapshots
 from topupwatch.sources import offsets
 from topupwatch.sources.messages import (
     LANDED_SCHEMA, MESSAGE_COLUMNS, RECORD_KEY, decoded_messages, distinct_records,

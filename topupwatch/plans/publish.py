@@ -26,7 +26,6 @@ REQUEST_REPORT_COLUMNS = ["serviceName", "interFacRst", "bussinessRst", "provinc
 
 HOUR_MONEY_TYPES = {"hour": "string", "cnt": "bigint", "money": "double"}
 PROVINCE_RATE_TYPES = {"province": "string", "success_rate": "string", "cnt": "bigint"}
-FAIL_HOUR_TYPES = {"hour": "string", "province": "string", "cnt": "bigint"}
 
 
 def hourly_rows_for_store(decoded: DataFrame) -> DataFrame:
