@@ -5,11 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-# An input counts as under-split when its splits would occupy fewer than
-# 1/UNDER_SPLIT_FACTOR of the cores.
-UNDER_SPLIT_FACTOR = 4
-
-
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -23,17 +18,17 @@ def spread_by_key(df: DataFrame, key: list[str]) -> DataFrame:
     """Hash-spread a coarsely split input over the cluster, by record key.
 
     A file written as one row group is read by a single task, which would
-    then decode every payload alone.  When the scan would keep fewer than a
-    quarter of the cluster's cores busy, the rows are hash-partitioned on
-    the record key: decoding runs everywhere, and the later copy removal on
-    the same key reuses this partitioning instead of shuffling again.
-    Inputs that are reasonably split (the normal case for large tables) are
-    left as read, since moving all their raw rows would cost more than the
-    parallelism gained.
+    then decode every payload alone.  (Spark may still cut such a file into
+    several splits, all but one empty, so the split count overstates the
+    real parallelism.)  When the scan has fewer splits than the cluster has
+    cores, the rows are hash-partitioned on the record key: decoding runs
+    everywhere, and the later copy removal on the same key reuses this
+    partitioning instead of shuffling again.  Inputs with at least one split
+    per core (the normal case for large tables) are left as read.
     """
     if df.isStreaming:
         return df
     parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * UNDER_SPLIT_FACTOR < parallelism:
+    if df.rdd.getNumPartitions() < parallelism:
         return df.repartition(parallelism, *key)
     return df
