@@ -68,14 +68,17 @@ def distinct_records(df: DataFrame, key: list[str] | None = None,
             return (df.withWatermark("timestamp", copy_horizon)
                     .dropDuplicates(key + ["timestamp"]))
         return df.dropDuplicates(key)
-    # In batch, copies are equal in every column, so a plain DISTINCT over
-    # the narrow row is the same as keeping one row per key.  It runs as a
-    # hash aggregate (no sort), and a hash partitioning on the key already
-    # satisfies it, so an input spread by key is not shuffled again.
+    # In batch, copies are equal in every column, so grouping by the whole
+    # narrow row is the same as keeping one row per key.  String columns sit
+    # in the grouping key (a hash aggregate, no sort); the broker time, equal
+    # across copies, rides along as a fixed-width first() that Catalyst
+    # prunes, with its scan column, when nothing downstream reads it.  A hash
+    # partitioning on the key satisfies the grouping, so an input spread by
+    # key is not shuffled again.
     missing = [k for k in key if k not in df.columns]
     if missing:
         raise ValueError(f"record key columns missing: {missing}")
-    return df.distinct()
+    return df.dropDuplicates([c for c in df.columns if c != "timestamp"])
 
 
 def spread_stream_by_key(stream: DataFrame) -> DataFrame:
