@@ -72,9 +72,9 @@ def distinct_records(df: DataFrame, key: list[str] | None = None,
     # narrow row is the same as keeping one row per key.  String columns sit
     # in the grouping key (a hash aggregate, no sort); the broker time, equal
     # across copies, rides along as a fixed-width first() that Catalyst
-    # prunes, with its scan column, when nothing downstream reads it.  A hash
-    # partitioning on the key satisfies the grouping, so an input spread by
-    # key is not shuffled again.
+    # prunes, with its scan column, when nothing downstream reads it.  The
+    # aggregate is partial before its shuffle, so even a record copied a
+    # billion times leaves each task as one row.
     missing = [k for k in key if k not in df.columns]
     if missing:
         raise ValueError(f"record key columns missing: {missing}")
