@@ -193,3 +193,37 @@ def test_latency_profile_matches_brute_force(spark, sf001):
             at_most = sum(x <= v for x in values)
             below = sum(x < v for x in values)
             assert v in values and below < p * len(values) + 1 and at_most >= p * len(values) - 1
+
+
+def _success(offset, request_id, fee="10.00"):
+    payload = json.dumps({"serviceName": N, "interFacRst": "0000", "bussinessRst": "0000",
+                          "provinceCode": "100", "requestId": request_id,
+                          "receiveNotifyTime": request_id, "chargefee": fee})
+    return ("top-ups", 0, offset, None, None, payload)
+
+
+def test_watermark_variant_drops_only_records_later_than_the_bound(spark, tmp_path):
+    """A record is dropped once a watermark from an earlier batch has passed it
+    (Spark filters late rows against the previous batch's watermark when
+    stateful operators are chained), so the late record comes third."""
+    landing = str(tmp_path / "in")
+    arrivals = [
+        [_success(0, "20240101120000000"), _success(1, "20240101130500000")],
+        [_success(2, "20240101131000000")],
+        [_success(3, "20240101113000000"),     # 1 h 40 behind the newest: kept
+         _success(4, "20240101080000000")],    # 5 h behind: past the 2 h bound
+    ]
+    for i, rows in enumerate(arrivals):
+        spark.createDataFrame(rows, BROKER_RECORD_SCHEMA).withColumn(
+            "timestamp", F.to_timestamp(F.lit("2024-01-02 00:00:00"))).coalesce(1).write.parquet(
+            f"{landing}/b{i}")
+    bounded, always = str(tmp_path / "bounded"), str(tmp_path / "always")
+    live.watermarked_hourly_totals(spark, file_stream(spark, landing + "/*", 1), bounded,
+                                   str(tmp_path / "c1"), lateness="2 hours")
+    live.hourly_success_totals(spark, file_stream(spark, landing + "/*", 1), always,
+                               str(tmp_path / "c2"))
+    assert _rows(snapshots.read_current(spark, bounded)) == [
+        ("2024010111", 1, 10.0), ("2024010112", 1, 10.0), ("2024010113", 2, 20.0)]
+    assert _rows(snapshots.read_current(spark, always)) == [
+        ("2024010108", 1, 10.0), ("2024010111", 1, 10.0), ("2024010112", 1, 10.0),
+        ("2024010113", 2, 20.0)]

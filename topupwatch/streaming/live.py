@@ -120,8 +120,10 @@ def watermarked_hourly_totals(spark: SparkSession, stream: DataFrame, target: st
 
     Hours are event-time windows on the request stamp with a watermark:
     once the newest stamp seen is ``lateness`` past an hour's end, that hour
-    is final, its state is dropped, and records arriving later for it are
-    discarded.  The default job keeps every hour open instead.
+    is final and its state is dropped; a record arriving after a batch whose
+    watermark had already passed its stamp is discarded (Spark checks late
+    rows against the previous batch's watermark, so dropping is guaranteed
+    only from then on).  The default job keeps every hour open instead.
     """
     decoded = as_decoded(stream)
     fee = fee_amount()
