@@ -92,3 +92,11 @@ def test_read_log_files_numbers_lines_exactly_across_blocks(spark, tmp_path):
     assert {(r.file_name.rsplit("/", 1)[-1], r.line_no): r.line for r in got} == expected
     decoded = source_json_lines(read_log_files(spark, str(folder)))
     assert decoded.where("corrupt").count() == 3
+
+
+def test_province_file_last_line_wins(spark, tmp_path):
+    from topupwatch.sources.province import read_province_file
+    path = tmp_path / "province.txt"
+    path.write_text("100\tAlpha\n200\tBeta\textra\n300\tOld\n300\tGamma\n")
+    got = {r.code: r.province for r in read_province_file(spark, str(path)).collect()}
+    assert got == {"100": "Alpha", "200": "Beta", "300": "Gamma"}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -31,3 +31,17 @@ PROVINCE_DIMENSION_SQL = """dim AS (
 )"""
 
 SOURCE_PROVINCE_TSV_SQL = f"WITH {PROVINCE_DIMENSION_SQL} SELECT code, province FROM dim"
+
+
+def read_province_file(spark: SparkSession, path: str) -> DataFrame:
+    """The dimension from one headerless ``code<TAB>name`` file.
+
+    Lines are numbered exactly within the file (see ``read_log_files``), so
+    the last line of a repeated code wins as in the table form.
+    """
+    from topupwatch.sources.json_lines import read_log_files
+    lines = read_log_files(spark, path)
+    files = lines.select("file_name").distinct().limit(2).count()
+    if files > 1:
+        raise ValueError(f"{path} holds several files; the dimension is one file")
+    return source_province_tsv(lines.select("line_no", "line"))
