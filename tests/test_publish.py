@@ -84,3 +84,43 @@ def test_all_rejects_equal_per_report_rejects(spark, odd):
         alone = rejects.line_rejects(lines, report, dim)
         got = together.where(F.col("report") == report).select("file_name", "line_no", "reason")
         assert_same_rows(got.collect(), alone.collect())
+
+
+def test_counter_client_receives_absolute_hashes_and_rerun_is_identical(spark, sf0001, tmp_path):
+    import json
+    import os
+    import uuid
+
+    from topupwatch.sinks.counters import write_counters_to_client
+
+    rows = publish.sink_daily_counters(spark, sf0001)
+    folder = str(tmp_path / "kv")
+    os.makedirs(folder)
+
+    def run(tag):
+        def factory():
+            class FileClient:
+                """A stand-in key-value client made up for the test: one file per task."""
+
+                def __init__(self):
+                    self.path = os.path.join(folder, f"{tag}-{uuid.uuid4().hex}.jsonl")
+
+                def hset(self, key, mapping):
+                    with open(self.path, "a") as out:
+                        out.write(json.dumps({"key": key, "mapping": mapping}) + "\n")
+            return FileClient()
+        write_counters_to_client(rows, factory)
+        hashes = {}
+        for name in os.listdir(folder):
+            if name.startswith(tag):
+                with open(os.path.join(folder, name)) as f:
+                    for line in f:
+                        item = json.loads(line)
+                        hashes.setdefault(item["key"], {}).update(item["mapping"])
+        return hashes
+
+    first, second = run("a"), run("b")
+    expected = {}
+    for r in rows.collect():
+        expected.setdefault(r.hash_key, {})[r.field] = r.value
+    assert first == expected and second == first
