@@ -124,3 +124,15 @@ def test_counter_client_receives_absolute_hashes_and_rerun_is_identical(spark, s
     for r in rows.collect():
         expected.setdefault(r.hash_key, {})[r.field] = r.value
     assert first == expected and second == first
+
+
+def test_archive_reports_equal_the_single_reports(spark, odd, tmp_path):
+    from topupwatch.operators import reports
+    target = str(tmp_path / "archive")
+    publish.archive_request_reports(spark, odd, target).collect()
+    checks = {"fail_recharge_req": reports.REQUEST_FAILURE_RATE_SQL,
+              "province_req_minute": reports.REQUEST_MINUTE_TOTALS_SQL,
+              "province_req_hour": reports.REQUEST_HOUR_TOTALS_SQL}
+    for name, sql in checks.items():
+        got = spark.read.parquet(f"{target}/{name}").collect()
+        assert_same_rows(got, duckdb_rows(odd, sql))

@@ -120,6 +120,46 @@ def request_hour_totals(lines: DataFrame, dimension: DataFrame) -> DataFrame:
                          F.col("amount").cast("double").alias("amount"))
 
 
+def request_code_minutes(lines: DataFrame) -> DataFrame:
+    """One pass over accepted request lines, aggregated per (code, minute).
+
+    ``lines_counted`` and ``failures`` cover every accepted request with a
+    business code (the failure report); ``orders`` and ``amount`` cover the
+    successful ones with a valid stamp and fee (the minute and hour
+    reports), whose ``minute`` is set.  The result is small (codes x
+    minutes) and feeds all three request reports.
+    """
+    fee = fee_amount()
+    usable = request_success() & start_stamp_valid() & fee.isNotNull()
+    rows = lines.where(request() & F.col("bussinessRst").isNotNull()).select(
+        "provinceCode", F.when(usable, key_minute()).alias("minute"),
+        (~is_success()).cast("int").alias("failed"), usable.cast("int").alias("ok"),
+        F.when(usable, fee).alias("fee"))
+    return rows.groupBy("provinceCode", "minute").agg(
+        F.count(F.lit(1)).alias("lines_counted"), F.sum("failed").alias("failures"),
+        F.sum("ok").alias("orders"), F.sum("fee").alias("amount"))
+
+
+def request_reports_from_minutes(code_minutes: DataFrame, dimension: DataFrame):
+    """The failure, per-minute and per-hour request reports from
+    ``request_code_minutes`` (each sums the per-code partials by name)."""
+    failure = aggregate_by_province(code_minutes, [], {
+        "failures": F.sum("failures"), "lines": F.sum("lines_counted")}, dimension).select(
+        "province", F.col("failures").cast("long").alias("failures"),
+        format_rate("failures", "lines").alias("failure_rate"))
+    usable = code_minutes.where(F.col("minute").isNotNull())
+    minute = aggregate_by_province(usable, ["minute"], {
+        "orders": F.sum("orders"), "amount": F.sum("amount")}, dimension).select(
+        "province", "minute", F.col("orders").cast("long").alias("orders"),
+        F.col("amount").cast("double").alias("amount"))
+    hour = aggregate_by_province(usable.withColumn("hour", F.substring("minute", 1, 10)),
+                                 ["hour"], {"orders": F.sum("orders"),
+                                            "amount": F.sum("amount")}, dimension).select(
+        "province", "hour", F.col("orders").cast("long").alias("orders"),
+        F.col("amount").cast("double").alias("amount"))
+    return failure, minute, hour
+
+
 def _report_sql():
     from topupwatch.functions.money import FEE_AMOUNT_SQL
     from topupwatch.functions.outcomes import NOTIFY_SQL, REQUEST_SQL

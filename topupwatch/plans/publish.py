@@ -11,7 +11,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topupwatch.operators import filters, overview, rejects, reports
+from topupwatch.operators import overview, rejects, reports
 from topupwatch.plans import inputs
 from topupwatch.session import new_run_dir
 from topupwatch.sinks import counters, ledger, snapshots
@@ -20,9 +20,6 @@ from topupwatch.sources.tables import read_table
 
 MONITOR_GROUP = "topup-monitor"
 
-# What the three request reports read of an accepted request line.
-REQUEST_REPORT_COLUMNS = ["serviceName", "interFacRst", "bussinessRst", "provinceCode",
-                          "requestId", "chargefee"]
 
 HOUR_MONEY_TYPES = {"hour": "string", "cnt": "bigint", "money": "double"}
 PROVINCE_RATE_TYPES = {"province": "string", "success_rate": "string", "cnt": "bigint"}
@@ -92,29 +89,32 @@ def archive_request_reports(spark: SparkSession, data_dir: str,
                             target: str | None = None) -> DataFrame:
     """Read the archived log files once and append the three request reports.
 
-    The decoded request lines are kept (memory and disk) while the failure,
-    per-minute and per-hour reports are computed from them, then released.
-    Returns the row count of each appended table.
+    One pass decodes the lines and aggregates them per (province code,
+    minute); only that small aggregate is kept (memory and disk) while the
+    failure, per-minute and per-hour reports are derived from it and
+    appended.  Returns the row count of each appended table.
     """
     target = target or new_run_dir(spark, "archive_requests")
-    request_lines = (inputs.lines(spark, data_dir).where(filters.request())
-                     .select(*REQUEST_REPORT_COLUMNS)
-                     .persist(StorageLevel.MEMORY_AND_DISK))
+    code_minutes = reports.request_code_minutes(inputs.lines(spark, data_dir)).persist(
+        StorageLevel.MEMORY_AND_DISK)
     dimension = inputs.dimension(spark, data_dir)
     try:
-        failure = reports.request_failure_rate(request_lines, dimension).select(
-            "province", F.col("failures").alias("fail_cnt"),
-            F.col("failure_rate").alias("fail_rate"))
-        minute = reports.request_minute_totals(request_lines, dimension).select(
-            "province", "minute", F.col("orders").alias("recharge_cnt"),
-            F.col("amount").alias("money"))
-        hour = request_hour_rows(request_lines, dimension)
-        tables = {"fail_recharge_req": failure, "province_req_minute": minute,
-                  "province_req_hour": hour}
+        failure, minute, hour = reports.request_reports_from_minutes(code_minutes, dimension)
+        tables = {
+            "fail_recharge_req": failure.select(
+                "province", F.col("failures").alias("fail_cnt"),
+                F.col("failure_rate").alias("fail_rate")),
+            "province_req_minute": minute.select(
+                "province", "minute", F.col("orders").alias("recharge_cnt"),
+                F.col("amount").alias("money")),
+            "province_req_hour": hour.select(
+                "province", "hour", F.col("orders").alias("recharge_cnt"),
+                F.col("amount").alias("money")),
+        }
         for name, df in tables.items():
             snapshots.append(df, f"{target}/{name}")
     finally:
-        request_lines.unpersist()
+        code_minutes.unpersist()
     counts = [spark.read.parquet(f"{target}/{name}")
               .agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows")
               for name in tables]
