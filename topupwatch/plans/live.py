@@ -13,13 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topupwatch.functions.payload import LOG_FIELDS
-from topupwatch.functions.stamps import key_day
 from topupwatch.plans import inputs
 from topupwatch.session import new_run_dir
 from topupwatch.sinks import ledger, snapshots
 from topupwatch.sources import offsets
 from topupwatch.sources.messages import (
-    LANDED_SCHEMA, MESSAGE_COLUMNS, RECORD_KEY, decoded_messages, distinct_records,
+    LANDED_SCHEMA, MESSAGE_COLUMNS, distinct_records,
     spread_stream_by_key,
 )
 from topupwatch.sources.tables import read_table
@@ -63,7 +62,6 @@ def source_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 INGEST_SCHEMA = LANDED_SCHEMA
-WRITERS_PER_DAY = 4
 
 
 def ingest_messages(spark: SparkSession, data_dir: str, target: str | None = None,
@@ -76,15 +74,7 @@ def ingest_messages(spark: SparkSession, data_dir: str, target: str | None = Non
     """
     run_target, run_checkpoint = _run_folders(spark, "ingest")
     target, checkpoint = target or run_target, checkpoint or run_checkpoint
-    rows = distinct_records(decoded_messages(broker_stream(spark, data_dir)))
-    # Group each batch's rows by day before the partitioned write, so a day
-    # gets a few files per batch instead of one per task; the salt spreads a
-    # hot day over WRITERS_PER_DAY writers.
-    salt = F.pmod(F.xxhash64(*RECORD_KEY), F.lit(WRITERS_PER_DAY))
-    landed = rows.withColumn("day", key_day()).repartition("day", salt)
-    (landed.writeStream.format("parquet").partitionBy("day").option("path", target)
-     .option("checkpointLocation", checkpoint).trigger(availableNow=True)
-     .start().awaitTermination())
+    live.land(spark, broker_stream(spark, data_dir), target, checkpoint)
     out = spark.read.schema(INGEST_SCHEMA).parquet(target)
     return out.select("topic", "partition", "offset", "timestamp", "corrupt", "day",
                       *LOG_FIELDS)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from topupwatch.functions.stamps import start_stamp_valid, start_time
+from topupwatch.functions.stamps import key_day, start_stamp_valid, start_time
 from topupwatch.functions.money import fee_amount
 from topupwatch.operators import overview, rejects, reports
 from topupwatch.operators.filters import notify_success
@@ -321,3 +321,30 @@ def fan_out(spark: SparkSession, stream: DataFrame, tables: FanOutTables, checkp
     query = start(decoded, checkpoint, fan_out_batch(spark, tables, group_id, dimension),
                   "append", trigger)
     return run(query, trigger)
+
+
+# Landing ---------------------------------------------------------------------------
+
+WRITERS_PER_DAY = 4
+
+
+def land(spark: SparkSession, stream: DataFrame, target: str, checkpoint: str,
+         trigger: str = AVAILABLE_NOW) -> StreamingQuery:
+    """Write each broker record once, decoded, into a table partitioned by day.
+
+    Copies are removed here (keyed state), so readers of the table never
+    need to.  Each batch's rows are grouped by day before the partitioned
+    write, so a day gets a few files per batch instead of one per task; the
+    salt spreads a hot day over ``WRITERS_PER_DAY`` writers.  The file
+    sink's commit log makes every batch land exactly once.
+    """
+    rows = distinct_records(as_decoded(stream))
+    salt = F.pmod(F.xxhash64(*RECORD_KEY), F.lit(WRITERS_PER_DAY))
+    landed = rows.withColumn("day", key_day()).repartition("day", salt)
+    writer = (landed.writeStream.format("parquet").partitionBy("day")
+              .option("path", target).option("checkpointLocation", checkpoint))
+    if trigger == AVAILABLE_NOW:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=trigger)
+    return run(writer.start(), trigger)
