@@ -136,3 +136,16 @@ def test_archive_reports_equal_the_single_reports(spark, odd, tmp_path):
     for name, sql in checks.items():
         got = spark.read.parquet(f"{target}/{name}").collect()
         assert_same_rows(got, duckdb_rows(odd, sql))
+
+
+def test_prune_keeps_recent_and_foreign_versions(spark, tmp_path):
+    root = str(tmp_path / "table")
+    snapshots.create_table(spark.createDataFrame([("a", 1)], "k string, v long"), root)
+    for version in range(1, 6):
+        change = spark.createDataFrame([("a", version)], "k string, v long")
+        snapshots.upsert_version(spark, root, change, ["k"], version)
+    snapshots._WRITTEN[root].discard(0)          # as if the seed came from another run
+    snapshots.prune(spark, root, keep=3)
+    assert snapshots.finished_versions(spark, root) == [0, 3, 4, 5]
+    assert snapshots.latest_version(spark, root, before=4) == 3
+    assert [tuple(r) for r in snapshots.read_current(spark, root).collect()] == [("a", 5)]

@@ -26,24 +26,56 @@ def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/{_PREFIX}{version:012d}"
 
 
-def finished_versions(spark: SparkSession, root: str) -> list[int]:
+def _version_names(spark: SparkSession, root: str) -> list[int]:
     fs, hroot = _fs(spark, root)
     if not fs.exists(hroot):
         return []
-    jvm = spark.sparkContext._jvm
-    found = []
-    for status in fs.listStatus(hroot):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(_PREFIX):
-            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                found.append(int(name[len(_PREFIX):]))
-    return sorted(found)
+    return sorted(int(st.getPath().getName()[len(_PREFIX):]) for st in fs.listStatus(hroot)
+                  if st.isDirectory() and st.getPath().getName().startswith(_PREFIX))
+
+
+def _finished(spark: SparkSession, root: str, version: int) -> bool:
+    fs, _ = _fs(spark, root)
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
+        version_path(root, version), "_SUCCESS")
+    return bool(fs.exists(marker))
+
+
+def finished_versions(spark: SparkSession, root: str) -> list[int]:
+    return [v for v in _version_names(spark, root) if _finished(spark, root, v)]
 
 
 def latest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
-    versions = [v for v in finished_versions(spark, root) if before is None or v < before]
-    return versions[-1] if versions else None
+    """Highest finished version (below ``before``): one listing, then a
+    marker check from the newest name down, usually a single check."""
+    for version in reversed(_version_names(spark, root)):
+        if before is not None and version >= before:
+            continue
+        if _finished(spark, root, version):
+            return version
+    return None
+
+
+# Versions this process wrote, per table folder: only these may be pruned.
+_WRITTEN: dict[str, set[int]] = {}
+
+
+def prune(spark: SparkSession, root: str, keep: int = 3) -> None:
+    """Delete versions this process wrote, except the newest ``keep``.
+
+    A long-running stream writes one version per micro-batch; keeping a few
+    lets a replayed batch still read its predecessor and readers finish.
+    Versions written by other runs (or the seed) are never touched.
+    """
+    mine = sorted(_WRITTEN.get(root, set()))
+    newest = set(_version_names(spark, root)[-keep:])
+    fs, _ = _fs(spark, root)
+    jvm = spark.sparkContext._jvm
+    for version in mine[:-keep] if keep else mine:
+        if version in newest:
+            continue
+        fs.delete(jvm.org.apache.hadoop.fs.Path(version_path(root, version)), True)
+        _WRITTEN[root].discard(version)
 
 
 def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
@@ -60,6 +92,7 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
 def write_version(df: DataFrame, root: str, version: int, files: int = 1) -> None:
     """Write one snapshot; small report tables are coalesced to few files."""
     df.coalesce(files).write.mode("overwrite").parquet(version_path(root, version))
+    _WRITTEN.setdefault(root, set()).add(version)
 
 
 def create_table(df: DataFrame, root: str) -> None:

@@ -292,11 +292,22 @@ def fan_out_batch(spark: SparkSession, tables: FanOutTables, group_id: str,
                 for future in futures:
                     future.result()   # re-raises the first failed write
             timed("ledger", ledger_table)
+            for root in _version_roots(tables):
+                snapshots.prune(spark, root)
         finally:
             batch.unpersist()
     return handle
 
 
+def _version_roots(tables: FanOutTables) -> list[str]:
+    roots = [tables.minute_totals, tables.counters, tables.ledger]
+    for root in (tables.hour_money, tables.fail_hour):
+        if root:
+            roots += [f"{root}/totals", f"{root}/table"]
+    roots += [r for r in (tables.province_totals, tables.top_provinces) if r]
+    return roots
+
+
 def _add_then_upsert(spark, root, partial, key, measures, version):
     """Running totals kept beside a stored table: totals under ``root/totals``,
     the stored table under ``root/table`` with every changed key replaced."""

@@ -61,6 +61,7 @@ def upsert_each_batch(spark: SparkSession, target: str, key: list[str],
     """Batch handler: merge the batch's changed rows into ``target`` by ``key``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         snapshots.upsert_version(spark, target, shape(batch), key, batch_id + 1)
+        snapshots.prune(spark, target)
     return handle
 
 
@@ -69,6 +70,7 @@ def replace_each_batch(spark: SparkSession, target: str,
     """Batch handler: replace ``target`` with ``shape(batch)``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         snapshots.replace_version(shape(batch), target, batch_id + 1)
+        snapshots.prune(spark, target)
     return handle
 
 
