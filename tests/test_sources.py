@@ -100,3 +100,16 @@ def test_province_file_last_line_wins(spark, tmp_path):
     path.write_text("100\tAlpha\n200\tBeta\textra\n300\tOld\n300\tGamma\n")
     got = {r.code: r.province for r in read_province_file(spark, str(path)).collect()}
     assert got == {"100": "Alpha", "200": "Beta", "300": "Gamma"}
+
+
+def test_resume_falls_back_to_earliest_when_positions_are_unreadable(spark, odd, tmp_path):
+    import os
+
+    from topupwatch.plans import batch
+    folder = str(tmp_path / "no_commits")
+    spark.read.parquet(os.path.join(odd, "topup_messages.parquet")).write.parquet(
+        os.path.join(folder, "topup_messages.parquet"))
+    got = batch.source_resume_offsets(spark, folder)
+    every = spark.read.parquet(os.path.join(odd, "topup_messages.parquet")).select(
+        "topic", "partition", "offset").distinct()
+    assert got.count() == every.count()
