@@ -44,3 +44,20 @@ def test_landed_reports_have_a_single_shuffle(spark, odd, tmp_path):
     live.ingest_messages(spark, odd, target, str(tmp_path / "checkpoint"))
     plan = _plan(landed.daily_overview(spark, target))
     assert plan.count("Exchange") == 1
+
+
+def test_all_rejects_decode_each_input_once(spark, sf001):
+    from topupwatch.operators import rejects
+    from topupwatch.plans import inputs
+    found = rejects.all_rejects(inputs.decoded(spark, sf001), inputs.lines(spark, sf001),
+                                inputs.dimension(spark, sf001))
+    assert _plan(found).count("from_json") == 2      # broker records, archive lines
+
+
+def test_archive_reports_aggregate_lines_in_one_pass(spark, sf001):
+    from topupwatch.operators import reports
+    from topupwatch.plans import inputs
+    minutes = reports.request_code_minutes(inputs.lines(spark, sf001))
+    plan = _plan(minutes)
+    assert plan.count("from_json") == 1
+    assert plan.count("Exchange") <= 2                 # spread (if any) + one aggregation
