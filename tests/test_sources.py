@@ -113,3 +113,12 @@ def test_resume_falls_back_to_earliest_when_positions_are_unreadable(spark, odd,
     every = spark.read.parquet(os.path.join(odd, "topup_messages.parquet")).select(
         "topic", "partition", "offset").distinct()
     assert got.count() == every.count()
+
+
+def test_dimension_size_proof_is_carried_and_respected(spark):
+    from topupwatch.operators.lookup import _is_checked, size_checked
+    from topupwatch.sources.province import source_province_tsv
+    lines = spark.createDataFrame([(1, "100\tAlpha"), (2, "200\tBeta")], "line_no long, line string")
+    dim = source_province_tsv(lines)
+    assert _is_checked(dim.select("code", "province"))
+    assert not _is_checked(size_checked(dim.drop("province"), evidence=lines, max_rows=1))

@@ -16,20 +16,51 @@ BROADCAST_MAX_ROWS = 1_000_000
 BROADCAST_MAX_CHARS = 64 * 1024 * 1024
 
 
+# Column metadata recording that a side was proven small by a size check.
+CHECKED_SMALL = "topupwatch.checked_small"
+
+
+def _size(df: DataFrame) -> tuple[int, int]:
+    text = [F.length(F.col(f.name).cast("string")) for f in df.schema.fields]
+    size_expr = sum((F.coalesce(t, F.lit(0)) for t in text), F.lit(0))
+    stats = df.agg(F.count(F.lit(1)).alias("n"), F.sum(size_expr).alias("chars")).first()
+    return stats["n"], stats["chars"] or 0
+
+
+def _is_checked(df: DataFrame) -> bool:
+    return any(f.metadata.get(CHECKED_SMALL) for f in df.schema.fields)
+
+
+def size_checked(side: DataFrame, evidence: DataFrame | None = None,
+                 max_rows: int = BROADCAST_MAX_ROWS,
+                 max_chars: int = BROADCAST_MAX_CHARS) -> DataFrame:
+    """Mark ``side`` as proven small, or return it unmarked.
+
+    ``evidence`` may be the input ``side`` is derived from, when ``side``
+    can have no more rows or characters than it (a projection or a
+    de-duplication of it); counting the input then needs no shuffle.
+    """
+    rows, chars = _size(evidence if evidence is not None else side)
+    if rows > max_rows or chars > max_chars:
+        return side
+    first = side.columns[0]
+    return side.withColumn(first, F.col(first).alias(first, metadata={CHECKED_SMALL: True}))
+
+
 def broadcast_if_small(side: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
                        max_chars: int = BROADCAST_MAX_CHARS) -> DataFrame:
     """Mark ``side`` for broadcast after checking its row count and text size.
 
+    A side already proven small (``size_checked``) is not counted again.
     Beyond the bounds the side is returned unchanged and Spark plans a
     shuffle join (with AQE splitting skewed partitions).  On a streaming
     side nothing is checked or hinted.
     """
     if side.isStreaming:
         return side
-    text = [F.length(F.col(f.name).cast("string")) for f in side.schema.fields]
-    size_expr = sum((F.coalesce(t, F.lit(0)) for t in text), F.lit(0))
-    stats = side.agg(F.count(F.lit(1)).alias("n"), F.sum(size_expr).alias("chars")).first()
-    rows, chars = stats["n"], stats["chars"] or 0
+    if _is_checked(side):
+        return F.broadcast(side)
+    rows, chars = _size(side)
     if rows <= max_rows and chars <= max_chars:
         return F.broadcast(side)
     return side

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topupwatch.operators.lookup import size_checked
+
 
 def source_province_tsv(lines: DataFrame) -> DataFrame:
     """``(line_no, line)`` rows to ``(code, province)``, one row per code.
@@ -18,9 +20,14 @@ def source_province_tsv(lines: DataFrame) -> DataFrame:
     name = F.when(F.size(parts) >= 2, F.get(parts, 1)).otherwise(
         F.raise_error(F.concat(F.lit("province line without a name: line_no="),
                                F.col("line_no").cast("string"))))
-    return (lines.select(F.get(parts, 0).alias("code"), name.alias("province"), "line_no")
-            .groupBy("code")
-            .agg(F.max_by("province", "line_no").alias("province")))
+    dimension = (lines.select(F.get(parts, 0).alias("code"), name.alias("province"),
+                              "line_no")
+                 .groupBy("code")
+                 .agg(F.max_by("province", "line_no").alias("province")))
+    if lines.isStreaming:
+        return dimension
+    # Never more rows or characters than its lines: their count proves the size.
+    return size_checked(dimension, evidence=lines.select("line"))
 
 
 # DuckDB: the dimension as CTE ``dim`` (last line per code wins).
