@@ -42,7 +42,8 @@ def size_checked(side: DataFrame, evidence: DataFrame | None = None,
     """
     rows, chars = _size(evidence if evidence is not None else side)
     if rows > max_rows or chars > max_chars:
-        return side
+        # Too big for these bounds: drop any earlier proof as well.
+        return side.select(*[F.col(c).alias(c, metadata={}) for c in side.columns])
     first = side.columns[0]
     return side.withColumn(first, F.col(first).alias(first, metadata={CHECKED_SMALL: True}))
 
