@@ -28,6 +28,7 @@ def spark():
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="topupwatch-"))
     yield session
+    session.stop()   # close state stores before the process exits
 
 
 @pytest.fixture(scope="session")
