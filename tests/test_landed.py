@@ -43,3 +43,15 @@ def test_report_streams_over_landed_table_keep_no_copy_state(spark, odd, tmp_pat
     plan_df = overview.daily_overview_exact(overview.overview_records(
         landed_stream(spark, f"{root}/landed")))
     assert "Deduplicate" not in plan_df._jdf.queryExecution().analyzed().toString()
+
+
+def test_landing_with_a_copy_horizon_lands_every_record_once(spark, odd, tmp_path):
+    from topupwatch.sources.tables import read_table
+    from topupwatch.streaming import live as live_jobs
+    target = str(tmp_path / "landed")
+    live_jobs.land(spark, live.broker_stream(spark, odd), target, str(tmp_path / "c"),
+                   copy_horizon="7 days")
+    landed_rows = landed.landed_records(spark, target).count()
+    distinct = read_table(spark, odd, "topup_messages").select(
+        "topic", "partition", "offset").distinct().count()
+    assert landed_rows == distinct

@@ -319,7 +319,7 @@ def _add_then_upsert(spark, root, partial, key, measures, version):
 
 def fan_out(spark: SparkSession, stream: DataFrame, tables: FanOutTables, checkpoint: str,
             group_id: str, dimension: DataFrame | None = None,
-            trigger: str = AVAILABLE_NOW) -> StreamingQuery:
+            trigger: str = AVAILABLE_NOW, copy_horizon: str | None = None) -> StreamingQuery:
     """One subscription feeding the overview hashes, the reports and the ledger.
 
     The query itself only decodes the stream and removes delivery copies
@@ -328,7 +328,8 @@ def fan_out(spark: SparkSession, stream: DataFrame, tables: FanOutTables, checkp
     """
     if dimension is not None:
         dimension = dimension.persist()
-    decoded = distinct_records(decoded_messages(spread_stream_by_key(stream)))
+    decoded = distinct_records(decoded_messages(spread_stream_by_key(stream)),
+                               copy_horizon=copy_horizon)
     query = start(decoded, checkpoint, fan_out_batch(spark, tables, group_id, dimension),
                   "append", trigger)
     return run(query, trigger)
@@ -340,16 +341,18 @@ WRITERS_PER_DAY = 4
 
 
 def land(spark: SparkSession, stream: DataFrame, target: str, checkpoint: str,
-         trigger: str = AVAILABLE_NOW) -> StreamingQuery:
+         trigger: str = AVAILABLE_NOW, copy_horizon: str | None = None) -> StreamingQuery:
     """Write each broker record once, decoded, into a table partitioned by day.
 
     Copies are removed here (keyed state), so readers of the table never
     need to.  Each batch's rows are grouped by day before the partitioned
     write, so a day gets a few files per batch instead of one per task; the
     salt spreads a hot day over ``WRITERS_PER_DAY`` writers.  The file
-    sink's commit log makes every batch land exactly once.
+    sink's commit log makes every batch land exactly once.  ``copy_horizon``
+    (e.g. ``'1 day'``) bounds the copy-removal state for sources that deliver
+    in broker order, such as Kafka.
     """
-    rows = distinct_records(as_decoded(stream))
+    rows = distinct_records(as_decoded(stream), copy_horizon=copy_horizon)
     salt = F.pmod(F.xxhash64(*RECORD_KEY), F.lit(WRITERS_PER_DAY))
     landed = rows.withColumn("day", key_day()).repartition("day", salt)
     writer = (landed.writeStream.format("parquet").partitionBy("day")
