@@ -164,12 +164,12 @@ def _encode_long(texts: DataFrame, model, chunk: int) -> DataFrame:
             yield pa.RecordBatch.from_pydict({"key": batch.column("key"), "chunk": batch.column("chunk"),
                                               "ids": pa.array(ids, pa.list_(pa.int32()))})
 
-    chunks = stored(texts.mapInArrow(cut, "key long, chunk int, before string, body string, after string, "
-                                          "width int, weights array<double>"), "long-text-chunks")
+    chunks = stored(texts.mapInArrow(cut, "key long, chunk long, before string, body string, after string, "
+                                          "width long, weights array<double>"), "long-text-chunks")
     edges = chunks.select("key", "chunk", "width", "weights").groupBy("key").applyInPandas(
-        settle, "key long, chunk int, enter int, leave int")
+        settle, "key long, chunk long, enter long, leave long")
     return (chunks.drop("width", "weights").join(edges, ["key", "chunk"])
-            .mapInArrow(encode, "key long, chunk int, ids array<int>")
+            .mapInArrow(encode, "key long, chunk long, ids array<int>")
             .groupBy("key").agg(F.sort_array(F.collect_list(F.struct("chunk", "ids"))).alias("parts"))
             .select("key", F.flatten("parts.ids").alias("ids")))
 
