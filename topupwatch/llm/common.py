@@ -12,7 +12,9 @@ from topupwatch.session import new_run_dir
 
 # Texts are worked on in slices of about this many characters, so a task's
 # memory does not depend on how many rows Arrow puts into a batch.
-SLICE_CHARS = 2_000_000
+SLICE_CHARS = 500_000
+# A join side of at most so many numbers (about 20 MB) may be broadcast.
+BROADCAST_ENTRIES = 1_000_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -34,6 +36,14 @@ def id_fold(column: str, folds: int) -> Column:
     return F.crc32(F.col(column).cast("string").cast("binary")) % folds
 
 
+def hinted(df: DataFrame, entries: Column | int = 1) -> DataFrame:
+    """``df``, marked for a broadcast if it is proven small: at most
+    ``BROADCAST_ENTRIES`` rows, or array entries where ``entries`` counts them.
+    Beyond that the join shuffles.  ``df`` should be stored, as it is counted."""
+    size = df.agg(F.sum(F.lit(entries) if isinstance(entries, int) else entries)).first()[0] or 0
+    return F.broadcast(df) if size <= BROADCAST_ENTRIES else df
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
                 limit: int = SLICE_CHARS) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """Cut batches into slices of about ``limit`` characters (a longer text is

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topupwatch.llm.common import stored, text_slices
+from topupwatch.llm.common import hinted, stored, text_slices
 
 SHINGLE_WORDS = 5
 # Jaccard similarity from which lines count as repeats: 4 / 5.
@@ -56,7 +56,7 @@ def shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     ends = np.flatnonzero(~blank[:-1] & blank[1:])
     if len(begins) < SHINGLE_WORDS:
         return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
-    power, inverse = _powers(1 << max(21, int(len(data)).bit_length()))
+    power, inverse = _powers(1 << max(20, int(len(data)).bit_length()))
     total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_byte_values()[data] * power[:len(data)])))
     words = (total[ends] - total[begins]) * inverse[begins]
     words ^= words >> np.uint64(32)
@@ -122,13 +122,14 @@ def prefix_size(n):
     return n - -(-n * SHARED // TOTAL) + 1
 
 
-PREFIX_ROWS = "token long, line_set long, size int, place int, doc_id long, line int"
+# ``shape`` packs the set's size (upper half) and the token's place in it, to
+# move fewer columns; -1 marks a known repeat.
+PREFIX_ROWS = "token long, line_set long, shape long, doc_id long, line int"
 
 
 def _prefixes(ranks):
     """A row for each prefix token.  Of equal lines in a task only the first is
-    spelled out; the others get place -1 and a token of their own, so that
-    they spread evenly."""
+    spelled out; the others get a token of their own, so that they spread evenly."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[int, tuple[int, int]] = {}
         for batch, texts in text_slices(batches):
@@ -150,8 +151,7 @@ def _prefixes(ranks):
                 place = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
                 token = np.where(later[row], (doc[row] * 1_000_003 + line[row]), tokens[starts[row] + place].view(np.int64))
                 yield pa.RecordBatch.from_pydict({
-                    "token": token, "line_set": sets[row], "size": size[row].astype(np.int32),
-                    "place": np.where(later[row], -1, place).astype(np.int32), "doc_id": doc[row],
+                    "token": token, "line_set": sets[row], "shape": np.where(later[row], -1, size[row] << 32 | place), "doc_id": doc[row],
                     "line": line[row].astype(np.int32)})
     return rows
 
@@ -159,8 +159,9 @@ def _prefixes(ranks):
 PAIR_ROWS = "doc_id long, line int, other_id long, other_line int"
 
 
-def _pairs_in(token, line_set, size, place, doc, line, out: list) -> None:
+def _pairs_in(token, line_set, shape, doc, line, out: list) -> None:
     """Repeats and candidate pairs among the rows of sorted tokens."""
+    size, place = shape >> 32, shape & 0xFFFFFFFF
     bounds = np.flatnonzero(np.concatenate(([True], token[1:] != token[:-1], [True])))
     for low, high in zip(bounds[:-1][np.diff(bounds) > 1].tolist(), bounds[1:][np.diff(bounds) > 1].tolist()):
         own, first = line_set[low:high], {}
@@ -171,7 +172,7 @@ def _pairs_in(token, line_set, size, place, doc, line, out: list) -> None:
                     out.append((np.array([low + i]), np.array([-1])))
         if len(first) > 1:
             at = low + np.fromiter(first.values(), np.int64, len(first))
-            n, p = size[at].astype(np.int64), place[at]
+            n, p = size[at], place[at]
             for i in range(1, len(at)):
                 least = -(-SHARED * (n[:i] + n[i]) // (SHARED + TOTAL))
                 most = np.minimum(p[:i], p[i]) + np.minimum(n[:i] - p[:i], n[i] - p[i])
@@ -182,14 +183,14 @@ def _pairs_in(token, line_set, size, place, doc, line, out: list) -> None:
 
 def _find_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows sorted by token: a repeat has no other line, a candidate has one."""
-    names = ["token", "line_set", "size", "place", "doc_id", "line"]
+    names = ["token", "line_set", "shape", "doc_id", "line"]
 
     def found(columns):
-        marked = columns[3] == -1
+        marked = columns[2] == -1
         yield pa.RecordBatch.from_pydict({
-            "doc_id": columns[4][marked], "line": columns[5][marked],
+            "doc_id": columns[3][marked], "line": columns[4][marked],
             "other_id": pa.nulls(int(marked.sum()), pa.int64()), "other_line": pa.nulls(int(marked.sum()), pa.int32())})
-        doc, line, out = columns[4][~marked], columns[5][~marked], []
+        doc, line, out = columns[3][~marked], columns[4][~marked], []
         _pairs_in(*(c[~marked] for c in columns), out)
         if out:
             later, other = (np.concatenate(x) for x in zip(*out))
@@ -212,8 +213,8 @@ def _find_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _similar(documents: DataFrame, pairs: DataFrame, ranks) -> DataFrame:
     """The candidates' later lines whose token sets reach the similarity."""
-    wanted = (pairs.select("doc_id", "line").union(pairs.select("other_id", "other_line")).distinct()
-              .groupBy("doc_id").agg(F.collect_set("line").alias("lines")))
+    wanted = stored(pairs.select("doc_id", "line").union(pairs.select("other_id", "other_line")).distinct()
+                    .groupBy("doc_id").agg(F.collect_set("line").alias("lines")), "candidate-line-numbers")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_slices(batches):
@@ -225,7 +226,7 @@ def _similar(documents: DataFrame, pairs: DataFrame, ranks) -> DataFrame:
                     "line": pa.array([line[i] for i in rows], pa.int32()),
                     "tokens": pa.array([tokens[starts[i]:starts[i + 1]].view(np.int64) for i in rows], pa.list_(pa.int64()))})
 
-    tokens = stored(documents.select("doc_id", "text").join(wanted, "doc_id")
+    tokens = stored(documents.select("doc_id", "text").join(hinted(wanted, F.size("lines")), "doc_id")
                     .mapInArrow(sets, "doc_id long, line int, tokens array<long>")
                     .dropDuplicates(["doc_id", "line"]), "candidate-lines")
     other = tokens.toDF("other_id", "other_line", "other_tokens")
@@ -256,8 +257,8 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     columns named n_removed are replaced.
     """
     kept = documents.drop("n_removed")
-    repeats = repeated_lines(kept).toDF("repeated_in", "repeated_lines")
-    joined = kept.join(repeats, kept["doc_id"] == repeats["repeated_in"], "left")
+    repeats = stored(repeated_lines(kept), "repeated-lines").toDF("repeated_in", "repeated_lines")
+    joined = kept.join(hinted(repeats, F.size("repeated_lines")), kept["doc_id"] == repeats["repeated_in"], "left")
     left = F.array_join(F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("repeated_lines", i)), "\n")
     text = F.when(F.col("repeated_lines").isNull(), F.col("text")).otherwise(left)
     return joined.select(*(text.alias(c) if c == "text" else kept[c] for c in kept.columns),

@@ -29,7 +29,7 @@ from topupwatch.llm.common import stored, text_slices
 # A text beyond this many characters is cut into chunks of that size.
 CHUNK_CHARS = 50_000
 # Distinct words whose ids a task remembers.
-REMEMBERED = 400_000
+REMEMBERED = 100_000
 # Field 3 (normalizer_spec) with its field 3 (add_dummy_prefix) false: appended
 # to a serialized model, it overrides that setting alone.
 NO_PREFIX = b"\x1a\x02\x18\x00"
