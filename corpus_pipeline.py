@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topupwatch.llm.common import read_table, stored
+from topupwatch.llm.common import hinted, read_table, stored
 from topupwatch.llm.decontamination import contamination
 from topupwatch.llm.language_id import UNDETERMINED, fit_languages, identify_language
 from topupwatch.llm.line_dedup import remove_repeated_lines
@@ -36,14 +36,14 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group."""
-    first = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    first = stored(near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id"), "first-of-groups")
+    return docs.join(hinted(first), "doc_id", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    leaks = contamination(docs, read_table(spark, folder, "benchmark")).where("contaminated").select("doc_id")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    leaks = stored(contamination(docs, read_table(spark, folder, "benchmark")).where("contaminated").select("doc_id"), "leaks")
+    return docs.join(hinted(leaks), "doc_id", "left_anti").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
