@@ -13,6 +13,7 @@ from topupwatch.session import new_run_dir
 # Texts are worked on in slices of about this many characters, so a task's
 # memory does not depend on how many rows Arrow puts into a batch.
 SLICE_CHARS = 500_000
+BATCH_BYTES = "4m"
 # A join side of at most so many numbers (about 20 MB) may be broadcast.
 BROADCAST_ENTRIES = 1_000_000
 
@@ -44,6 +45,13 @@ def hinted(df: DataFrame, entries: Column | int = 1) -> DataFrame:
     return F.broadcast(df) if size <= BROADCAST_ENTRIES else df
 
 
+def map_batches(df: DataFrame, function, schema) -> DataFrame:
+    """``mapInArrow`` with batches limited by size: texts can be long, and the
+    session's limit in rows alone would let a batch grow with them."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return df.mapInArrow(function, schema)
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
                 limit: int = SLICE_CHARS) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """Cut batches into slices of about ``limit`` characters (a longer text is

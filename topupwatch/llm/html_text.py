@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from topupwatch.llm.common import stored, text_slices
+from topupwatch.llm.common import map_batches, stored, text_slices
 
 # Comments, declarations and elements whose text is never shown go with their content.
 HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|head|select|textarea|button)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>",
@@ -179,7 +179,7 @@ def fit_block_weights(pages: DataFrame, rows: int = TRAINING_PAGES) -> np.ndarra
 
     chosen = stored(pages.where(F.contains(F.lower("html"), F.lit("<article"))).select("page_id", "html")
                     .where(F.length("html") < 1_000_000).orderBy(F.xxhash64("page_id"), "page_id").limit(rows), "training-pages")
-    found = chosen.mapInArrow(examples, "x array<double>").groupBy("x").count().toArrow()
+    found = chosen.transform(map_batches, examples, "x array<double>").groupBy("x").count().toArrow()
     if not found.num_rows:
         return PRIOR
     x, n = np.array(found.column("x").to_pylist()), found.column("count").to_numpy()
@@ -201,4 +201,4 @@ def extract_main_text(pages: DataFrame, weights: np.ndarray) -> DataFrame:
         for batch, texts in text_slices(batches, "html"):
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([main_text(t, weights) for t in texts], pa.string())], names=schema.names)
 
-    return kept.mapInArrow(extract, schema)
+    return kept.transform(map_batches, extract, schema)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from topupwatch.llm.common import text_slices
+from topupwatch.llm.common import map_batches, text_slices
 
 # An n-gram enters a language's filter from this share of the language's
 # n-grams on, so a language adds at most 1 / MIN_SHARE entries at any input size.
@@ -132,7 +132,7 @@ def fit_languages(labelled: DataFrame, min_share: float = MIN_SHARE) -> Language
     ``min_share`` reach the driver.  Without any usable row the filter knows no language.
     """
     usable = labelled.select("text", "lang").where("lang is not null and text is not null")
-    counts = (usable.mapInArrow(_count_grams, "lang string, gram long, n long")
+    counts = (usable.transform(map_batches, _count_grams, "lang string, gram long, n long")
               .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
     frequent = (counts.join(totals, "lang").where(F.col("n") >= F.col("total") * min_share)
@@ -169,4 +169,4 @@ def identify_language(documents: DataFrame, languages: LanguageFilter) -> DataFr
                 [*batch.columns, pa.array(names[np.where(has_letter, best, -1)], pa.string()), pa.array(score)],
                 names=schema.names)
 
-    return kept.mapInArrow(predict, schema)
+    return kept.transform(map_batches, predict, schema)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topupwatch.llm.common import hinted, stored, text_slices
+from topupwatch.llm.common import hinted, map_batches, stored, text_slices
 
 SHINGLE_WORDS = 5
 # Jaccard similarity from which lines count as repeats: 4 / 5.
@@ -90,7 +90,7 @@ def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def rarity_ranks(documents: DataFrame) -> np.ndarray:
     """The rank of every token bucket by its number of tokens in all documents."""
     counts = np.zeros(BUCKETS, np.int64)
-    rows = (documents.select("text").mapInArrow(_count_buckets, "bucket long, n long")
+    rows = (documents.select("text").transform(map_batches, _count_buckets, "bucket long, n long")
             .groupBy("bucket").agg(F.sum("n").alias("n")).toArrow())
     counts[rows.column("bucket").to_numpy()] = rows.column("n").to_numpy()
     ranks = np.empty(BUCKETS, np.uint64)
@@ -227,7 +227,7 @@ def _similar(documents: DataFrame, pairs: DataFrame, ranks) -> DataFrame:
                     "tokens": pa.array([tokens[starts[i]:starts[i + 1]].view(np.int64) for i in rows], pa.list_(pa.int64()))})
 
     tokens = stored(documents.select("doc_id", "text").join(hinted(wanted, F.size("lines")), "doc_id")
-                    .mapInArrow(sets, "doc_id long, line int, tokens array<long>")
+                    .transform(map_batches, sets, "doc_id long, line int, tokens array<long>")
                     .dropDuplicates(["doc_id", "line"]), "candidate-lines")
     other = tokens.toDF("other_id", "other_line", "other_tokens")
     both = F.size(F.array_intersect("tokens", "other_tokens"))
@@ -241,8 +241,8 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     repeat or nearly repeat an earlier line of any document."""
     rows = documents.where("doc_id is not null and text is not null").select("doc_id", "text")
     ranks = documents.sparkSession.sparkContext.broadcast(rarity_ranks(rows))
-    found = stored(rows.mapInArrow(_prefixes(ranks), PREFIX_ROWS).repartition("token")
-                   .sortWithinPartitions("token", "doc_id", "line").mapInArrow(_find_pairs, PAIR_ROWS), "line-pairs")
+    found = stored(rows.transform(map_batches, _prefixes(ranks), PREFIX_ROWS).repartition("token")
+                   .sortWithinPartitions("token", "doc_id", "line").transform(map_batches, _find_pairs, PAIR_ROWS), "line-pairs")
     repeats = found.where("other_id is null").select("doc_id", "line")
     near = _similar(rows, found.where("other_id is not null").distinct(), ranks)
     return repeats.union(near).groupBy("doc_id").agg(F.collect_set("line").alias("lines"))

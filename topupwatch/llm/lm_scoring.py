@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topupwatch.llm.common import stored, text_slices
+from topupwatch.llm.common import map_batches, stored, text_slices
 
 ORDER = 7     # with the byte after it, a context fills a 64-bit key
 NODES = 1 << 17
@@ -196,7 +196,7 @@ def score_documents(documents: DataFrame, training: DataFrame) -> DataFrame:
     other columns are ignored.  Without training text all bytes are alike.
     """
     spark = documents.sparkSession
-    counts = stored(training.select("text").mapInArrow(_count, "word binary, run long, n long")
+    counts = stored(training.select("text").transform(map_batches, _count, "word binary, run long, n long")
                     .groupBy("word", "run").agg(F.sum("n").alias("n")), "training-counts")
     words = counts.where("word is not null").select("word", F.col("n").alias("seen"))
     total, distinct = words.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count("*")).first()
@@ -237,8 +237,8 @@ def score_documents(documents: DataFrame, training: DataFrame) -> DataFrame:
                 "word": pa.array([w for x in own for w in x], pa.binary()), "n": pa.array([n for x in own for n in x.values()], pa.int64())})
 
     texts = documents.select("doc_id", "text")
-    scored = texts.mapInArrow(whole, "doc_id long, text_key long, n_tokens long, n_known long, base_score double, score double")
-    part = (texts.mapInArrow(rare_words, "doc_id long, text_key long, word binary, n long")
+    scored = texts.transform(map_batches, whole, "doc_id long, text_key long, n_tokens long, n_known long, base_score double, score double")
+    part = (texts.transform(map_batches, rare_words, "doc_id long, text_key long, word binary, n long")
             .join(words.where(F.col("seen") < rare), "word", "left")
             .select("doc_id", "text_key", F.lit(None).cast("long").alias("n_tokens"),
                     F.when(F.col("seen").isNotNull(), F.col("n")).otherwise(0).alias("n_known"),

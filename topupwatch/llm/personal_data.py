@@ -19,7 +19,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topupwatch.llm.common import stored, text_slices
+from topupwatch.llm.common import map_batches, stored, text_slices
 
 KINDS = ("email", "ip", "card", "phone")
 BASE = {
@@ -111,7 +111,7 @@ def fit_judge(documents: DataFrame, rows: int = TRAINING_ROWS, precision: float
     """(model, threshold) from at most ``rows`` examples, or None without
     examples of both kinds.  The threshold is the lowest score from which held-out
     examples reach ``precision``; if none does, no proposal is taken."""
-    examples = stored(documents.select("text").mapInArrow(_examples, "label double, x array<double>")
+    examples = stored(documents.select("text").transform(map_batches, _examples, "label double, x array<double>")
                       .orderBy(F.xxhash64("label", "x")).limit(rows)
                       .select("label", array_to_vector("x").alias("features"), (F.xxhash64("x") % 4 == 0).alias("held_out")),
                       "personal-data-examples")
@@ -149,7 +149,7 @@ def find_personal_data(documents: DataFrame, judge=None) -> DataFrame:
                 [batch.column("doc_id"), pa.array([[dict(zip(("start", "kind", "end"), x)) for x in own] for own in base], pa.list_(span)),
                  pa.array(loose, pa.list_(proposal))], names=["doc_id", "base", "loose"])
 
-    found = documents.select("doc_id", "text").mapInArrow(
+    found = documents.select("doc_id", "text").transform(map_batches, 
         find, f"doc_id long, base array<{SPAN}>, loose array<struct<start: int, kind: int, end: int, x: array<double>>>")
     if not judged:
         return found.select("doc_id", "base", F.col("base").alias("spans"))

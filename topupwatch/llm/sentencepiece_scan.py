@@ -24,12 +24,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from topupwatch.llm.common import stored, text_slices
+from topupwatch.llm.common import map_batches, stored, text_slices
 
 # A text beyond this many characters is cut into chunks of that size.
 CHUNK_CHARS = 50_000
 # Distinct words whose ids a task remembers.
-REMEMBERED = 100_000
+REMEMBERED = 200_000
 # Field 3 (normalizer_spec) with its field 3 (add_dummy_prefix) false: appended
 # to a serialized model, it overrides that setting alone.
 NO_PREFIX = b"\x1a\x02\x18\x00"
@@ -164,12 +164,12 @@ def _encode_long(texts: DataFrame, model, chunk: int) -> DataFrame:
             yield pa.RecordBatch.from_pydict({"key": batch.column("key"), "chunk": batch.column("chunk"),
                                               "ids": pa.array(ids, pa.list_(pa.int32()))})
 
-    chunks = stored(texts.mapInArrow(cut, "key long, chunk long, before string, body string, after string, "
+    chunks = stored(texts.transform(map_batches, cut, "key long, chunk long, before string, body string, after string, "
                                           "width long, weights array<double>"), "long-text-chunks")
     edges = chunks.select("key", "chunk", "width", "weights").groupBy("key").applyInPandas(
         settle, "key long, chunk long, enter long, leave long")
     return (chunks.drop("width", "weights").join(edges, ["key", "chunk"])
-            .mapInArrow(encode, "key long, chunk long, ids array<int>")
+            .transform(map_batches, encode, "key long, chunk long, ids array<int>")
             .groupBy("key").agg(F.sort_array(F.collect_list(F.struct("chunk", "ids"))).alias("parts"))
             .select("key", F.flatten("parts.ids").alias("ids")))
 
@@ -196,7 +196,7 @@ def encode_documents(documents: DataFrame, model: bytes, chunk: int = CHUNK_CHAR
     long_rows = kept.where(~short).withColumn("long_text_key", key)
     long_ids = _encode_long(long_rows.select(F.col("long_text_key").alias("key"), "text").dropDuplicates(["key"]), shared, chunk)
     joined = long_rows.join(long_ids.withColumnRenamed("key", "long_text_key"), "long_text_key").select(schema.names)
-    return kept.where(short).mapInArrow(encode, schema).unionByName(joined)
+    return kept.where(short).transform(map_batches, encode, schema).unionByName(joined)
 
 
 def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:
@@ -219,4 +219,4 @@ def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array([t.removeprefix(" ") for t in texts], pa.string())],
                                                  names=schema.names)
 
-    return kept.mapInArrow(decode, schema)
+    return kept.transform(map_batches, decode, schema)

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topupwatch.llm.common import stored, text_slices
+from topupwatch.llm.common import map_batches, stored, text_slices
 from topupwatch.llm.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -113,10 +113,10 @@ def _link_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def fingerprint_links(points: DataFrame) -> DataFrame:
     """Links (a, b) that connect all distinct ``fingerprint`` values within two bits."""
-    return (points.select("fingerprint").mapInArrow(_to_anchors, "anchor long, point long")
+    return (points.select("fingerprint").transform(map_batches, _to_anchors, "anchor long, point long")
             .groupBy("anchor").agg(F.collect_list("point").alias("points"))   # bounded by the code
             .where(F.size("points") > 1).select("points")
-            .mapInArrow(_link_groups, "a long, b long").distinct())
+            .transform(map_batches, _link_groups, "a long, b long").distinct())
 
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -132,7 +132,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"),
                                               "fingerprint": fingerprints(texts, shingle_words).view(np.int64)})
 
-    prints = stored(documents.select("doc_id", "text").mapInArrow(compute, "doc_id long, fingerprint long"),
+    prints = stored(documents.select("doc_id", "text").transform(map_batches, compute, "doc_id long, fingerprint long"),
                     "simhash-fingerprints")
     points = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")), "simhash-distinct")
     links = stored(fingerprint_links(points), "simhash-links")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from topupwatch.llm.common import stored, text_slices
+from topupwatch.llm.common import map_batches, stored, text_slices
 
 # Labelled documents the model is fitted on at most, chosen by a hash of the id.
 TRAINING_ROWS = 20_000
@@ -68,7 +68,7 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
                         .select(*(F.coalesce(c, F.lit(0)) for c in ("sum(CAST((toxic > 0) AS BIGINT))", "sum(CAST((toxic <= 0) AS BIGINT))"))).first())
     if not n_toxic or not n_clean:
         return ToxicityModel({}, 5.0 if n_toxic else -5.0)
-    words = labelled.where("toxic is not null").select("text", "toxic").mapInArrow(_word_rows, "word string, toxic int, n long")
+    words = labelled.where("toxic is not null").select("text", "toxic").transform(map_batches, _word_rows, "word string, toxic int, n long")
     by_word = words.groupBy("word").agg(F.sum(F.expr("n * toxic")).alias("toxic"), F.sum(F.expr("n * (1 - toxic)")).alias("clean"))
     # How far a word's toxic documents exceed what its frequency lets expect, in standard deviations.
     share = n_toxic / (n_toxic + n_clean)
@@ -86,7 +86,7 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
                 "sentences": pa.array([[s for s in own if s] for own in found], pa.list_(pa.list_(pa.int32())))})
 
     rows = (labelled.where("toxic is not null").select("text", "toxic")
-            .mapInArrow(instances, "toxic int, others int, sentences array<array<int>>").toArrow())
+            .transform(map_batches, instances, "toxic int, others int, sentences array<array<int>>").toArrow())
     weights, bias = _fit_noisy_or(rows.column("toxic").to_numpy(), rows.column("others").to_numpy(),
                                   rows.column("sentences").to_pylist(), len(lexicon))
     return ToxicityModel(dict(zip(lexicon, weights.tolist())), bias)
@@ -143,4 +143,4 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
             offending = [[{"start": a, "end": b, "chance": p} for a, b, p in x if p >= 0.5] for x in found]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(chances, pa.float64()), pa.array(offending, spans)], names=schema.names)
 
-    return kept.mapInArrow(score, schema)
+    return kept.transform(map_batches, score, schema)

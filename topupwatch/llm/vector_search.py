@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topupwatch.llm.common import stored
+from topupwatch.llm.common import map_batches, stored
 
 PIVOTS = 32
 RING_ROWS = 512
@@ -124,7 +124,7 @@ def top_inner_products(vectors: DataFrame, queries: Column, k: int = 5) -> DataF
                                               *batch.columns], names=["pivot", "distance", "vec_id", "vector"])
 
     # Ranges of (pivot, distance) also split a pivot that many vectors are near to.
-    index = stored(usable.mapInArrow(key, "pivot int, distance double, vec_id long, vector array<long>")
+    index = stored(usable.transform(map_batches, key, "pivot int, distance double, vec_id long, vector array<long>")
                    .repartitionByRange("pivot", "distance", "vec_id").sortWithinPartitions("pivot", "distance"), "search-index")
     asked = usable.where(queries)
     blocks = max(1, -(-asked.count() // QUERY_ROWS))
@@ -150,7 +150,7 @@ def top_inner_products(vectors: DataFrame, queries: Column, k: int = 5) -> DataF
                         "query_id": np.repeat(ids, [len(x) for x, _ in top]), "vec_id": np.concatenate([x for x, _ in top]),
                         "score": np.concatenate([s for _, s in top]).astype(np.int64)})
 
-        hits = index.mapInArrow(search, result)
+        hits = index.transform(map_batches, search, result)
         found = hits if found is None else found.unionByName(hits)
     best = F.slice(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("loss"), "vec_id"))), 1, k)
     return (found.groupBy("query_id").agg(best.alias("best"))   # at most k rows from each batch
