@@ -66,3 +66,4 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             size += len(text)
         if start < len(texts):
             yield batch.slice(start), texts[start:]
+    pa.default_memory_pool().release_unused()   # the worker process lives on for other tasks

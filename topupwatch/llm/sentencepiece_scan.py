@@ -190,6 +190,7 @@ def encode_documents(documents: DataFrame, model: bytes, chunk: int = CHUNK_CHAR
         for batch, texts in text_slices(batches):
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(pieces.encode_texts(texts), pa.list_(pa.int32()))], names=schema.names)
+        pieces.seen.clear()   # the worker process lives on for other tasks
 
     # Equal long texts are encoded once, under their hash.
     key = F.xxhash64("text")
