@@ -171,3 +171,32 @@ def test_decode_keeps_single_parse_in_plan(spark):
         (F.col("serviceName") == "a") & (F.col("interFacRst") == "0000") & ~F.col("corrupt"))
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert plan.count("from_json") == 1
+
+
+def test_decoder_keeps_number_text_and_refuses_what_is_not_json(spark):
+    from topupwatch.functions.payload import decode_payload
+    # Made-up payloads.
+    cases = [('{"chargefee": 50.10}', "50.10"), ('{"chargefee":12345678.90 , "prodCnt":1}', "12345678.90"),
+             ('{"retMsg": "\\"chargefee\\": 5}", "chargefee": "7"}', "7"), ("{'chargefee': '5'}", None),
+             ('{"chargefee": NaN}', None), ('{"chargefee": 5}] {"chargefee": 6}', None),
+             ('{"x": [{"a": 1}], "chargefee": 8}', "8"), ('{"chargefee": 05}', None)]
+    df = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "i int, text string")
+    got = {r.i: (r.corrupt, r.chargefee) for r in decode_payload(df, "text", ["i"]).collect()}
+    assert got == {i: (want is None, want) for i, (_, want) in enumerate(cases)}
+
+
+def test_a_trailing_newline_is_no_numeral_and_no_stamp(spark):
+    from topupwatch.functions.money import fee_amount, int32_or_null
+    from topupwatch.functions.stamps import end_stamp_valid
+    df = spark.createDataFrame([("50\n", "20240501120000000\n")], "fee string, stamp string")
+    row = df.select(fee_amount("fee").alias("fee"), int32_or_null("fee").alias("n"),
+                    end_stamp_valid("stamp").alias("end")).first()
+    assert (row.fee, row.n, row.end) == (None, None, False)
+
+
+def test_province_code_conflicts(spark):
+    from topupwatch.sources.province import province_code_conflicts
+    lines = spark.createDataFrame(
+        [(1, "1\tNorth"), (2, "2\tSouth"), (3, "3\tOld"), (4, "3\tNorth"), (5, "2\tSouth\textra")], "line_no long, line string")
+    assert {tuple(r) for r in province_code_conflicts(lines).collect()} == {
+        ("shared", "1", "North", "North"), ("shared", "3", "North", "North"), ("renamed", "3", "Old", "North")}

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime
+
 from tests.compare import assert_same_rows
 from topupwatch.operators import overview, reports
 from topupwatch.plans import inputs, landed, live
-from topupwatch.sources.messages import distinct_records, is_marked_distinct
+from topupwatch.sources.messages import decoded_messages, distinct_records, is_marked_distinct
 
 
 def test_landed_reports_equal_raw_reports_without_copy_shuffle(spark, odd, tmp_path):
@@ -45,13 +47,15 @@ def test_report_streams_over_landed_table_keep_no_copy_state(spark, odd, tmp_pat
     assert "Deduplicate" not in plan_df._jdf.queryExecution().analyzed().toString()
 
 
-def test_landing_with_a_copy_horizon_lands_every_record_once(spark, odd, tmp_path):
-    from topupwatch.sources.tables import read_table
+def test_landing_keeps_a_lagging_partition(spark, tmp_path):
     from topupwatch.streaming import live as live_jobs
-    target = str(tmp_path / "landed")
-    live_jobs.land(spark, live.broker_stream(spark, odd), target, str(tmp_path / "c"),
-                   copy_horizon="7 days")
-    landed_rows = landed.landed_records(spark, target).count()
-    distinct = read_table(spark, odd, "topup_messages").select(
-        "topic", "partition", "offset").distinct().count()
-    assert landed_rows == distinct
+    from topupwatch.streaming.sources import BROKER_RECORD_SCHEMA, broker_records, file_stream
+    # Made-up records: partition 1 lags three days behind partition 0.
+    for n, day in enumerate((9, 6)):
+        rows = [("topup-log", n, i, datetime.datetime(2024, 5, day, i), None, "{}") for i in range(3)]
+        spark.createDataFrame(rows, BROKER_RECORD_SCHEMA).write.parquet(str(tmp_path / f"in/{n}"))
+    stream = broker_records(file_stream(spark, str(tmp_path / "in/*"), files_per_trigger=1))
+    assert "Deduplicate" not in overview.overview_records(
+        decoded_messages(stream))._jdf.queryExecution().analyzed().toString()
+    live_jobs.land(spark, stream, str(tmp_path / "landed"), str(tmp_path / "c"))
+    assert landed.landed_records(spark, str(tmp_path / "landed")).count() == 6

@@ -7,7 +7,9 @@ import json
 from pyspark.sql import functions as F
 
 from topupwatch.operators.lookup import broadcast_if_small
-from topupwatch.sources.offsets import offset_ledger_current, records_from_saved_positions
+from topupwatch.sources.offsets import (
+    offset_ledger_current, records_from_saved_positions, saved_positions,
+)
 from topupwatch.streaming.sources import kafka_options, starting_offsets_json
 
 
@@ -48,9 +50,9 @@ def test_resume_reads_from_saved_position_or_from_zero(spark):
                                      ("other", "a-b", 1, 2, "2024-05-01 10:00:00")],
                                     "group_id string, topic string, partition int, "
                                     "next_offset long, committed_at string")
-    got = sorted(tuple(r) for r in records_from_saved_positions(messages, commits, "g").collect())
+    got = sorted(tuple(r) for r in records_from_saved_positions(messages, saved_positions(commits, "g")).collect())
     assert got == [("a-b", 0, 3), ("a-b", 0, 4), ("a-b", 1, 0), ("a-b", 1, 1), ("a-b", 1, 2)]
-    assert records_from_saved_positions(messages, None, "g").count() == 8
+    assert records_from_saved_positions(messages, None).count() == 8
 
 
 def test_broadcast_only_after_size_check(spark):

@@ -25,7 +25,7 @@ def stage_arrivals(spark, data_dir, folder, parts=4):
     in arrival order (one folder per arrival).
     """
     msgs = read_table(spark, data_dir, inputs.MESSAGES)
-    bucket = F.abs(F.hash("offset", "topic")) % parts
+    bucket = F.pmod(F.hash("offset", "topic"), F.lit(parts))
     folders = []
     for i in range(parts):
         path = os.path.join(folder, f"arrival-{i}")

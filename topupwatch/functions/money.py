@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 # Money is exact: two decimals, summed as decimals, turned into a double last.
 FEE_TYPE = "decimal(18,2)"
 
-_PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
-_PLAIN_INTEGER = r"^-?[0-9]+$"
+_PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
+_PLAIN_INTEGER = r"^-?[0-9]+\z"
 
 
 def fee_amount(text: str | Column = "chargefee") -> Column:

@@ -27,9 +27,24 @@ PAYLOAD_SCHEMA = T.ArrayType(
 
 _PARSED = "_payload"
 
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# A JSON number as the value of a log field.  Quoted before parsing, it keeps
+# its text; the reader would turn 12345678.90 into a double.  Inside another
+# string the field's quotes are escaped, so they do not match.
+_FIELD_NUMBER = (r'("(?:' + "|".join(LOG_FIELDS) + r')"\s*:\s*)'
+                 r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])")
+
 
 def _wrapped_parse(text: Column) -> Column:
-    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), PAYLOAD_SCHEMA)
+    quoted = F.regexp_replace(text, _FIELD_NUMBER, '$1"$2"')
+    return F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), PAYLOAD_SCHEMA, STRICT)
+
+
+def _one_value(text: Column) -> Column:
+    """False for ``{...}] {...}``, which the array wrapper alone would accept."""
+    followed = F.get_json_object(F.concat(F.lit('{"value":'), text, F.lit(',"end":1}')), "$.end")
+    return ~text.rlike(r"\}\s*\]") | followed.isNotNull()
 
 
 def decode_payload(df: DataFrame, text_col: str, keep: list[str],
@@ -43,7 +58,7 @@ def decode_payload(df: DataFrame, text_col: str, keep: list[str],
     # One generator row per input row: the parse and the trailing-text check
     # are computed here once, and later predicates only read their results.
     probe = F.struct(_wrapped_parse(text).alias("objects"),
-                     text.rlike(r"\}\s*$").alias("closed"))
+                     (text.rlike(r"\}\s*$") & _one_value(text)).alias("closed"))
     parsed = df.select(*keep, F.explode(F.array(probe)).alias(_PARSED))
     objects = F.col(f"{_PARSED}.objects")
     record = F.when(F.coalesce(F.col(f"{_PARSED}.closed"), F.lit(False))

@@ -39,7 +39,7 @@ def start_stamp_valid(request_id: str | Column = "requestId") -> Column:
 
 def end_stamp_valid(notify_time: str | Column = "receiveNotifyTime") -> Column:
     end = _col(notify_time)
-    return F.coalesce(end.rlike("^[0-9]{17}$") & _instant(end).isNotNull(), F.lit(False))
+    return F.coalesce(end.rlike(r"^[0-9]{17}\z") & _instant(end).isNotNull(), F.lit(False))
 
 
 def _start_prefix(request_id: str | Column, start: int, length: int) -> Column:

@@ -28,8 +28,9 @@ def overview_record_valid() -> Column:
     return start_stamp_valid() & end_stamp_valid() & has_code & F.coalesce(fee_ok, F.lit(False))
 
 
-def overview_records(decoded: DataFrame) -> DataFrame:
-    """Distinct overview records, narrowed to what the overview sums."""
+def overview_records(decoded: DataFrame, *columns: str) -> DataFrame:
+    """Distinct overview records, narrowed to ``columns`` (all by default)
+    before copies are removed, so only those are shuffled."""
     success = is_success()
     narrow = (decoded.where(notify_exact() & overview_record_valid())
               .select(*RECORD_KEY, "timestamp",
@@ -39,7 +40,7 @@ def overview_records(decoded: DataFrame) -> DataFrame:
                       F.when(success, fee_amount()).alias("fee"),
                       latency_ms().alias("latency_ms"),
                       latency_digits().alias("latency_digits")))
-    return distinct_records(narrow)
+    return distinct_records(narrow.select(*RECORD_KEY, "timestamp", *columns) if columns else narrow)
 
 
 def _overview_aggs() -> list[Column]:
@@ -83,27 +84,27 @@ def daily_overview(decoded: DataFrame) -> DataFrame:
 
 
 def daily_order_count(decoded: DataFrame) -> DataFrame:
-    return overview_records(decoded).groupBy("day").agg(F.count(F.lit(1)).alias("orders"))
+    return overview_records(decoded, "day").groupBy("day").agg(F.count(F.lit(1)).alias("orders"))
 
 
 def daily_success_count(decoded: DataFrame) -> DataFrame:
-    return (overview_records(decoded).groupBy("day")
+    return (overview_records(decoded, "day", "success").groupBy("day")
             .agg(F.sum("success").cast("long").alias("successes")))
 
 
 def daily_success_amount(decoded: DataFrame) -> DataFrame:
     amount = F.coalesce(F.sum("fee"), F.lit(0).cast("decimal(28,2)")).cast("double")
-    return overview_records(decoded).groupBy("day").agg(amount.alias("amount"))
+    return overview_records(decoded, "day", "fee").groupBy("day").agg(amount.alias("amount"))
 
 
 def daily_total_latency(decoded: DataFrame) -> DataFrame:
-    return (overview_records(decoded).groupBy("day")
+    return (overview_records(decoded, "day", "latency_ms", "latency_digits").groupBy("day")
             .agg(F.sum("latency_ms").alias("latency_ms"),
                  F.sum("latency_digits").alias("latency_digits")))
 
 
 def minute_order_count(decoded: DataFrame) -> DataFrame:
-    return (overview_records(decoded).groupBy("day", "minute_of_day")
+    return (overview_records(decoded, "day", "minute_of_day").groupBy("day", "minute_of_day")
             .agg(F.count(F.lit(1)).alias("orders")))
 
 
@@ -120,7 +121,7 @@ def daily_latency_profile(decoded: DataFrame, accuracy: int = LATENCY_ACCURACY)
     memory stays bounded however many records it holds, and partial sketches
     combine before the shuffle.
     """
-    records = overview_records(decoded)
+    records = overview_records(decoded, "day", "latency_ms")
     pct = F.percentile_approx("latency_ms", [0.5, 0.95], accuracy)
     return (records.groupBy("day")
             .agg(F.count(F.lit(1)).alias("orders"),

@@ -45,9 +45,10 @@ def _common(selected_service: Column) -> list[tuple[Column, str]]:
 
 
 def _with_known_province(rows: DataFrame, dimension: DataFrame) -> DataFrame:
-    codes = broadcast_if_small(dimension.select(F.col("code").alias("_code")).distinct())
-    joined = rows.join(codes, rows["provinceCode"] == codes["_code"], "left")
-    return joined.withColumn("_known", F.col("_code").isNotNull()).drop("_code")
+    # Reading the name makes a dimension line without one fail here too.
+    names = broadcast_if_small(dimension.select(F.col("code").alias("_code"), F.col("province").alias("_name")))
+    joined = rows.join(names, rows["provinceCode"] == names["_code"], "left")
+    return joined.withColumn("_known", F.col("_name").isNotNull()).drop("_code", "_name")
 
 
 def overview_reason() -> Column:

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import logging
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from topupwatch.operators import overview, records, reports
 from topupwatch.plans import inputs
 from topupwatch.sources import messages as msg
-from topupwatch.sources import offsets
+from topupwatch.sources import offsets, province
 from topupwatch.sources.tables import read_table
+from topupwatch.sinks import snapshots
+from topupwatch.session import new_run_dir
+
+log = logging.getLogger(__name__)
 
 MONITOR_GROUP = "topup-monitor"
 
@@ -135,6 +142,11 @@ def province_success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
                                          inputs.dimension(spark, data_dir))
 
 
+def province_code_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes that share a province name, and names that a later line replaced."""
+    return province.province_code_conflicts(read_table(spark, data_dir, inputs.PROVINCES))
+
+
 def top_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_provinces(inputs.decoded(spark, data_dir),
                                  inputs.dimension(spark, data_dir))
@@ -144,21 +156,27 @@ def hourly_success_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.hourly_success_totals(inputs.decoded(spark, data_dir))
 
 
-# Request reports over archived lines -----------------------------------------
+# Request reports over archived lines, appended to their tables ------------------
 
-def request_failure_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.request_failure_rate(inputs.lines(spark, data_dir),
-                                        inputs.dimension(spark, data_dir))
+def _appended(report: DataFrame, target: str) -> DataFrame:
+    """Append the report's rows to its table and return what the table holds."""
+    snapshots.append(report, target)
+    return report.sparkSession.read.parquet(target)
 
 
-def request_minute_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.request_minute_totals(inputs.lines(spark, data_dir),
-                                         inputs.dimension(spark, data_dir))
+def request_failure_rate(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    return _appended(reports.request_failure_rate(inputs.lines(spark, data_dir), inputs.dimension(spark, data_dir)),
+                     target or new_run_dir(spark, "request_failures"))
+
+
+def request_minute_totals(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    return _appended(reports.request_minute_totals(inputs.lines(spark, data_dir), inputs.dimension(spark, data_dir)),
+                     target or new_run_dir(spark, "request_minutes"))
 
 
-def request_hour_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.request_hour_totals(inputs.lines(spark, data_dir),
-                                       inputs.dimension(spark, data_dir))
+def request_hour_totals(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    return _appended(reports.request_hour_totals(inputs.lines(spark, data_dir), inputs.dimension(spark, data_dir)),
+                     target or new_run_dir(spark, "request_hours"))
 
 
 # Consumer positions -----------------------------------------------------------
@@ -171,8 +189,10 @@ def source_resume_offsets(spark: SparkSession, data_dir: str,
                           group_id: str = MONITOR_GROUP) -> DataFrame:
     """Records a restart of ``group_id`` reads: at or after its saved positions."""
     try:
-        commits = read_table(spark, data_dir, inputs.COMMITS)
-    except AnalysisException:
-        commits = None  # positions unreadable: start every partition at offset 0
-    return offsets.records_from_saved_positions(inputs.messages(spark, data_dir),
-                                                commits, group_id)
+        # One row per topic partition; a damaged file shows only when its rows are read.
+        saved = offsets.saved_positions(read_table(spark, data_dir, inputs.COMMITS), group_id).toArrow()
+        positions = spark.createDataFrame(saved)
+    except (PySparkException, Py4JJavaError) as unreadable:
+        log.warning("saved positions cannot be read, starting at the earliest offset: %s", unreadable)
+        positions = None
+    return offsets.records_from_saved_positions(inputs.messages(spark, data_dir), positions)

@@ -130,17 +130,22 @@ def sink_daily_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     return counters.counter_rows(overview.minute_overview(records))
 
 
-def sink_offset_ledger(spark: SparkSession, data_dir: str,
-                       group_id: str = MONITOR_GROUP) -> DataFrame:
-    """The ledger after ``group_id`` processed every broker record.
+def sink_offset_ledger(spark: SparkSession, data_dir: str, group_id: str = MONITOR_GROUP,
+                       target: str | None = None) -> DataFrame:
+    """The ledger after ``group_id`` published the hourly totals of every broker record.
 
+    The report is written first; the positions follow only once it is.
     Positions of other groups, and partitions the run did not touch, keep
     their latest saved commit.
     """
+    target = target or new_run_dir(spark, "offset_ledger")
+    snapshots.append(reports.hourly_success_totals(inputs.decoded(spark, data_dir)), f"{target}/hourly_totals")
     current = offsets.offset_ledger_current(read_table(spark, data_dir, inputs.COMMITS))
     base = current.select(*ledger.LEDGER_KEY, "next_offset")
     processed = ledger.next_positions(inputs.messages(spark, data_dir), group_id)
-    return snapshots.merge_by_key(base, processed, ledger.LEDGER_KEY)
+    snapshots.create_table(base, f"{target}/ledger")
+    snapshots.upsert_version(spark, f"{target}/ledger", processed, ledger.LEDGER_KEY, 1)
+    return snapshots.read_current(spark, f"{target}/ledger")
 
 
 def quarantine_overview_rejects(spark: SparkSession, data_dir: str,

@@ -22,6 +22,11 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
 def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/{_PREFIX}{version:012d}"
 

@@ -25,14 +25,6 @@ LANDED_SCHEMA = T.StructType(
     + [T.StructField(f, T.StringType()) for f in LOG_FIELDS]
     + [T.StructField("day", T.StringType())])
 
-# Copy removal on a stream keeps the key of every record it has seen, so the
-# result is exact whatever the arrival order.  A source that delivers in
-# broker order (Kafka) may bound that state instead with a horizon: copies of
-# a record carry the same broker time, so only keys younger than the horizon
-# behind the newest broker time need remembering (older arrivals are dropped).
-DEFAULT_COPY_HORIZON = None
-
-
 # Column metadata on ``offset`` saying the rows already hold each record once
 # (a landed table written by the ingest job).  Spark keeps it through
 # projections and filters, so copy removal can be skipped downstream.
@@ -48,25 +40,20 @@ def is_marked_distinct(df: DataFrame) -> bool:
     return "offset" in df.columns and bool(df.schema["offset"].metadata.get(DISTINCT_MARK))
 
 
-def distinct_records(df: DataFrame, key: list[str] | None = None,
-                     copy_horizon: str | None = DEFAULT_COPY_HORIZON) -> DataFrame:
+def distinct_records(df: DataFrame, key: list[str] | None = None) -> DataFrame:
     """Keep one row per record key.
 
     Call it after filtering and narrowing: copies are whole-row equal, so a
     filter keeps or drops all of them alike, and only the narrow surviving
     rows travel through the de-duplication shuffle (hash-partitioned on a
-    near-unique key, so hot provinces or partitions cannot skew it).  On a
-    stream, ``copy_horizon`` (e.g. ``'7 days'``) bounds the state by a
-    watermark on the broker ``timestamp``; leave it None for exact removal
-    in any arrival order.
+    near-unique key, so hot provinces or partitions cannot skew it).  A
+    stream of replayed files keeps every key it has seen, so the result is
+    exact in any arrival order; rows marked distinct, such as Kafka's, pass.
     """
     key = list(key or RECORD_KEY)
     if is_marked_distinct(df):
         return df
     if df.isStreaming:
-        if copy_horizon and "timestamp" in df.columns:
-            return (df.withWatermark("timestamp", copy_horizon)
-                    .dropDuplicates(key + ["timestamp"]))
         return df.dropDuplicates(key)
     # In batch, copies are equal in every column, so grouping by the whole
     # narrow row is the same as keeping one row per key.  String columns sit

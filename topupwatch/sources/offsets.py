@@ -33,19 +33,17 @@ def saved_positions(commits: DataFrame, group_id: str) -> DataFrame:
             .select("topic", "partition", "next_offset"))
 
 
-def records_from_saved_positions(messages: DataFrame, commits: DataFrame | None,
-                                 group_id: str) -> DataFrame:
-    """Distinct records at or after the group's saved position.
+def records_from_saved_positions(messages: DataFrame, positions: DataFrame | None) -> DataFrame:
+    """Distinct records at or after a group's ``saved_positions``.
 
     Partitions without a saved position start at offset 0; when the saved
-    positions cannot be read (``commits`` is None) every record is read.
+    positions cannot be read (None) every record is read.
     The positions table has one row per topic partition, so it is joined by
     broadcast when its checked size allows.
     """
     keys = messages.select(*RECORD_KEY)
-    if commits is not None:
-        positions = broadcast_if_small(saved_positions(commits, group_id))
-        keys = (keys.join(positions, ["topic", "partition"], "left")
+    if positions is not None:
+        keys = (keys.join(broadcast_if_small(positions), ["topic", "partition"], "left")
                 .where(F.col("offset") >= F.coalesce(F.col("next_offset"), F.lit(0)))
                 .select(*RECORD_KEY))
     return keys.dropDuplicates(RECORD_KEY)

@@ -8,6 +8,30 @@ from pyspark.sql import functions as F
 from topupwatch.operators.lookup import size_checked
 
 
+def _code_names(lines: DataFrame) -> DataFrame:
+    parts = F.split(F.col("line"), "\t", -1)
+    name = F.when(F.size(parts) >= 2, F.get(parts, 1)).otherwise(
+        F.raise_error(F.concat(F.lit("province line without a name: line_no="),
+                               F.col("line_no").cast("string"))))
+    return lines.select(F.get(parts, 0).alias("code"), name.alias("province"), "line_no")
+
+
+def province_code_conflicts(lines: DataFrame) -> DataFrame:
+    """Why reports merge or rename provinces: (kind, code, province, current_province).
+
+    ``shared``: the code's current name is also another code's, so reports
+    merge them.  ``renamed``: an earlier line gave the code another name.
+    """
+    names = _code_names(lines)
+    current = names.groupBy("code").agg(F.max_by("province", "line_no").alias("current_province"))
+    codes = current.groupBy("current_province").agg(F.count("*").alias("codes")).where("codes > 1")
+    shared = current.join(codes, "current_province").select(
+        F.lit("shared").alias("kind"), "code", F.col("current_province").alias("province"), "current_province")
+    renamed = names.join(current, "code").where("province <> current_province").select(
+        F.lit("renamed").alias("kind"), "code", "province", "current_province").distinct()
+    return shared.unionByName(renamed)
+
+
 def source_province_tsv(lines: DataFrame) -> DataFrame:
     """``(line_no, line)`` rows to ``(code, province)``, one row per code.
 
@@ -16,13 +40,7 @@ def source_province_tsv(lines: DataFrame) -> DataFrame:
     the largest ``line_no`` wins.  A line without a name fails the job: a
     silently missing name would drop that province from every report.
     """
-    parts = F.split(F.col("line"), "\t", -1)
-    name = F.when(F.size(parts) >= 2, F.get(parts, 1)).otherwise(
-        F.raise_error(F.concat(F.lit("province line without a name: line_no="),
-                               F.col("line_no").cast("string"))))
-    dimension = (lines.select(F.get(parts, 0).alias("code"), name.alias("province"),
-                              "line_no")
-                 .groupBy("code")
+    dimension = (_code_names(lines).groupBy("code")
                  .agg(F.max_by("province", "line_no").alias("province")))
     if lines.isStreaming:
         return dimension
@@ -37,6 +55,14 @@ PROVINCE_DIMENSION_SQL = """dim AS (
   GROUP BY parts[1]
 )"""
 
+PROVINCE_CODE_CONFLICTS_SQL = f"""WITH {PROVINCE_DIMENSION_SQL}
+SELECT 'shared' AS kind, code, province, province AS current_province FROM dim
+WHERE province IN (SELECT province FROM dim GROUP BY province HAVING count(*) > 1)
+UNION ALL
+SELECT DISTINCT 'renamed', l.code, l.province, dim.province
+FROM (SELECT split_part(line, chr(9), 1) AS code, split_part(line, chr(9), 2) AS province FROM province_lines) l
+JOIN dim ON l.code = dim.code WHERE l.province <> dim.province"""
+
 SOURCE_PROVINCE_TSV_SQL = f"WITH {PROVINCE_DIMENSION_SQL} SELECT code, province FROM dim"
 
 

@@ -13,25 +13,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(table_path(data_dir, name))
 
-
-def spread_by_key(df: DataFrame, key: list[str]) -> DataFrame:
-    """Spread a coarsely split input evenly over the cluster.
-
-    A file written as one row group is read by a single task, which would
-    then decode every payload alone.  (Spark may still cut such a file into
-    several splits, all but one empty, so the split count overstates the
-    real parallelism.)  When the scan has fewer splits than the cluster has
-    cores, rows are dealt out round-robin (deterministic under task
-    retries, since Spark sorts before dealing), so decoding runs
-    everywhere.  The spread deliberately ignores ``key``: a record copied
-    many times would otherwise land whole in one task; dealt out, its copies
-    collapse in each task's partial aggregate before the copy removal
-    shuffles by key.  Inputs with at least one split per core (the normal
-    case for large tables) are left as read.
-    """
-    if df.isStreaming:
-        return df
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df

@@ -14,8 +14,9 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,7 +27,7 @@ from topupwatch.operators import overview, rejects, reports
 from topupwatch.operators.filters import notify_success
 from topupwatch.sinks import counters, ledger, snapshots
 from topupwatch.sources.messages import (
-    RECORD_KEY, as_decoded, decoded_messages, distinct_records, mark_distinct,
+    RECORD_KEY, as_decoded, decoded_messages, distinct_records, is_marked_distinct, mark_distinct,
     spread_stream_by_key,
 )
 from topupwatch.streaming.running import (
@@ -205,7 +206,7 @@ def _minute_partials(batch: DataFrame) -> DataFrame:
 def _publish_counters(spark: SparkSession, tables: FanOutTables, changed_days: DataFrame,
                       version: int) -> None:
     minutes = snapshots.read_version(spark, tables.minute_totals, version)
-    touched = minutes.join(F.broadcast(changed_days), "day", "left_semi")
+    touched = minutes.join(changed_days, "day", "left_semi")
     rows = snapshots.with_types(counters.counter_rows(touched), COUNTER_TYPES)
     snapshots.upsert_version(spark, tables.counters, rows, counters.HASH_KEY, version)
 
@@ -223,7 +224,9 @@ def fan_out_batch(spark: SparkSession, tables: FanOutTables, group_id: str,
     it, so a replayed batch rewrites identical tables.
     """
     def rejects_table(batch, batch_id, version):
-        found = rejects.message_rejects(batch, "daily_overview")
+        names = rejects.MESSAGE_REPORTS if dimension is not None else ["daily_overview"]
+        found = reduce(DataFrame.unionByName, (
+            rejects.message_rejects(batch, name, dimension).withColumn("report", F.lit(name)) for name in names))
         found.write.mode("overwrite").parquet(f"{tables.rejects}/batch={batch_id}")
 
     def counter_hashes(batch, batch_id, version):
@@ -236,10 +239,10 @@ def fan_out_batch(spark: SparkSession, tables: FanOutTables, group_id: str,
             partial.unpersist()
 
     def hourly_table(batch, batch_id, version):
-        hourly = reports.hourly_success_totals(batch).select(
-            "hour", F.col("orders").cast("long").alias("cnt"),
-            F.col("amount").cast("double").alias("money"))
-        _add_then_upsert(spark, tables.hour_money, hourly, ["hour"], ["cnt", "money"], version)
+        hourly = (reports.hourly_success_rows(batch).groupBy("hour")
+                  .agg(F.count("*").alias("cnt"), F.sum("fee").cast("decimal(38,2)").alias("money")))
+        _add_then_upsert(spark, tables.hour_money, hourly, ["hour"], ["cnt", "money"], version,
+                         HOUR_MONEY_TYPES)
 
     def failure_table(batch, batch_id, version):
         failures = reports.province_hour_failures(batch, dimension).select(
@@ -288,7 +291,9 @@ def fan_out_batch(spark: SparkSession, tables: FanOutTables, group_id: str,
                     write(batch, batch_id, version)
 
             with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
-                futures = [pool.submit(timed, name, write) for name, write in writers]
+                # The threads keep the query's job group, so stopping it stops them.
+                as_query = inheritable_thread_target(batch.sparkSession)
+                futures = [pool.submit(as_query(timed), name, write) for name, write in writers]
                 for future in futures:
                     future.result()   # re-raises the first failed write
             timed("ledger", ledger_table)
@@ -308,28 +313,29 @@ def _version_roots(tables: FanOutTables) -> list[str]:
     return roots
 
 
-def _add_then_upsert(spark, root, partial, key, measures, version):
+def _add_then_upsert(spark, root, partial, key, measures, version, types=None):
     """Running totals kept beside a stored table: totals under ``root/totals``,
-    the stored table under ``root/table`` with every changed key replaced."""
+    the stored table under ``root/table`` with every changed key replaced.
+    ``types`` are the stored table's; the totals stay exact."""
     add_into(spark, f"{root}/totals", partial, key, measures, version)
     totals = snapshots.read_version(spark, f"{root}/totals", version)
     changed = totals.join(partial.select(*key), key, "left_semi")
-    snapshots.upsert_version(spark, f"{root}/table", changed, key, version)
+    snapshots.upsert_version(spark, f"{root}/table", snapshots.with_types(changed, types or {}), key, version)
 
 
 def fan_out(spark: SparkSession, stream: DataFrame, tables: FanOutTables, checkpoint: str,
             group_id: str, dimension: DataFrame | None = None,
-            trigger: str = AVAILABLE_NOW, copy_horizon: str | None = None) -> StreamingQuery:
+            trigger: str = AVAILABLE_NOW) -> StreamingQuery:
     """One subscription feeding the overview hashes, the reports and the ledger.
 
-    The query itself only decodes the stream and removes delivery copies
-    (state bounded by the broker-time watermark); the running totals live in
-    versioned tables that each batch derives from the previous version.
+    The query itself only decodes the stream and, where records can come
+    twice, removes copies; the running totals live in versioned tables that
+    each batch derives from the previous version.
     """
     if dimension is not None:
         dimension = dimension.persist()
-    decoded = distinct_records(decoded_messages(spread_stream_by_key(stream)),
-                               copy_horizon=copy_horizon)
+    rows = stream if is_marked_distinct(stream) else spread_stream_by_key(stream)
+    decoded = distinct_records(decoded_messages(rows))
     query = start(decoded, checkpoint, fan_out_batch(spark, tables, group_id, dimension),
                   "append", trigger)
     return run(query, trigger)
@@ -337,24 +343,16 @@ def fan_out(spark: SparkSession, stream: DataFrame, tables: FanOutTables, checkp
 
 # Landing ---------------------------------------------------------------------------
 
-WRITERS_PER_DAY = 4
-
-
 def land(spark: SparkSession, stream: DataFrame, target: str, checkpoint: str,
-         trigger: str = AVAILABLE_NOW, copy_horizon: str | None = None) -> StreamingQuery:
+         trigger: str = AVAILABLE_NOW) -> StreamingQuery:
     """Write each broker record once, decoded, into a table partitioned by day.
 
     Copies are removed here (keyed state), so readers of the table never
-    need to.  Each batch's rows are grouped by day before the partitioned
-    write, so a day gets a few files per batch instead of one per task; the
-    salt spreads a hot day over ``WRITERS_PER_DAY`` writers.  The file
-    sink's commit log makes every batch land exactly once.  ``copy_horizon``
-    (e.g. ``'1 day'``) bounds the copy-removal state for sources that deliver
-    in broker order, such as Kafka.
+    need to.  Every task writes its own share of each day, so neither a hot
+    day nor the records without one wait for a few writers.  The file sink's
+    commit log makes every batch land exactly once.
     """
-    rows = distinct_records(as_decoded(stream), copy_horizon=copy_horizon)
-    salt = F.pmod(F.xxhash64(*RECORD_KEY), F.lit(WRITERS_PER_DAY))
-    landed = rows.withColumn("day", key_day()).repartition("day", salt)
+    landed = distinct_records(as_decoded(stream)).withColumn("day", key_day())
     writer = (landed.writeStream.format("parquet").partitionBy("day")
               .option("path", target).option("checkpointLocation", checkpoint))
     if trigger == AVAILABLE_NOW:

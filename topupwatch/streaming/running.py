@@ -3,8 +3,7 @@
 Every report is the same DataFrame transform as in batch, applied to the
 decoded broker stream.  Buckets are string keys taken from the request
 stamp, with no event-time watermark on them, so a record arriving hours
-late still updates its own hour (buckets never close).  Delivery copies
-are removed with state bounded by a watermark on the broker time.
+late still updates its own hour (buckets never close).
 
 Results leave through ``foreachBatch`` into versioned snapshot tables:
 micro-batch ``n`` writes version ``n + 1`` from version ``n``, so a batch
@@ -14,8 +13,10 @@ State and stream position recover together from the checkpoint.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from typing import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -56,11 +57,33 @@ def decoded_stream(stream: DataFrame) -> DataFrame:
     return decoded_messages(stream)
 
 
+@contextmanager
+def computed_once(batch: DataFrame):
+    """The micro-batch's rows, computed in parallel before a table write (few
+    tasks, several reads) uses them."""
+    rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows.count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def refuse_foreign_table(spark: SparkSession, target: str, checkpoint: str) -> None:
+    """A new checkpoint numbers its versions from 1 again, so on a table that
+    a stream has already written readers would never see its updates."""
+    written = snapshots.latest_version(spark, target)
+    if written and not snapshots.exists(spark, f"{checkpoint.rstrip('/')}/offsets"):
+        raise ValueError(f"{target} was written up to version {written} with another checkpoint than "
+                         f"{checkpoint}; go on with that checkpoint, or seed a new table from this one")
+
+
 def upsert_each_batch(spark: SparkSession, target: str, key: list[str],
                       shape: Callable[[DataFrame], DataFrame]):
     """Batch handler: merge the batch's changed rows into ``target`` by ``key``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        snapshots.upsert_version(spark, target, shape(batch), key, batch_id + 1)
+        with computed_once(batch) as rows:
+            snapshots.upsert_version(spark, target, shape(rows), key, batch_id + 1)
         snapshots.prune(spark, target)
     return handle
 
@@ -69,7 +92,8 @@ def replace_each_batch(spark: SparkSession, target: str,
                        shape: Callable[[DataFrame], DataFrame]):
     """Batch handler: replace ``target`` with ``shape(batch)``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        snapshots.replace_version(shape(batch), target, batch_id + 1)
+        with computed_once(batch) as rows:
+            snapshots.replace_version(shape(rows), target, batch_id + 1)
         snapshots.prune(spark, target)
     return handle
 
@@ -86,6 +110,7 @@ def keep_current(spark: SparkSession, report: DataFrame, key: list[str], target:
     """
     if seed is not None and snapshots.latest_version(spark, target) is None:
         snapshots.create_table(seed, target)
+    refuse_foreign_table(spark, target, checkpoint)
     query = start(report, checkpoint, upsert_each_batch(spark, target, key, shape),
                   "update", trigger, name)
     return run(query, trigger)

@@ -8,10 +8,14 @@ streaming DataFrame ``(topic, partition, offset, timestamp, key, value)``.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from topupwatch.sources.messages import LANDED_SCHEMA, mark_distinct
+
 LIVE_TRIGGER = "10 seconds"
 RECORDS_PER_PARTITION_PER_TRIGGER = 1200
 
@@ -44,29 +48,34 @@ def kafka_options(bootstrap_servers: str, topics: list[str], partitions: int,
     }
 
 
-def starting_offsets_json(positions: DataFrame, limit: int = 100_000) -> str:
+def starting_offsets_json(positions: DataFrame) -> str:
     """Saved positions ``(topic, partition, next_offset)`` as Kafka's JSON map.
 
     Used once to seed a new query from the offset ledger; later restarts
     read positions from the checkpoint.  One entry per topic partition, so
-    the collected map is bounded by the partition count (checked).
+    the collected map is bounded by the partition count.
     """
-    rows = positions.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError("more saved positions than topic partitions can plausibly have")
     out: dict[str, dict[str, int]] = {}
-    for r in rows:
+    for r in positions.collect():
         out.setdefault(r["topic"], {})[str(r["partition"])] = int(r["next_offset"])
-    import json
     return json.dumps(out)
 
 
 def kafka_stream(spark: SparkSession, options: dict[str, str]) -> DataFrame:
-    """Broker records from Kafka in the envelope layout used everywhere else."""
+    """Broker records from Kafka in the envelope layout used everywhere else.
+
+    The source delivers each offset once, so the rows are marked distinct and
+    no job keeps state to remove copies.
+    """
     raw = spark.readStream.format("kafka").options(**options).load()
-    return raw.select("topic", "partition", "offset", "timestamp",
-                      F.col("key").cast("string").alias("key"),
-                      F.col("value").cast("string").alias("value"))
+    return broker_records(raw)
+
+
+def broker_records(raw: DataFrame) -> DataFrame:
+    """The source's binary keys and values as text, each record once."""
+    return mark_distinct(raw.select("topic", "partition", "offset", "timestamp",
+                                    F.col("key").cast("string").alias("key"),
+                                    F.col("value").cast("string").alias("value")))
 
 
 def file_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -97,7 +106,6 @@ def landed_stream(spark: SparkSession, landed_dir: str,
     Rows are already decoded and hold each record once, so they are marked
     distinct: report streams over them keep only their aggregate state.
     """
-    from topupwatch.sources.messages import LANDED_SCHEMA, mark_distinct
     reader = spark.readStream.schema(LANDED_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
