@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from topupwatch.llm.common import map_batches, stored, text_slices
 
-ORDER = 7     # with the byte after it, a context fills a 64-bit key
+ORDER = 6     # with the byte after it, a context must fit a 64-bit key
 NODES = 1 << 17
 ESCAPE = 0.5
 # Words from this share of the tokens on (at most 1 / WORD_SHARE) are counted in
