@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from topupwatch.sources.offsets import saved_positions
+from topupwatch.sources.tables import read_table
 from topupwatch.plans import batch, landed, publish
 
 
@@ -27,7 +29,7 @@ def test_province_report_broadcasts_dimension_after_partial_aggregation(spark, s
 
 
 def test_scan_reads_only_needed_columns_and_pushes_group_filter(spark, sf001):
-    plan = _plan(batch.source_resume_offsets(spark, sf001))
+    plan = _plan(saved_positions(read_table(spark, sf001, "offset_commits"), "topup-monitor"))
     assert "EqualTo(group_id,topup-monitor)" in plan.split("PushedFilters")[-1]
     overview_plan = _plan(batch.daily_overview(spark, sf001))
     assert "ReadSchema: struct<topic:string,partition:int,offset:bigint,value:string>" in overview_plan
