@@ -7,8 +7,9 @@ escape goes on in the next shorter context without the bytes already seen in
 the longer one (symbol exclusion), so the chances of all bytes sum to one in
 every context.
 
-The trie is learned from all training documents.  Its nodes are the ``NODES``
-most frequent contexts, so a task's memory does not grow with the corpus.
+The trie is learned from all training documents.  Its nodes are the most
+frequent contexts; their number grows with the corpus, but slower, so that a
+task can hold the trie (see ``NODES``).
 """
 
 from __future__ import annotations
@@ -28,7 +29,8 @@ from pyspark.sql import functions as F
 from topupwatch.llm.common import map_batches, stored, text_slices
 
 ORDER = 6     # with the byte after it, a context must fit a 64-bit key
-NODES = 1 << 17
+# Contexts kept for each unit of the sixth root of the training tokens.
+NODES = 16_000
 ESCAPE = 0.5
 # Words from this share of the tokens on (at most 1 / WORD_SHARE) are counted in
 # place; rarer ones are joined with the word table.
@@ -190,9 +192,9 @@ def _nodes(counts: DataFrame, nodes: int) -> tuple:
 def score_documents(documents: DataFrame, training: DataFrame) -> DataFrame:
     """Score all ``documents`` (doc_id, text) with models of ``training`` (text).
 
-    Per distinct row: doc_id, n_tokens, n_known, train_tokens, base_score (a
+    Per row: doc_id, n_tokens, n_known, train_tokens, base_score (a
     smoothed word-frequency model, in log10) and score (PPM, in log10).  The
-    end of a text is a token.  A null text is empty; equal rows give one row;
+    end of a text is a token.  A null text is empty; equal rows give equal rows;
     other columns are ignored.  Without training text all bytes are alike.
     """
     spark = documents.sparkSession
@@ -205,7 +207,7 @@ def score_documents(documents: DataFrame, training: DataFrame) -> DataFrame:
     norm = math.log10(total + SMOOTHING * (distinct + 1))
     known = {w: math.log10(n + SMOOTHING) - norm
              for w, n in zip(frequent.column("word").to_pylist(), frequent.column("seen").to_pylist())}
-    known, trie = spark.sparkContext.broadcast(known), spark.sparkContext.broadcast(_nodes(counts, NODES))
+    known, trie = spark.sparkContext.broadcast(known), spark.sparkContext.broadcast(_nodes(counts, int(NODES * total ** (1 / 6))))
 
     def row_keys(batch, texts):
         return {"doc_id": batch.column("doc_id"),
@@ -250,7 +252,7 @@ def score_documents(documents: DataFrame, training: DataFrame) -> DataFrame:
     # Equal rows bring their rare words once each.
     extra = rare_sums.toDF("rare_id", "rare_key", "rare_known", "rare_score")
     joined = whole_rows.join(extra, whole_rows["doc_id"].eqNullSafe(extra["rare_id"]) & (F.col("text_key") == F.col("rare_key")), "left")
-    return joined.select(
+    return joined.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(
         "doc_id", "n_tokens",
         (F.col("n_known") + F.coalesce((F.col("rare_known") / F.col("copies")).cast("long"), F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
