@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -47,9 +48,19 @@ def hinted(df: DataFrame, entries: Column | int = 1) -> DataFrame:
 
 def map_batches(df: DataFrame, function, schema) -> DataFrame:
     """``mapInArrow`` with batches limited by size: texts can be long, and the
-    session's limit in rows alone would let a batch grow with them."""
+    session's limit in rows alone would let a batch grow with them.
+
+    Worker processes outlive their tasks, so each task ends by giving its freed
+    memory back to the system; later stages on the executor need it."""
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)   # glibc only
+        if trim:
+            trim(0)
+
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
-    return df.mapInArrow(function, schema)
+    return df.mapInArrow(task, schema)
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
@@ -66,4 +77,3 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             size += len(text)
         if start < len(texts):
             yield batch.slice(start), texts[start:]
-    pa.default_memory_pool().release_unused()   # the worker process lives on for other tasks
