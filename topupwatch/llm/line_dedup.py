@@ -190,8 +190,14 @@ def _find_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({
             "doc_id": columns[3][marked], "line": columns[4][marked],
             "other_id": pa.nulls(int(marked.sum()), pa.int64()), "other_line": pa.nulls(int(marked.sum()), pa.int32())})
-        doc, line, out = columns[3][~marked], columns[4][~marked], []
-        _pairs_in(*(c[~marked] for c in columns), out)
+        shared = [c[~marked] for c in columns]
+        sizes = np.diff(np.flatnonzero(np.concatenate(([True], shared[0][1:] != shared[0][:-1], [True])))) if len(shared[0]) else []
+        repeated = np.repeat(np.greater(sizes, 1), sizes)   # most tokens stand alone
+        shared = [c[repeated] for c in shared]
+        order = np.lexsort((shared[4], shared[3], shared[0]))
+        shared, out = [c[order] for c in shared], []
+        doc, line = shared[3:]
+        _pairs_in(*shared, out)
         if out:
             later, other = (np.concatenate(x) for x in zip(*out))
             yield pa.RecordBatch.from_pydict({
@@ -242,7 +248,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     rows = documents.where("doc_id is not null and text is not null").select("doc_id", "text")
     ranks = documents.sparkSession.sparkContext.broadcast(rarity_ranks(rows))
     found = stored(rows.transform(map_batches, _prefixes(ranks), PREFIX_ROWS).repartition("token")
-                   .sortWithinPartitions("token", "doc_id", "line").transform(map_batches, _find_pairs, PAIR_ROWS), "line-pairs")
+                   .sortWithinPartitions("token").transform(map_batches, _find_pairs, PAIR_ROWS), "line-pairs")
     repeats = found.where("other_id is null").select("doc_id", "line")
     near = _similar(rows, found.where("other_id is not null").distinct(), ranks)
     return repeats.union(near).groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
