@@ -30,15 +30,18 @@ from topupwatch.llm.common import map_batches, stored, text_slices
 
 ORDER = 6     # with the byte after it, a context must fit a 64-bit key
 # Contexts kept for each unit of the sixth root of the training tokens.
-NODES = 16_000
+NODES = 8_000
 ESCAPE = 0.5
 # Words from this share of the tokens on (at most 1 / WORD_SHARE) are counted in
 # place; rarer ones are joined with the word table.
 WORD_SHARE = 2.0 ** -17
 END = b"\xff"   # no UTF-8 text holds this byte
 SMOOTHING = 0.1
-# Distinct words or byte runs a task merges before it hands them on.
+# Distinct byte runs a task merges before it hands them on, and words, which take more memory each.
 MERGE_AT = 1_000_000
+MERGE_WORDS_AT = 300_000
+# Rows handed on at once, and trie nodes worked out at once.
+BLOCK_ROWS = 1 << 14
 
 
 def words_of(text: str) -> list[bytes]:
@@ -74,6 +77,11 @@ def _merged(parts):
     return keys, np.bincount(inverse, np.concatenate([n for _, n in parts])).astype(np.int64)
 
 
+def _blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in pieces, so that no reader has to hold all of it."""
+    return (batch.slice(at, BLOCK_ROWS) for at in range(0, batch.num_rows, BLOCK_ROWS))
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     words: Counter[bytes] = Counter()
     runs: list[tuple[np.ndarray, np.ndarray]] = []
@@ -92,18 +100,18 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words.update(own)
         words[END] += len(texts)
         runs.append(_runs(documents))
-        if len(words) > MERGE_AT:
-            yield word_rows()
+        if len(words) > MERGE_WORDS_AT:
+            yield from _blocks(word_rows())
             words.clear()
         if sum(len(k) for k, _ in runs) > 2 * MERGE_AT:
             runs[:] = [_merged(runs)]
             if len(runs[0][0]) > MERGE_AT:
-                yield run_rows()
+                yield from _blocks(run_rows())
                 runs.clear()
     if words:
-        yield word_rows()
+        yield from _blocks(word_rows())
     if runs:
-        yield run_rows()
+        yield from _blocks(run_rows())
 
 
 class ContextTrie:
@@ -127,15 +135,18 @@ class ContextTrie:
             own = np.zeros((high - low, width), np.float32)
             rows, part = np.repeat(np.arange(high - low), np.diff(bounds[low:high + 1])), slice(bounds[low], bounds[high])
             own[rows, self.column[followers[part]]] = counts[part]
-            seen = own > 0
+            blocks = [slice(at, min(at + BLOCK_ROWS, high - low)) for at in range(0, high - low, BLOCK_ROWS)]
             if below is None:
                 escaped = np.full(own.shape, 1 / max(256 - len(used), 1), np.float32)
             else:
                 shorter, after = below
                 parent = np.searchsorted(context[levels[level - 1]:low], context[low:high] & ((1 << 8 * (level - 1)) - 1))
                 self.longer[levels[level - 1] + parent, self.column[context[low:high] >> 8 * (level - 1)]] = np.arange(low, high)
-                escaped = self._shares(np.where(seen, 0, shorter[parent]), after[parent])   # exclusion
-            self.log_chance[low:high] = np.log10(np.maximum(self._shares(own, escaped), 1e-30))
+                escaped = np.empty_like(own)
+                for b in blocks:
+                    escaped[b] = self._shares(np.where(own[b] > 0, 0, shorter[parent[b]]), after[parent[b]])   # exclusion
+            for b in blocks:
+                self.log_chance[low + b.start:low + b.stop] = np.log10(np.maximum(self._shares(own[b], escaped[b]), 1e-30))
             below = own, escaped
 
     @staticmethod
