@@ -30,7 +30,7 @@ from topupwatch.llm.common import map_batches, stored, text_slices
 
 ORDER = 6     # with the byte after it, a context must fit a 64-bit key
 # Contexts kept for each unit of the sixth root of the training tokens.
-NODES = 8_000
+NODES = 10_000
 ESCAPE = 0.5
 # Words from this share of the tokens on (at most 1 / WORD_SHARE) are counted in
 # place; rarer ones are joined with the word table.
