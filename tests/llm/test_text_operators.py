@@ -8,7 +8,7 @@ import random
 import numpy as np
 import pytest
 
-from topupwatch.llm import html_text, lm_scoring, personal_data, simhash
+from topupwatch.llm import html_text, line_dedup, lm_scoring, personal_data, simhash
 from topupwatch.llm.decontamination import contamination
 from topupwatch.llm.language_id import fit_languages, identify_language
 from topupwatch.llm.line_dedup import remove_repeated_lines
@@ -51,6 +51,24 @@ def test_repeated_lines(spark):
     assert remove_repeated_lines(documents(spark, [])).count() == 0
 
 
+def test_near_copies_of_a_line_match_brute_force(spark, monkeypatch):
+    rng = random.Random(11)
+    base = words(rng, 60).split()
+    texts = []
+    for _ in range(60):   # some copies only resemble late ones
+        own = list(base if rng.random() < 0.7 else base[:30] + base[:30][::-1])
+        for at in rng.sample(range(60), rng.randrange(4)):
+            own[at] = "x" + str(rng.randrange(1000))
+        texts.append(" ".join(own))
+    sets = [{tuple(t.split()[i:i + 5]) for i in range(56)} for t in texts]
+    similar = [any(5 * len(a & b) >= 4 * len(a | b) for b in sets[:i]) for i, a in enumerate(sets)]
+    assert 5 < sum(similar) < 55
+    for steps in ((1, 16), (1, 2)):
+        monkeypatch.setattr(line_dedup, "STEPS", steps)
+        got = {r.doc_id: r.n_removed for r in remove_repeated_lines(documents(spark, texts)).collect()}
+        assert [got[i] == 1 for i in range(60)] == similar
+
+
 def test_anchors_bring_all_near_fingerprints_together():
     rng = np.random.default_rng(2)
     points = rng.integers(0, 1 << 63, 50, np.uint64) * np.uint64(2) + rng.integers(0, 2, 50, np.uint64)

@@ -5,7 +5,8 @@ alike, rare ones first.  Two lines can only reach a Jaccard similarity of 0.8
 if they share a token in their first fifth (the prefix), if their sizes are
 close, and if enough tokens follow the shared one.  The pairs left by these
 filters are verified on their full token sets, and a line with a similar
-earlier line (by doc_id, then line) is removed.
+earlier line (by doc_id, then line) is removed.  A line is compared with its
+earliest partners first and with the others only while none was similar.
 """
 
 from __future__ import annotations
@@ -156,65 +157,109 @@ def _prefixes(ranks):
     return rows
 
 
-PAIR_ROWS = "doc_id long, line int, other_id long, other_line int"
+# A line sharing a token with others, and an earlier one to compare it with;
+# ``more`` tells that others follow.  A known repeat has the shape -1.
+FOUND_ROWS = "token long, shape long, doc_id long, line int, other_id long, other_line int, more boolean"
+PAIR = ["doc_id", "line", "other_id", "other_line"]
+# How many earlier lines of each token a line is compared with before the next
+# look; after the last step come all others.  In a large group of near copies
+# nearly every line is settled by its first partners, so the pairs grow with
+# the lines, not with their square.
+STEPS = (1, 16)
 
 
-def _pairs_in(token, line_set, shape, doc, line, out: list) -> None:
-    """Repeats and candidate pairs among the rows of sorted tokens."""
-    size, place = shape >> 32, shape & 0xFFFFFFFF
-    bounds = np.flatnonzero(np.concatenate(([True], token[1:] != token[:-1], [True])))
-    for low, high in zip(bounds[:-1][np.diff(bounds) > 1].tolist(), bounds[1:][np.diff(bounds) > 1].tolist()):
-        own, first = line_set[low:high], {}
-        for i, s in enumerate(own.tolist()):
-            if first.setdefault(s, i) != i and place[low + i] == 0:
-                j = low + first[s]
-                if (doc[low + i], line[low + i]) != (doc[j], line[j]):
-                    out.append((np.array([low + i]), np.array([-1])))
-        if len(first) > 1:
-            at = low + np.fromiter(first.values(), np.int64, len(first))
-            n, p = size[at], place[at]
-            for i in range(1, len(at)):
-                least = -(-SHARED * (n[:i] + n[i]) // (SHARED + TOTAL))
-                most = np.minimum(p[:i], p[i]) + np.minimum(n[:i] - p[:i], n[i] - p[i])
-                near = np.flatnonzero((most >= least) & (TOTAL * np.minimum(n[:i], n[i]) >= SHARED * np.maximum(n[:i], n[i])))
-                if len(near):
-                    out.append((np.full(len(near), at[i]), at[near]))
-
-
-def _find_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows sorted by token: a repeat has no other line, a candidate has one."""
-    names = ["token", "line_set", "shape", "doc_id", "line"]
-
-    def found(columns):
-        marked = columns[2] == -1
-        yield pa.RecordBatch.from_pydict({
-            "doc_id": columns[3][marked], "line": columns[4][marked],
-            "other_id": pa.nulls(int(marked.sum()), pa.int64()), "other_line": pa.nulls(int(marked.sum()), pa.int32())})
-        shared = [c[~marked] for c in columns]
-        sizes = np.diff(np.flatnonzero(np.concatenate(([True], shared[0][1:] != shared[0][:-1], [True])))) if len(shared[0]) else []
-        repeated = np.repeat(np.greater(sizes, 1), sizes)   # most tokens stand alone
-        shared = [c[repeated] for c in shared]
-        order = np.lexsort((shared[4], shared[3], shared[0]))
-        shared, out = [c[order] for c in shared], []
-        doc, line = shared[3:]
-        _pairs_in(*shared, out)
-        if out:
-            later, other = (np.concatenate(x) for x in zip(*out))
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": doc[later], "line": line[later],
-                "other_id": pa.array(doc[other], mask=other < 0), "other_line": pa.array(line[other], mask=other < 0)})
-
+def _whole_tokens(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[list[np.ndarray]]:
+    """The columns of rows sorted by token, cut between tokens only."""
     rest = None
     for batch in batches:
-        columns = [batch.column(n).to_numpy() for n in names]
+        columns = [batch.column(n).to_numpy(zero_copy_only=False) for n in names]
         if rest:
             columns = [np.concatenate(x) for x in zip(rest, columns)]
+        if not len(columns[0]):
+            continue
         cut = np.searchsorted(columns[0], columns[0][-1])   # the last token may go on
         rest = [c[cut:] for c in columns]
         if cut:
-            yield from found([c[:cut] for c in columns])
+            yield [c[:cut] for c in columns]
     if rest:
-        yield from found(rest)
+        yield rest
+
+
+def partners(token, shape, doc, line, asks, tried: int, upto: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs (row, earlier row) of rows sorted by token and position: for each
+    row that ``asks``, the earlier rows of its token that pass the filters,
+    from the one after the first ``tried`` to number ``upto``; and which rows
+    have more.  All tokens are walked at once, from their first row on."""
+    size, place = shape >> 32, shape & 0xFFFFFFFF
+    heads = np.flatnonzero(np.concatenate(([True], token[1:] != token[:-1])))
+    start = np.repeat(heads, np.diff(np.append(heads, len(token))))
+    count, rows, step, out = np.zeros(len(token), np.int64), np.flatnonzero(asks), 0, []
+    while True:
+        rows = rows[(start[rows] + step < rows) & (count[rows] <= upto)]
+        if not len(rows):
+            break
+        other = start[rows] + step
+        small, large = np.minimum(size[rows], size[other]), np.maximum(size[rows], size[other])
+        least = -(-SHARED * (small + large) // (SHARED + TOTAL))
+        most = np.minimum(place[rows], place[other]) + np.minimum(size[rows] - place[rows], size[other] - place[other])
+        near = (most >= least) & (TOTAL * small >= SHARED * large) & ((doc[rows] != doc[other]) | (line[rows] != line[other]))
+        count[rows[near]] += 1
+        new = near & (count[rows] > tried) & (count[rows] <= upto)
+        out.append((rows[new], other[new]))
+        step += 1
+    later, earlier = (np.concatenate(x) for x in zip(*out)) if out else (np.empty(0, np.int64),) * 2
+    return later, earlier, count > upto
+
+
+def _found(token, shape, doc, line, other_id, other_line, more) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({"token": token, "shape": shape, "doc_id": doc, "line": line,
+                                       "other_id": other_id, "other_line": other_line, "more": more})
+
+
+def _share_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Repeats, and all different lines that share a token, each with its first partner."""
+    for columns in _whole_tokens(batches, ["token", "line_set", "shape", "doc_id", "line"]):
+        marked = columns[2] == -1
+        repeated_docs, repeated_numbers = [columns[3][marked]], [columns[4][marked]]
+        same = columns[0][1:] == columns[0][:-1]
+        kept = ~marked & (np.append(same, False) | np.append(False, same))   # most tokens stand alone
+        columns = [c[kept] for c in columns]
+        order = np.lexsort((columns[4], columns[3], columns[1], columns[0]))
+        token, line_set, shape, doc, line = (c[order] for c in columns)
+        if len(token):
+            new = np.concatenate(([True], (token[1:] != token[:-1]) | (line_set[1:] != line_set[:-1])))
+            first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
+            again = ((doc != doc[first]) | (line != line[first])) & (shape & 0xFFFFFFFF == 0)   # told once, by the first token
+            repeated_docs.append(doc[again])
+            repeated_numbers.append(line[again])
+            token, shape, doc, line = (c[new] for c in (token, shape, doc, line))
+            order = np.lexsort((shape, line, doc, token))
+            token, shape, doc, line = (c[order] for c in (token, shape, doc, line))
+            same = token[1:] == token[:-1]
+            kept = np.append(same, False) | np.append(False, same)
+            token, shape, doc, line = (c[kept] for c in (token, shape, doc, line))
+            later, earlier, more = partners(token, shape, doc, line, np.ones(len(token), bool), 0, STEPS[0])
+            alone = np.ones(len(token), bool)
+            alone[later] = False
+            alone = np.flatnonzero(alone)
+            rows, other = np.concatenate((later, alone)), np.concatenate((earlier, np.zeros(len(alone), np.int64)))
+            none = np.arange(len(rows)) >= len(later)
+            yield _found(token[rows], shape[rows], doc[rows], line[rows], pa.array(doc[other], mask=none),
+                         pa.array(line[other], mask=none), more[rows])
+        docs = np.concatenate(repeated_docs)
+        yield _found(np.zeros(len(docs), np.int64), np.full(len(docs), -1), docs, np.concatenate(repeated_numbers),
+                     pa.nulls(len(docs), pa.int64()), pa.nulls(len(docs), pa.int32()), np.zeros(len(docs), bool))
+
+
+def _further(tried: int, upto: float):
+    """The next partners of the lines that ask."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in _whole_tokens(batches, ["token", "shape", "doc_id", "line", "asks"]):
+            order = np.lexsort((columns[1], columns[3], columns[2], columns[0]))
+            token, shape, doc, line, asks = (c[order] for c in columns)
+            later, earlier, more = partners(token, shape, doc, line, asks, tried, upto)
+            yield _found(token[later], shape[later], doc[later], line[later], doc[earlier], line[earlier], more[later])
+    return rows
 
 
 def _similar(documents: DataFrame, pairs: DataFrame, ranks) -> DataFrame:
@@ -247,11 +292,23 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     repeat or nearly repeat an earlier line of any document."""
     rows = documents.where("doc_id is not null and text is not null").select("doc_id", "text")
     ranks = documents.sparkSession.sparkContext.broadcast(rarity_ranks(rows))
-    found = stored(rows.transform(map_batches, _prefixes(ranks), PREFIX_ROWS).repartition("token")
-                   .sortWithinPartitions("token").transform(map_batches, _find_pairs, PAIR_ROWS), "line-pairs")
-    repeats = found.where("other_id is null").select("doc_id", "line")
-    near = _similar(rows, found.where("other_id is not null").distinct(), ranks)
-    return repeats.union(near).groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
+    shared = stored(rows.transform(map_batches, _prefixes(ranks), PREFIX_ROWS).repartition("token")
+                    .sortWithinPartitions("token").transform(map_batches, _share_tokens, FOUND_ROWS), "shared-tokens")
+    repeats, lines = shared.where("shape = -1").select("doc_id", "line"), shared.where("shape >= 0")
+    found = lines
+    for tried, upto in zip((*STEPS, None), (*STEPS[1:], float("inf"), None)):
+        near = stored(_similar(rows, found.where("other_id is not null").select(PAIR).distinct(), ranks), "similar-lines")
+        repeats = repeats.union(near)
+        asking = stored(found.where("more").select("doc_id", "line").distinct()
+                        .join(near, ["doc_id", "line"], "left_anti").withColumn("asks", F.lit(True)), "unsettled-lines")
+        if asking.isEmpty():
+            break
+        tokens = stored(lines.join(hinted(asking), ["doc_id", "line"], "left_semi").select("token").distinct(), "unsettled-tokens")
+        found = stored(lines.join(hinted(tokens), "token", "left_semi").join(hinted(asking), ["doc_id", "line"], "left")
+                       .select("token", "shape", "doc_id", "line", F.coalesce("asks", F.lit(False)).alias("asks"))
+                       .repartition("token").sortWithinPartitions("token")
+                       .transform(map_batches, _further(tried, upto), FOUND_ROWS), "further-partners")
+    return repeats.groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
 
 
 def remove_repeated_lines(documents: DataFrame) -> DataFrame:
