@@ -272,14 +272,23 @@ def _similar(documents: DataFrame, pairs: DataFrame, ranks) -> DataFrame:
             ids, wanted_lines = batch.column("doc_id").to_pylist(), [set(x) for x in batch.column("lines").to_pylist()]
             for text, line, starts, tokens in line_sets(texts, ranks.value):
                 rows = [i for i, (t, n) in enumerate(zip(text.tolist(), line.tolist())) if n in wanted_lines[t]]
+                parity = np.bitwise_xor.reduceat(np.uint64(1) << ((tokens * MIX) >> np.uint64(58)), starts[:-1]).view(np.int64)
                 yield pa.RecordBatch.from_pydict({
+                    "size": np.diff(starts)[rows], "parity": parity[rows],
                     "doc_id": pa.array([ids[text[i]] for i in rows], pa.int64()),
                     "line": pa.array([line[i] for i in rows], pa.int32()),
                     "tokens": pa.array([tokens[starts[i]:starts[i + 1]].view(np.int64) for i in rows], pa.list_(pa.int64()))})
 
     tokens = stored(documents.select("doc_id", "text").join(hinted(wanted, F.size("lines")), "doc_id")
-                    .transform(map_batches, sets, "doc_id long, line int, tokens array<long>")
+                    .transform(map_batches, sets, "size long, parity long, doc_id long, line int, tokens array<long>")
                     .dropDuplicates(["doc_id", "line"]), "candidate-lines")
+    # Sets differ in at least as many tokens as their parities in bits, and similar
+    # ones in a ninth of both sizes at most, so few pairs need their tokens.
+    brief = tokens.select("doc_id", "line", "size", "parity")
+    pairs = (pairs.join(brief, ["doc_id", "line"]).join(brief.toDF("other_id", "other_line", "other_size", "other_parity"), ["other_id", "other_line"])
+             .where((SHARED + TOTAL) * F.bit_count(F.col("parity").bitwiseXOR(F.col("other_parity"))) <= (TOTAL - SHARED) * (F.col("size") + F.col("other_size")))
+             .select(PAIR))
+    tokens = tokens.select("doc_id", "line", "tokens")
     other = tokens.toDF("other_id", "other_line", "other_tokens")
     both = F.size(F.array_intersect("tokens", "other_tokens"))
     return (pairs.join(tokens, ["doc_id", "line"]).join(other, ["other_id", "other_line"])
