@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, duckdb_rows
-from topupwatch.operators import overview, reports
+from topupwatch.operators import overview, rejects, reports
 from topupwatch.plans import batch, inputs, live as live_plans, publish
 from topupwatch.sinks import snapshots
 from topupwatch.sources.offsets import offset_ledger_current
@@ -159,6 +159,16 @@ def test_live_store_jobs_match_upserts(spark, odd):
     assert_same_rows(got, expected)
 
 
+def test_live_rejects_keep_unknown_provinces(spark, odd, tmp_path):
+    stream = live_plans.broker_stream(spark, odd)
+    dimension = inputs.dimension(spark, odd).where("code <> '100'")   # a code that the table then no longer knows
+    live.keep_rejects(spark, stream, "province_hour_failures", str(tmp_path / "t"), str(tmp_path / "c"), dimension)
+    expected = rejects.message_rejects(inputs.decoded(spark, odd), "province_hour_failures", dimension)
+    got = spark.read.parquet(str(tmp_path / "t"))
+    assert got.where("reason = 'unknown province'").count() > 0
+    assert_same_rows(got.select(*expected.columns).collect(), expected.collect())
+
+
 def test_watermarked_variant_drops_only_late_hours(spark, odd):
     bounded = {r.hour: r.orders for r in live_plans.stream_watermarked_hourly_totals(
         spark, odd).collect()}

@@ -144,14 +144,20 @@ def live_hourly_success_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_province_hour_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the stored failures-per-hour-and-province table current by upsert."""
-    target, checkpoint = _run_folders(spark, "live_fail_hour")
+    """Keep the stored failures-per-hour-and-province table current by upsert.
+
+    Records it cannot use, such as those with an unknown province code, are
+    kept in a rejects table beside it.
+    """
+    root = new_run_dir(spark, "live_fail_hour")
+    dimension = inputs.dimension(spark, data_dir)
     seed = snapshots.with_types(read_table(spark, data_dir, inputs.FAIL_HOUR_STORE),
                                 live.FAIL_HOUR_TYPES)
-    live.province_hour_failures(spark, broker_stream(spark, data_dir),
-                                inputs.dimension(spark, data_dir), target, checkpoint,
-                                seed=seed, as_store=True)
-    return snapshots.read_current(spark, target)
+    live.keep_rejects(spark, broker_stream(spark, data_dir), "province_hour_failures",
+                      f"{root}/rejects", f"{root}/checkpoint-rejects", dimension)
+    live.province_hour_failures(spark, broker_stream(spark, data_dir), dimension, f"{root}/table",
+                                f"{root}/checkpoint", seed=seed, as_store=True)
+    return snapshots.read_current(spark, f"{root}/table")
 
 
 def live_top_provinces(spark: SparkSession, data_dir: str) -> DataFrame:

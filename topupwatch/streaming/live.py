@@ -353,7 +353,19 @@ def land(spark: SparkSession, stream: DataFrame, target: str, checkpoint: str,
     commit log makes every batch land exactly once.
     """
     landed = distinct_records(as_decoded(stream)).withColumn("day", key_day())
-    writer = (landed.writeStream.format("parquet").partitionBy("day")
+    return _append_files(landed, target, checkpoint, trigger, "day")
+
+
+def keep_rejects(spark: SparkSession, stream: DataFrame, report: str, target: str, checkpoint: str,
+                 dimension: DataFrame | None = None, trigger: str = AVAILABLE_NOW) -> StreamingQuery:
+    """Write each record that ``report`` cannot use once, with the first
+    problem found.  Runs beside the report's own job, on the same stream."""
+    found = rejects.message_rejects(as_decoded(stream), report, dimension)
+    return _append_files(found, target, checkpoint, trigger)
+
+
+def _append_files(rows: DataFrame, target: str, checkpoint: str, trigger: str, *partitions: str) -> StreamingQuery:
+    writer = (rows.writeStream.format("parquet").partitionBy(*partitions)
               .option("path", target).option("checkpointLocation", checkpoint))
     if trigger == AVAILABLE_NOW:
         writer = writer.trigger(availableNow=True)
