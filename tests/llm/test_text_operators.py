@@ -127,23 +127,50 @@ def test_language_model(spark):
     assert scored[8].n_known == scored[8].n_tokens == 201
 
 
+def followers(texts):
+    """Per context of up to ORDER bytes, how often each byte follows it."""
+    data, bounds = lm_scoring.byte_stream([lm_scoring.words_of(t) for t in texts])
+    seen = {}
+    for start, end in bounds:
+        for i in range(start, end):
+            for d in range(lm_scoring.ORDER + 1):
+                own = seen.setdefault(bytes(data[i - d:i]), {})
+                own[data[i]] = own.get(data[i], 0) + 1
+    return seen
+
+
 def test_chances_of_all_bytes_sum_to_one():
-    text = [lm_scoring.words_of("the cat and the hat and the bat")]
-    data, _ = lm_scoring.byte_stream(text)
-    order = lm_scoring.ORDER
-    nodes = {}
-    for i in range(order, len(data) - order + 1):
-        for d in range(order + 1):
-            context = int.from_bytes(bytes(data[i - d:i]), "big")
-            nodes.setdefault((d, context), {}).setdefault(int(data[i]), 0)
-            nodes[d, context][int(data[i])] += 1
-    keys = sorted(nodes)
-    trie = lm_scoring.ContextTrie(
-        np.array([d for d, _ in keys]), np.array([c for _, c in keys]), np.cumsum([0, *(len(nodes[k]) for k in keys)]),
-        np.array([b for k in keys for b in nodes[k]]), np.array([n for k in keys for n in nodes[k].values()]))
-    chances = 10.0 ** trie.log_chance.astype(float)
-    unseen = 256 - (chances.shape[1] - 1)
-    assert np.allclose(chances[:, :-1].sum(axis=1) + unseen * chances[:, -1], 1, atol=1e-4)
+    text = "the cat and the hat and the bat"
+    runs, n = np.unique(lm_scoring.byte_runs([lm_scoring.words_of(text)])[0], return_counts=True)
+    levels = lm_scoring.levels_of(runs, n, lm_scoring.ORDER, [])
+    for context in followers([text]):
+        top = int.from_bytes(context[::-1].ljust(lm_scoring.ORDER, b"\0") + b"\0", "big")   # no text has the older bytes
+        chances = 10.0 ** lm_scoring.log_chances(levels, np.arange(top, top + 256, dtype=np.uint64))
+        assert np.isclose(chances.sum(), 1, atol=1e-4)
+
+
+@pytest.mark.parametrize("share", [lm_scoring.RUN_SHARE, 0.01])
+def test_scores_use_every_context(spark, monkeypatch, share):
+    monkeypatch.setattr(lm_scoring, "RUN_SHARE", share)
+    rng = random.Random(16)
+    texts = [words(rng, 40) for _ in range(12)] + ["", "seen once: quixotic zephyrs", "quixotic zephyr and \u4e2d\u6587"]
+    seen = followers(texts[:-1])
+
+    def log_chance(context, byte):
+        log, excluded = 0.0, set()
+        for known in (seen[context[i:]] for i in range(len(context) + 1) if context[i:] in seen):
+            left = {b: n for b, n in known.items() if b not in excluded}
+            if byte in left:
+                return log + np.log10((left[byte] - 0.5) / sum(left.values()))
+            log += np.log10(0.5 * len(left) / sum(left.values())) if left else 0
+            excluded |= set(known)
+        return log - np.log10(256 - len(excluded))
+
+    rows = documents(spark, texts)
+    got = {r.doc_id: r.score for r in lm_scoring.score_documents(rows, rows.where(f"doc_id < {len(texts) - 1}")).collect()}
+    for i, text in enumerate(texts):
+        data, bounds = lm_scoring.byte_stream([lm_scoring.words_of(text)])
+        assert np.isclose(got[i], sum(log_chance(bytes(data[j - lm_scoring.ORDER:j]), data[j]) for j in range(*bounds[0])))
 
 
 def test_toxicity_finds_the_offending_sentence(spark):

@@ -7,9 +7,10 @@ escape goes on in the next shorter context without the bytes already seen in
 the longer one (symbol exclusion), so the chances of all bytes sum to one in
 every context.
 
-The trie is learned from all training documents.  Its nodes are the most
-frequent contexts; their number grows with the corpus, but slower, so that a
-task can hold the trie (see ``NODES``).
+Every context of the training documents counts, however rare.  The contexts are
+dealt into blocks by their newest ``SPLIT`` bytes, so that no task holds all of
+them.  Byte runs that are frequent in the training text are scored in place;
+all others go to their context's block, which returns a sum for each document.
 """
 
 from __future__ import annotations
@@ -21,7 +22,6 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,8 +29,11 @@ from pyspark.sql import functions as F
 from topupwatch.llm.common import map_batches, stored, text_slices
 
 ORDER = 6     # with the byte after it, a context must fit a 64-bit key
-# Contexts kept for each unit of the sixth root of the training tokens.
-NODES = 10_000
+# Contexts that share their newest SPLIT bytes are in one of 2 ** BLOCK_BITS blocks.
+SPLIT = 3
+BLOCK_BITS = 6
+# Byte runs from this share of the training text on (at most 1 / RUN_SHARE) are scored in place.
+RUN_SHARE = 2.0 ** -22
 ESCAPE = 0.5
 # Words from this share of the tokens on (at most 1 / WORD_SHARE) are counted in
 # place; rarer ones are joined with the word table.
@@ -40,7 +43,7 @@ SMOOTHING = 0.1
 # Distinct byte runs a task merges before it hands them on, and words, which take more memory each.
 MERGE_AT = 1_000_000
 MERGE_WORDS_AT = 300_000
-# Rows handed on at once, and trie nodes worked out at once.
+# Rows handed on at once.
 BLOCK_ROWS = 1 << 14
 
 
@@ -60,144 +63,289 @@ def byte_stream(documents: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     return data, np.column_stack((starts, starts + sizes + 1))
 
 
-def _runs(documents: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct runs of ORDER + 1 bytes that end in a document's byte or end sign."""
+def byte_runs(documents: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """Every coded byte with the ORDER bytes before it, and how many each document has.
+
+    A run has its context's newest byte on top and the coded byte at the
+    bottom, so all contexts with the same newest bytes are neighbours."""
     data, bounds = byte_stream(documents)
     keys = np.zeros(len(data) - ORDER, np.uint64)
-    for i in range(ORDER + 1):
-        keys = (keys << np.uint64(8)) | data[i:len(data) - ORDER + i]
-    coded = np.zeros(len(data) + 1, np.int64)
-    np.add.at(coded, bounds[:, 0], 1)
-    np.add.at(coded, bounds[:, 1], -1)
-    return np.unique(keys[np.cumsum(coded)[ORDER:-1] > 0], return_counts=True)
+    for back in (*range(1, ORDER + 1), 0):
+        keys = (keys << np.uint64(8)) | data[ORDER - back:len(data) - back]
+    coded = np.zeros(len(data) + 1, np.int8)
+    coded[bounds[:, 0]] += 1
+    coded[bounds[:, 1]] -= 1
+    return keys[np.cumsum(coded, dtype=np.int8)[ORDER:-1] > 0], bounds[:, 1] - bounds[:, 0]
 
 
 def _merged(parts):
-    keys, inverse = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
-    return keys, np.bincount(inverse, np.concatenate([n for _, n in parts])).astype(np.int64)
+    keys, n = (np.concatenate(x) for x in zip(*parts))
+    order = np.argsort(keys, kind="stable")
+    keys, n = keys[order], n[order]
+    first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.empty(0, np.int64)
+    return keys[first], np.add.reduceat(n, first) if len(keys) else n
 
 
-def _blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The batch in pieces, so that no reader has to hold all of it."""
-    return (batch.slice(at, BLOCK_ROWS) for at in range(0, batch.num_rows, BLOCK_ROWS))
+def _packed(values: np.ndarray) -> bytes:
+    """64-bit numbers, compressed byte plane by byte plane."""
+    return pa.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), codec="zstd", asbytes=True)
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    words: Counter[bytes] = Counter()
-    runs: list[tuple[np.ndarray, np.ndarray]] = []
+def _unpacked(data: bytes, n: int, kind: type) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 8 * n, codec="zstd"), np.uint8).reshape(8, n)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def _by_block(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each block that has some of the runs, and where these stand, in their order."""
+    newest = keys >> np.uint64(8 * (ORDER + 1 - SPLIT))
+    block = ((newest * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - BLOCK_BITS)).astype(np.uint8)
+    order = np.argsort(block, kind="stable")
+    bounds = np.searchsorted(block[order], np.arange(2 ** BLOCK_BITS + 1))
+    return ((i, order[a:b]) for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if a < b)
 
-    def word_rows():
-        return pa.RecordBatch.from_pydict({"word": pa.array(list(words), pa.binary()), "run": pa.nulls(len(words), pa.int64()),
-                                           "n": pa.array(list(words.values()), pa.int64())})
 
-    def run_rows():
-        keys, n = _merged(runs)
-        return pa.RecordBatch.from_pydict({"word": pa.nulls(len(keys), pa.binary()), "run": keys.view(np.int64), "n": n})
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    words: Counter[bytes] = Counter()
+
+    def rows():
+        whole = pa.RecordBatch.from_pydict({"word": pa.array(list(words), pa.binary()), "n": pa.array(list(words.values()), pa.int64())})
+        return (whole.slice(at, BLOCK_ROWS) for at in range(0, whole.num_rows, BLOCK_ROWS))
 
     for _, texts in text_slices(batches):
-        documents = [words_of(t) for t in texts]
-        for own in documents:
-            words.update(own)
+        for text in texts:
+            words.update(words_of(text))
         words[END] += len(texts)
-        runs.append(_runs(documents))
         if len(words) > MERGE_WORDS_AT:
-            yield from _blocks(word_rows())
+            yield from rows()
             words.clear()
-        if sum(len(k) for k, _ in runs) > 2 * MERGE_AT:
-            runs[:] = [_merged(runs)]
-            if len(runs[0][0]) > MERGE_AT:
-                yield from _blocks(run_rows())
-                runs.clear()
-    if words:
-        yield from _blocks(word_rows())
-    if runs:
-        yield from _blocks(run_rows())
-
-
-class ContextTrie:
-    """Every context's log10 chance of every next byte, and the way to the
-    longest known context, both as dense tables.  A column stands for a byte
-    of the training text; the last one stands for all other bytes."""
-
-    def __init__(self, depth: np.ndarray, context: np.ndarray, bounds: np.ndarray, followers: np.ndarray, counts: np.ndarray):
-        """Nodes sorted by (depth, context); a context's newest byte is its
-        lowest.  Node i is followed by the bytes from bounds[i] to bounds[i + 1]."""
-        n = len(depth)
-        used = followers[:bounds[1]] if n else np.empty(0, np.int64)   # the empty context has seen every byte
-        width = len(used) + 1
-        self.column = np.full(256, width - 1, np.int32)
-        self.column[np.sort(used)] = np.arange(width - 1)
-        self.longer = np.full((max(n, 1) + 1, width), max(n, 1), np.int32)   # by the byte before; the last row: none
-        self.log_chance = np.full((max(n, 1), width), -math.log10(256), np.float32)
-        levels = np.searchsorted(depth, np.arange(depth[-1] + 2)) if n else [0]
-        below = None
-        for level, (low, high) in enumerate(zip(levels[:-1], levels[1:])):
-            own = np.zeros((high - low, width), np.float32)
-            rows, part = np.repeat(np.arange(high - low), np.diff(bounds[low:high + 1])), slice(bounds[low], bounds[high])
-            own[rows, self.column[followers[part]]] = counts[part]
-            blocks = [slice(at, min(at + BLOCK_ROWS, high - low)) for at in range(0, high - low, BLOCK_ROWS)]
-            if below is None:
-                escaped = np.full(own.shape, 1 / max(256 - len(used), 1), np.float32)
-            else:
-                shorter, after = below
-                parent = np.searchsorted(context[levels[level - 1]:low], context[low:high] & ((1 << 8 * (level - 1)) - 1))
-                self.longer[levels[level - 1] + parent, self.column[context[low:high] >> 8 * (level - 1)]] = np.arange(low, high)
-                escaped = np.empty_like(own)
-                for b in blocks:
-                    escaped[b] = self._shares(np.where(own[b] > 0, 0, shorter[parent[b]]), after[parent[b]])   # exclusion
-            for b in blocks:
-                self.log_chance[low + b.start:low + b.stop] = np.log10(np.maximum(self._shares(own[b], escaped[b]), 1e-30))
-            below = own, escaped
-
-    @staticmethod
-    def _shares(counts: np.ndarray, escaped: np.ndarray) -> np.ndarray:
-        """Chances by counts, with those of bytes not counted shared out by ``escaped``."""
-        seen = counts > 0
-        total = counts.sum(axis=1, keepdims=True)
-        escape = np.where(total > 0, ESCAPE * seen.sum(axis=1, keepdims=True) / np.maximum(total, 1), 1)
-        return np.where(seen, (counts - ESCAPE) / np.maximum(total, 1), escape * escaped).astype(np.float32)
-
-    def scores(self, documents: list[list[bytes]]) -> np.ndarray:
-        """The log10 probability of each document."""
-        data, bounds = byte_stream(documents)
-        data = self.column[data]
-        none, width = len(self.longer) - 1, self.longer.shape[1]
-        node = np.zeros(len(data) - ORDER, np.int32)
-        walk = node
-        longer = self.longer.ravel()
-        for back in range(1, ORDER + 1):
-            walk = longer[walk * width + data[ORDER - back:len(data) - back]]
-            node = np.where(walk != none, walk, node)
-        logs = self.log_chance.ravel()[node * width + data[ORDER:]]
-        total = np.concatenate(([0.0], np.cumsum(logs, dtype=np.float64)))
-        return total[bounds[:, 1] - ORDER] - total[bounds[:, 0] - ORDER]
+    yield from rows()
+
+
+COUNTS = "block int, size int, runs binary, n binary"
+
+
+def _count_row(block: int, keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "size": pa.array([len(keys)], pa.int32()),
+                                       "runs": [_packed(keys)], "n": [_packed(n)]})
+
+
+def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct runs and their counts, a row for each block."""
+    parts: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def rows():
+        keys, n = _merged(parts)
+        return (_count_row(block, keys[at], n[at]) for block, at in _by_block(keys))
+
+    for _, texts in text_slices(batches):
+        parts.append(np.unique(byte_runs([words_of(t) for t in texts])[0], return_counts=True))
+        if sum(len(k) for k, _ in parts) > 2 * MERGE_AT:
+            parts[:] = [_merged(parts)]
+            if len(parts[0][0]) > MERGE_AT:
+                yield from rows()
+                parts.clear()
+    if parts:
+        yield from rows()
+
+
+def _merge_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each block, from rows sorted by block."""
+    block, parts, waiting = None, [], 0
+    for row in (r for batch in batches for r in batch.to_pylist()):
+        if row["block"] != block and parts:
+            yield _count_row(block, *_merged(parts))
+            parts, waiting = [], 0
+        block = row["block"]
+        parts.append((_unpacked(row["runs"], row["size"], np.uint64), _unpacked(row["n"], row["size"], np.int64)))
+        waiting += row["size"]
+        if waiting > max(MERGE_AT, len(parts[0][0])):
+            parts, waiting = [_merged(parts)], 0
+    if parts:
+        yield _count_row(block, *_merged(parts))
+
+
+def _shorter(runs: np.ndarray) -> np.ndarray:
+    """The runs without their context's oldest byte."""
+    return (runs >> np.uint64(16) << np.uint64(8)) | (runs & np.uint64(255))
+
+
+def _found(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the keys stand, and whether they do."""
+    at = np.minimum(np.searchsorted(sorted_keys, keys), len(sorted_keys) - 1)
+    return at, sorted_keys[at] == keys
+
+
+class Level:
+    """All contexts of one length, with what an escape from each finds in the next shorter one."""
+
+    def __init__(self, runs: np.ndarray, n: np.ndarray, below: Level | None):
+        self.runs, self.n = runs, n
+        self.contexts, first = np.unique(runs >> np.uint64(8), return_index=True)
+        self.total, self.seen = np.add.reduceat(n, first), np.diff(np.append(first, len(runs)))
+        if below:
+            at = np.searchsorted(below.contexts, self.contexts >> np.uint64(8))
+            excluded = np.add.reduceat(below.n[np.searchsorted(below.runs, _shorter(runs))], first)
+            self.left, self.left_seen = below.total[at] - excluded, below.seen[at] - self.seen
+
+
+def levels_of(runs: np.ndarray, n: np.ndarray, length: int, shorter: list[Level]) -> list[Level]:
+    """The levels up to contexts of ``length`` bytes, on top of the ``shorter`` ones."""
+    if not len(runs):
+        return shorter
+    counted = [(runs, n)]
+    for _ in range(length - len(shorter)):
+        counted.append(_merged([(_shorter(counted[-1][0]), counted[-1][1])]))
+    levels = list(shorter)
+    for own in reversed(counted):
+        levels.append(Level(*own, levels[-1] if levels else None))
+    return levels
+
+
+def log_chances(levels: list[Level], runs: np.ndarray) -> np.ndarray:
+    """The log10 chance of each run's last byte after the bytes before it."""
+    chance = np.full(len(runs), 1 / 256)
+    escaped = np.full(len(runs), 1 / max(256 - len(levels[0].runs), 1) if levels else 1.0)
+    before = np.zeros(len(runs), np.int64)
+    for length, level in enumerate(levels):
+        context = runs >> np.uint64(8 * (ORDER + 1 - length))
+        at, known = _found(level.contexts, context)
+        own, counted = _found(level.runs, (context << np.uint64(8)) | (runs & np.uint64(255)))
+        n = np.where(counted, level.n[own], 0)
+        if length:
+            left = np.maximum(level.left[at], 1)
+            escape = np.where(level.left[at] > 0, ESCAPE * level.left_seen[at] / left, 1)
+            escaped = np.where(before > 0, (before - ESCAPE) / left, escape * escaped)
+        here = np.where(n > 0, n - ESCAPE, ESCAPE * level.seen[at] * escaped) / level.total[at]
+        chance, before = np.where(known, here, chance), n
+    return np.log10(chance)
+
+
+class FrequentRuns:
+    """Log chances by run.  Each slot holds one run, the most frequent that falls there."""
+
+    def __init__(self, runs: np.ndarray, n: np.ndarray, logs: np.ndarray):
+        self.shift = np.uint64(64 - max(10, (2 * len(runs)).bit_length()))
+        order = np.argsort(n, kind="stable")
+        self.runs = np.full(1 << (64 - int(self.shift)), 2 ** 64 - 1, np.uint64)   # no run has 64 bits
+        self.logs = np.zeros(len(self.runs), np.float64)
+        slots = self._slots(runs[order])
+        self.runs[slots], self.logs[slots] = runs[order], logs[order]
+
+    def _slots(self, runs: np.ndarray) -> np.ndarray:
+        return ((runs ^ (runs >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15)) >> self.shift
+
+    def find(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The runs' log chances, 0 for those not held, and which are held."""
+        slots = self._slots(runs)
+        held = self.runs[slots] == runs
+        return np.where(held, self.logs[slots], 0.0), held
 
 
 @cache
-def _trie(shared) -> ContextTrie:
-    return ContextTrie(*shared.value)
-
-
-def _nodes(counts: DataFrame, nodes: int) -> tuple:
-    """The most frequent contexts of all lengths, and their followers."""
-    masks = [(1 << 8 * (d + 1)) - 1 if d < 7 else -1 for d in range(ORDER + 1)]
-    levels = F.explode(F.array(*(F.struct(F.lit(d).alias("depth"), F.col("run").bitwiseAND(F.lit(m).cast("long")).alias("tail"))
-                                 for d, m in enumerate(masks))))
-    tails = counts.where("run is not null").select(levels.alias("x"), "n").select(
-        "x.depth", F.shiftrightunsigned("x.tail", 8).alias("context"), F.col("x.tail").bitwiseAND(F.lit(255)).cast("int").alias("byte"), "n")
-    found = (tails.groupBy("depth", "context").agg(F.sum("n").alias("total")).where("total > 1")
-             .orderBy(F.desc("total")).limit(nodes + 1).toArrow())
-    # The first context beyond the limit sets the bar, so a context's shorter ones, at least as frequent, are in too.
-    if found.num_rows > nodes:
-        found = found.filter(pc.greater(found.column("total"), pc.min(found.column("total"))))
-    chosen = counts.sparkSession.createDataFrame(found.select(["depth", "context"]))
-    rows = (tails.join(F.broadcast(chosen), ["depth", "context"]).groupBy("depth", "context", "byte").agg(F.sum("n").alias("n"))
-            .toArrow().sort_by([(c, "ascending") for c in ("depth", "context", "byte")]))
-    depth, context, byte, n = (rows.column(c).to_numpy() for c in ("depth", "context", "byte", "n"))
-    new = np.ones(len(depth), bool)
-    new[1:] = (depth[1:] != depth[:-1]) | (context[1:] != context[:-1])
-    first = np.flatnonzero(new)
-    return depth[first], context[first], np.append(first, len(depth)), byte, n
+def _frequent(shared) -> FrequentRuns:
+    return FrequentRuns(*shared.value)
+
+
+def _row_keys(batch: pa.RecordBatch, texts: list[str]) -> np.ndarray:
+    """A key for each row's id and text; only equal rows share one."""
+    return np.array([xxhash.xxh64_intdigest(f"{i}\n{t}".encode("utf-8", "surrogatepass")) >> 1
+                     for i, t in zip(batch.column("doc_id").to_pylist(), texts)], np.int64)
+
+
+def _run_scores(documents: DataFrame, training: DataFrame) -> DataFrame:
+    """(row_key, score): parts of every row's PPM score, to be summed."""
+    spark = documents.sparkSession
+    blocks = 2 ** BLOCK_BITS
+    counts = stored(training.select("text").transform(map_batches, _count_runs, COUNTS)
+                    .repartition(blocks, "block").sortWithinPartitions("block").transform(map_batches, _merge_runs, COUNTS), "training-runs")
+
+    def counted(row) -> tuple[np.ndarray, np.ndarray]:
+        return _unpacked(row["runs"], row["size"], np.uint64), _unpacked(row["n"], row["size"], np.int64)
+
+    def short_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (r for batch in batches for r in batch.to_pylist()):
+            runs, n = counted(row)
+            for _ in range(ORDER + 1 - SPLIT):
+                runs = _shorter(runs)
+            runs, n = _merged([(runs, n)])
+            yield pa.RecordBatch.from_pydict({"run": runs.view(np.int64), "n": n})
+
+    short = counts.transform(map_batches, short_runs, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).orderBy("run").toArrow()
+    short = short.column("run").to_numpy().view(np.uint64), short.column("n").to_numpy()
+    bar = max(short[1].sum() * RUN_SHARE, 1)
+    shared_short = spark.sparkContext.broadcast(short)
+
+    def frequent_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shorter = levels_of(*shared_short.value, SPLIT - 1, [])
+        for row in (r for batch in batches for r in batch.to_pylist()):
+            runs, n = counted(row)
+            often = n >= bar
+            yield pa.RecordBatch.from_pydict({"run": runs[often].view(np.int64), "n": n[often],
+                                              "log": log_chances(levels_of(runs, n, ORDER, shorter), runs[often])})
+
+    found = counts.transform(map_batches, frequent_runs, "run long, n long, log double").toArrow()
+    frequent = spark.sparkContext.broadcast((found.column("run").to_numpy().view(np.uint64), *(found.column(c).to_numpy() for c in ("n", "log"))))
+    asked = "block int, asks boolean, size int, runs binary, n binary, rows binary, each binary"
+
+    def in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Sums of the frequent runs, and for each block the other runs by row."""
+        waiting: list[tuple[np.ndarray, np.ndarray]] = []
+
+        def row(block, runs, n, rows, each):
+            return pa.RecordBatch.from_pydict({
+                "block": pa.array([block], pa.int32()), "asks": [True], "size": pa.array([len(runs)], pa.int32()), "runs": pa.array([_packed(runs)], pa.binary()),
+                "n": pa.array([n], pa.binary()), "rows": [rows.tobytes()], "each": pa.array([each], pa.binary())})
+
+        def rest():
+            runs, rows = (np.concatenate(x) for x in zip(*waiting))
+            for block, at in _by_block(runs):
+                own = rows[at]
+                first = np.flatnonzero(np.concatenate(([True], own[1:] != own[:-1])))
+                yield row(block, runs[at], None, own[first], np.diff(np.append(first, len(own))).astype(np.int32).tobytes())
+
+        for batch, texts in text_slices(batches):
+            keys = _row_keys(batch, texts)
+            runs, sizes = byte_runs([words_of(t) for t in texts])
+            logs, held = _frequent(frequent).find(runs)
+            sums = np.add.reduceat(logs, np.cumsum(sizes) - sizes)
+            yield row(int(keys[0]) % blocks, runs[:0], sums.tobytes(), keys, None)
+            waiting.append((runs[~held], np.repeat(keys, sizes)[~held]))
+            if sum(len(r) for r, _ in waiting) > MERGE_AT:
+                yield from rest()
+                waiting.clear()
+        if waiting:
+            yield from rest()
+
+    def in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Every row's sum over a block; the block's counts come before what is asked of it."""
+        shorter = levels_of(*shared_short.value, SPLIT - 1, [])
+        block, runs, levels, logs = None, np.empty(0, np.uint64), shorter, np.empty(0)
+        for row in (r for batch in batches for r in batch.to_pylist()):
+            if row["block"] != block:
+                block, runs, levels = row["block"], np.empty(0, np.uint64), shorter
+            if not row["asks"]:
+                runs, n = counted(row)
+                levels = levels_of(runs, n, ORDER, shorter)
+                logs = log_chances(levels, runs)
+                continue
+            keys = np.frombuffer(row["rows"], np.int64)
+            if row["each"] is None:
+                sums = np.frombuffer(row["n"], np.float64)
+            else:
+                wanted, each = _unpacked(row["runs"], row["size"], np.uint64), np.frombuffer(row["each"], np.int32)
+                at, known = _found(runs, wanted) if len(runs) else (np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool))
+                own = np.zeros(len(wanted))
+                own[known] = logs[at[known]]
+                own[~known] = log_chances(levels, wanted[~known])
+                sums = np.add.reduceat(own, np.cumsum(each) - each)
+            yield pa.RecordBatch.from_pydict({"row_key": keys, "score": sums})
+
+    nothing = F.lit(None).cast("binary")
+    return (documents.transform(map_batches, in_place, asked)
+            .union(counts.select("block", F.lit(False), "size", "runs", "n", nothing, nothing))
+            .repartition(blocks, "block").sortWithinPartitions("block", "asks")
+            .transform(map_batches, in_blocks, "row_key long, score double"))
 
 
 def score_documents(documents: DataFrame, training: DataFrame) -> DataFrame:
@@ -208,21 +356,15 @@ def score_documents(documents: DataFrame, training: DataFrame) -> DataFrame:
     end of a text is a token.  A null text is empty; equal rows give equal rows;
     other columns are ignored.  Without training text all bytes are alike.
     """
-    spark = documents.sparkSession
-    counts = stored(training.select("text").transform(map_batches, _count, "word binary, run long, n long")
-                    .groupBy("word", "run").agg(F.sum("n").alias("n")), "training-counts")
-    words = counts.where("word is not null").select("word", F.col("n").alias("seen"))
+    texts = documents.select("doc_id", "text")
+    words = stored(training.select("text").transform(map_batches, _count_words, "word binary, n long")
+                   .groupBy("word").agg(F.sum("n").alias("seen")), "training-words")
     total, distinct = words.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count("*")).first()
     rare = max(total * WORD_SHARE, 1)
     frequent = words.where(F.col("seen") >= rare).toArrow()
     norm = math.log10(total + SMOOTHING * (distinct + 1))
-    known = {w: math.log10(n + SMOOTHING) - norm
-             for w, n in zip(frequent.column("word").to_pylist(), frequent.column("seen").to_pylist())}
-    known, trie = spark.sparkContext.broadcast(known), spark.sparkContext.broadcast(_nodes(counts, int(NODES * total ** (1 / 6))))
-
-    def row_keys(batch, texts):
-        return {"doc_id": batch.column("doc_id"),
-                "text_key": pa.array([xxhash.xxh64_intdigest(t.encode("utf-8", "surrogatepass")) >> 1 for t in texts], pa.int64())}
+    known = documents.sparkSession.sparkContext.broadcast({
+        w: math.log10(n + SMOOTHING) - norm for w, n in zip(frequent.column("word").to_pylist(), frequent.column("seen").to_pylist())})
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find = known.value.get
@@ -230,41 +372,34 @@ def score_documents(documents: DataFrame, training: DataFrame) -> DataFrame:
             split = [words_of(t) for t in texts]
             found = [[x for x in map(find, own) if x is not None] for own in split]
             end = find(END)
-            yield pa.RecordBatch.from_pydict(row_keys(batch, texts) | {
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": batch.column("doc_id"), "row_key": _row_keys(batch, texts),
                 "n_tokens": pa.array([len(own) + 1 for own in split], pa.int64()),
                 "n_known": pa.array([len(x) + (end is not None) for x in found], pa.int64()),
-                "base_score": pa.array([math.fsum(x) + (end or 0) for x in found], pa.float64()),
-                "score": _trie(trie).scores(split)})
+                "base_score": pa.array([math.fsum(x) + (end or 0) for x in found], pa.float64())})
 
     def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = known.value
         for batch, texts in text_slices(batches):
-            keys = row_keys(batch, texts)
             own = [Counter(w for w in words_of(t) if w not in common) for t in texts]
             if END not in common:
                 for x in own:
                     x[END] += 1
-            at = np.repeat(np.arange(len(own)), [len(x) for x in own])
             yield pa.RecordBatch.from_pydict({
-                "doc_id": keys["doc_id"].take(pa.array(at)), "text_key": keys["text_key"].take(pa.array(at)),
+                "row_key": np.repeat(_row_keys(batch, texts), [len(x) for x in own]),
                 "word": pa.array([w for x in own for w in x], pa.binary()), "n": pa.array([n for x in own for n in x.values()], pa.int64())})
 
-    texts = documents.select("doc_id", "text")
-    scored = texts.transform(map_batches, whole, "doc_id long, text_key long, n_tokens long, n_known long, base_score double, score double")
-    part = (texts.transform(map_batches, rare_words, "doc_id long, text_key long, word binary, n long")
-            .join(words.where(F.col("seen") < rare), "word", "left")
-            .select("doc_id", "text_key", F.lit(None).cast("long").alias("n_tokens"),
-                    F.when(F.col("seen").isNotNull(), F.col("n")).otherwise(0).alias("n_known"),
-                    (F.col("n") * (F.log10(F.coalesce("seen", F.lit(0)) + SMOOTHING) - norm)).alias("base_score"),
-                    F.lit(None).cast("double").alias("score")))
-    rare_sums = part.groupBy("doc_id", "text_key").agg(F.sum("n_known").alias("n_known"), F.sum("base_score").alias("base_score"))
-    whole_rows = scored.groupBy("doc_id", "text_key").agg(
-        F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")))
-    # Equal rows bring their rare words once each.
-    extra = rare_sums.toDF("rare_id", "rare_key", "rare_known", "rare_score")
-    joined = whole_rows.join(extra, whole_rows["doc_id"].eqNullSafe(extra["rare_id"]) & (F.col("text_key") == F.col("rare_key")), "left")
-    return joined.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(
-        "doc_id", "n_tokens",
-        (F.col("n_known") + F.coalesce((F.col("rare_known") / F.col("copies")).cast("long"), F.lit(0))).alias("n_known"),
+    scored = texts.transform(map_batches, whole, "doc_id long, row_key long, n_tokens long, n_known long, base_score double")
+    parts = (texts.transform(map_batches, rare_words, "row_key long, word binary, n long")
+             .join(words.where(F.col("seen") < rare), "word", "left")
+             .select("row_key", F.when(F.col("seen").isNotNull(), F.col("n")).otherwise(0).alias("rare_known"),
+                     (F.col("n") * (F.log10(F.coalesce("seen", F.lit(0)) + SMOOTHING) - norm)).alias("rare_score"), F.lit(0.0).alias("score"))
+             .union(_run_scores(texts, training).select("row_key", F.lit(0).cast("long"), F.lit(0.0), "score")))
+    sums = parts.groupBy("row_key").agg(*(F.sum(c).alias(c) for c in ("rare_known", "rare_score", "score")))
+    whole_rows = scored.groupBy("doc_id", "row_key").agg(
+        F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("n_tokens", "n_known", "base_score")))
+    # Equal rows bring their parts once each.
+    return whole_rows.join(sums, "row_key").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(
+        "doc_id", "n_tokens", (F.col("n_known") + (F.col("rare_known") / F.col("copies")).cast("long")).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base_score") + F.coalesce(F.col("rare_score") / F.col("copies"), F.lit(0.0))).alias("base_score"), "score")
+        (F.col("base_score") + F.col("rare_score") / F.col("copies")).alias("base_score"), (F.col("score") / F.col("copies")).alias("score"))
