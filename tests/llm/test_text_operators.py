@@ -193,6 +193,16 @@ def test_personal_data(spark):
     assert personal_data.fit_judge(documents(spark, ODD)) is None
 
 
+def test_personal_data_learns_from_all_examples(spark):
+    # Made-up contact data; both kinds of example are repeated so often that either alone would fill a sample.
+    rows = documents(spark, [f"note {i}: " + "mail jo@mail.example or host 10.0.0.300, " * 250 for i in range(100)])
+    model, threshold = personal_data.fit_judge(rows)
+    assert threshold <= 1
+    text = "note: mail al (at) mail.example or host 10.0.0.400, "
+    found = personal_data.find_personal_data(documents(spark, [text]), (model, threshold)).first()
+    assert [text[s.start:s.end] for s in found.spans] == ["al (at) mail.example"]
+
+
 def test_main_text_and_its_cut():
     page = ("<html><head><title>T</title></head><body><nav><a href=/>Home</a></nav><div class='cookie-notice'>We use cookies.</div>"
             "<article><h1>A  title</h1><p>First &amp; long sentence<br>of it.</p><p>Short.</p></article>"

@@ -5,12 +5,15 @@ base spans, which always stay.  Looser generators propose further, possibly
 overlapping spans.  Boosted trees judge each proposal by its format and
 context.  They learn from the corpus itself: base spans rewritten in looser
 formats are positive examples, proposals that fail the checks are negative
-ones.  The threshold is set on held-out examples for a stated precision.
+ones.  All examples count: equal ones are one row with their number as its
+weight.  The threshold is set on held-out documents for a stated precision.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -37,7 +40,6 @@ LOOSE = {
     "phone": re.compile(r"(?<![0-9])(?:00[0-9]{1,3}[ .-]?)?\(?[0-9]{2,4}\)?[ ./-]{1,2}[0-9]{3,4}[ .-][0-9]{3,4}(?![0-9])"),
 }
 LOOSE_SIGNS = {"email": re.compile(r"@|\(at\)|\[at\]", re.I), "ip": SIGNS["ip"], "card": re.compile("[0-9]{4}"), "phone": re.compile("[0-9]{3}")}
-TRAINING_ROWS = 20_000
 PRECISION = 0.99
 CONTEXT = 24
 HINTS = {
@@ -96,32 +98,35 @@ def loosened(kind: int, span: str) -> str:
 
 
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct examples and how many there are; every fourth text is held out."""
     for _, texts in text_slices(batches):
-        rows = []
+        found: Counter[tuple] = Counter()
         for text in texts:
+            held_out = zlib.crc32(text.encode("utf-8", "surrogatepass")) % 4 == 0
             base = base_spans(text)
             around = lambda a, b: (text[max(0, a - CONTEXT):a], text[b:b + CONTEXT])
-            rows += [(1.0, features(k, loosened(k, text[a:b]), *around(a, b))) for a, k, b in base]
-            rows += [(0.0, features(k, text[a:b], *around(a, b))) for a, k, b in proposals(text, base) if not valid(KINDS[k], text[a:b])]
-        yield pa.RecordBatch.from_pydict({"label": pa.array([y for y, _ in rows], pa.float64()),
-                                          "x": pa.array([x for _, x in rows], pa.list_(pa.float64()))})
+            found.update((held_out, 1.0, *features(k, loosened(k, text[a:b]), *around(a, b))) for a, k, b in base)
+            found.update((held_out, 0.0, *features(k, text[a:b], *around(a, b)))
+                         for a, k, b in proposals(text, base) if not valid(KINDS[k], text[a:b]))
+        yield pa.RecordBatch.from_pydict({
+            "held_out": pa.array([x[0] for x in found], pa.bool_()), "label": pa.array([x[1] for x in found], pa.float64()),
+            "x": pa.array([x[2:] for x in found], pa.list_(pa.float64())), "n": pa.array(list(found.values()), pa.float64())})
 
 
-def fit_judge(documents: DataFrame, rows: int = TRAINING_ROWS, precision: float = PRECISION):
-    """(model, threshold) from at most ``rows`` examples, or None without
+def fit_judge(documents: DataFrame, precision: float = PRECISION):
+    """(model, threshold) from the examples of all ``documents``, or None without
     examples of both kinds.  The threshold is the lowest score from which held-out
     examples reach ``precision``; if none does, no proposal is taken."""
-    examples = stored(documents.select("text").transform(map_batches, _examples, "label double, x array<double>")
-                      .orderBy(F.xxhash64("label", "x")).limit(rows)
-                      .select("label", array_to_vector("x").alias("features"), (F.xxhash64("x") % 4 == 0).alias("held_out")),
-                      "personal-data-examples")
+    examples = stored(documents.select("text").transform(map_batches, _examples, "held_out boolean, label double, x array<double>, n double")
+                      .groupBy("held_out", "label", "x").agg(F.sum("n").alias("n"))
+                      .select("held_out", "label", array_to_vector("x").alias("features"), "n"), "personal-data-examples")
     if examples.where("not held_out").select("label").distinct().count() < 2:
         return None
-    model = GBTClassifier(maxIter=10, maxDepth=4, seed=7).fit(examples.where("not held_out").coalesce(2))
-    scored = (model.transform(examples.where("held_out")).select("label", vector_to_array("probability")[1].alias("p"))
-              .orderBy(F.desc("p")).toPandas())
-    reached = scored["label"].expanding().mean()[~scored["p"].duplicated(keep="last")] >= precision
-    return model, float(scored["p"][reached.index[reached]].min()) if reached.any() else 1.1
+    model = GBTClassifier(maxIter=10, maxDepth=4, seed=7, weightCol="n").fit(examples.where("not held_out"))
+    scored = (model.transform(examples.where("held_out")).groupBy(vector_to_array("probability")[1].alias("p"))
+              .agg(F.sum(F.col("label") * F.col("n")).alias("right"), F.sum("n").alias("n")).orderBy(F.desc("p")).toPandas())
+    reached = scored["right"].cumsum() / scored["n"].cumsum() >= precision
+    return model, float(scored["p"][reached].min()) if reached.any() else 1.1
 
 
 SPAN = "struct<start: int, kind: int, end: int>"
