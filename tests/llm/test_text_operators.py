@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from topupwatch.llm import html_text, line_dedup, lm_scoring, personal_data, simhash
 from topupwatch.llm.decontamination import contamination
 from topupwatch.llm.language_id import fit_languages, identify_language
@@ -39,6 +40,19 @@ def test_languages(spark):
     assert identify_language(documents(spark, ["abc"]), fit_languages(labelled.limit(0))).first().lang_pred == "und"
 
 
+def test_languages_with_thousands_of_signs_are_kept(spark):
+    # Made-up texts of random signs: so many distinct 4-grams that none is frequent.
+    rng = random.Random(17)
+    rows = [(i, "".join(chr(rng.randrange(first, first + 2500)) for _ in range(3000)), lang)
+            for lang, first, ids in (("zh", 0x4E00, range(60)), ("ko", 0xAC00, range(60, 120))) for i in ids]
+    rows += [(i, words(rng, 300), "el") for i in range(120, 130)]
+    docs = spark.createDataFrame([*rows, (130, "\u0436\u0443\u043a\u0438 " * 20, None)], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert sorted(r.doc_id for r in kept.select("doc_id").collect()) == list(range(130))
+    named = identify_language(docs.where("lang is not null"), fit_languages(docs))
+    assert named.where("lang_pred != lang").count() == 0
+
+
 def test_repeated_lines(spark):
     rng = random.Random(1)
     line = words(rng, 60)

@@ -5,10 +5,16 @@ n-grams goes into one bit-sliced Bloom filter: each slot holds one bit per
 language, so two slot reads and an AND give all languages that contain an
 n-gram.  A text's hits are counted per language, corrected for the filter's
 false positives, and the language with the largest share wins.
+
+Scripts that write whole words or syllables with a sign have so many 4-grams
+that hardly any reaches ``MIN_SHARE`` in a large corpus; there each sign stands
+alone as an n-gram.
 """
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -26,6 +32,8 @@ from topupwatch.llm.common import map_batches, text_slices
 MIN_SHARE = 1e-5
 MAX_LANGUAGES = 64
 UNDETERMINED = "und"
+# Names of the signs that stand alone.
+SINGLE_SIGNS = re.compile("IDEOGRAPH|TANGUT|KHITAN|HANGUL SYLLABLE|YI SYLLABLE|HIRAGANA|KATAKANA")
 # n-grams merged in a task's memory before they are handed on.
 MERGE_AT = 3_000_000
 
@@ -35,11 +43,17 @@ def _letters() -> np.ndarray:
     return np.fromiter((chr(i).isalpha() for i in range(0x110000)), bool, 0x110000)
 
 
+@cache
+def _single_signs() -> np.ndarray:
+    return np.fromiter((bool(SINGLE_SIGNS.search(unicodedata.name(chr(i), ""))) for i in range(0x110000)), bool, 0x110000)
+
+
 def letter_grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Packed letter 4-grams of all texts, and where each text's grams start.
 
     Letters are lower-cased; anything else is a word boundary, which can only
     be the first or last sign of a gram, so no gram spans two words or texts.
+    A gram whose second letter is one of ``SINGLE_SIGNS`` is that letter alone.
     """
     lowered = [t.lower() for t in texts]
     signs = np.frombuffer(("\n" + "\n".join(lowered) + "\n").encode("utf-32-le", "surrogatepass"), np.uint32)
@@ -54,6 +68,9 @@ def letter_grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         return np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
     inner = (codes[1:-2] != 0) & (codes[2:-1] != 0)
     grams = (codes[:-3] << np.uint64(48)) | (codes[1:-2] << np.uint64(32)) | (codes[2:-1] << np.uint64(16)) | codes[3:]
+    if signs.max() >= 0x1100:   # no single sign is below
+        single = _single_signs()[signs][kept][1:-2]
+        grams[single] = codes[1:-2][single] << np.uint64(32)
     before = np.concatenate(([0], np.cumsum(inner)))
     # A text's first boundary sign belongs to the text before it.
     at = np.clip(starts - 1, 0, len(inner))
