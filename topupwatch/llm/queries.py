@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from topupwatch.llm.common import id_fold, read_table
 from topupwatch.llm.decontamination import contamination
+from topupwatch.llm.filter_audit import audit_filters
 from topupwatch.llm.html_text import extract_main_text, fit_block_weights
 from topupwatch.llm.language_id import fit_languages, identify_language
 from topupwatch.llm.line_dedup import remove_repeated_lines
@@ -16,6 +17,8 @@ from topupwatch.llm.lm_scoring import score_documents
 from topupwatch.llm.personal_data import KINDS, find_personal_data, fit_judge
 from topupwatch.llm.sentencepiece_scan import decode_documents, encode_documents
 from topupwatch.llm.simhash import near_duplicate_groups
+from topupwatch.llm.token_alignment import align_tokens, weigh_links
+from topupwatch.llm.token_counts import apply_budget, store_prefix_counts
 from topupwatch.llm.toxicity import fit_toxicity, labelled_sample, score_toxicity
 from topupwatch.llm.vector_search import scaled, top_inner_products
 
@@ -26,6 +29,12 @@ def sentencepiece_model(path: str | None = None) -> bytes:
         return file.read()
 
 
+def byte_vocabulary(path: str | None = None) -> bytes:
+    """The byte-level vocabulary's file; by default the one in the folder TOKENIZER_DIR names."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), "rb") as file:
+        return file.read()
+
+
 def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's piece ids, their number, the text decoded from them,
     and whether that is the document's text again."""
@@ -106,3 +115,21 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
     return extract_main_text(pages, fit_block_weights(pages)).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove in every order, per source."""
+    return audit_filters(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens, and how much of it fits into 1,024 of them."""
+    return apply_budget(store_prefix_counts(read_table(spark, folder, "documents"), byte_vocabulary()), 1024)
+
+
+def document_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document."""
+    aligned = align_tokens(read_table(spark, folder, "documents"), byte_vocabulary(), sentencepiece_model())
+    written = F.when(F.col("n_a") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    return weigh_links(aligned.withColumn("groups_sha256", written).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
