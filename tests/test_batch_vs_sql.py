@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same_rows, duckdb_rows
-from topupwatch.operators import overview, records, reports
-from topupwatch.plans import batch
+from topupwatch.operators import alerts, audit, lateness, matching, overview, records, reports, resends
+from topupwatch.plans import batch, publish
 from topupwatch.sources import json_lines, messages, offsets, province
 
 CASES = [
@@ -41,6 +41,12 @@ CASES = [
     (batch.request_failure_rate, reports.REQUEST_FAILURE_RATE_SQL),
     (batch.request_minute_totals, reports.REQUEST_MINUTE_TOTALS_SQL),
     (batch.request_hour_totals, reports.REQUEST_HOUR_TOTALS_SQL),
+    (batch.unanswered_topups, matching.UNANSWERED_TOPUPS_SQL),
+    (batch.double_counted_topups, resends.DOUBLE_COUNTED_TOPUPS_SQL),
+    (batch.late_arrival_loss, lateness.LATE_ARRIVAL_LOSS_SQL),
+    (batch.failure_spikes, alerts.FAILURE_SPIKES_SQL),
+    (batch.consumer_group_lag, offsets.CONSUMER_GROUP_LAG_SQL),
+    (publish.audit_stored_reports, audit.AUDIT_STORED_REPORTS_SQL),
     (batch.offset_ledger_current, offsets.OFFSET_LEDGER_CURRENT_SQL),
     (batch.source_resume_offsets, offsets.SOURCE_RESUME_OFFSETS_SQL),
 ]

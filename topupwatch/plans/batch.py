@@ -8,7 +8,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from topupwatch.operators import overview, records, reports
+from topupwatch.operators import alerts, lateness, matching, overview, records, reports, resends
 from topupwatch.plans import inputs
 from topupwatch.sources import messages as msg
 from topupwatch.sources import offsets, province
@@ -130,6 +130,11 @@ def daily_latency_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return overview.daily_latency_profile(inputs.decoded(spark, data_dir))
 
 
+def double_counted_topups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each day's orders and amount comes from resent results."""
+    return resends.double_counted_topups(inputs.decoded(spark, data_dir))
+
+
 # Province and hourly reports ------------------------------------------------
 
 def province_hour_failures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,6 +161,21 @@ def hourly_success_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.hourly_success_totals(inputs.decoded(spark, data_dir))
 
 
+def failure_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours in which a province fails more than twice as often as in the day before."""
+    return alerts.failure_spikes(inputs.decoded(spark, data_dir), inputs.dimension(spark, data_dir))
+
+
+def late_arrival_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the hourly totals would lose at each lateness limit."""
+    return lateness.late_arrival_loss(inputs.decoded(spark, data_dir))
+
+
+def unanswered_topups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests without a result, and results without a request."""
+    return matching.unanswered_topups(inputs.decoded(spark, data_dir))
+
+
 # Request reports over archived lines, appended to their tables ------------------
 
 def _appended(report: DataFrame, target: str) -> DataFrame:
@@ -185,6 +205,11 @@ def offset_ledger_current(spark: SparkSession, data_dir: str) -> DataFrame:
     return offsets.offset_ledger_current(read_table(spark, data_dir, inputs.COMMITS))
 
 
+def consumer_group_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each consumer group is behind on every topic partition."""
+    return offsets.consumer_group_lag(inputs.messages(spark, data_dir), read_table(spark, data_dir, inputs.COMMITS))
+
+
 def source_resume_offsets(spark: SparkSession, data_dir: str,
                           group_id: str = MONITOR_GROUP) -> DataFrame:
     """Records a restart of ``group_id`` reads: at or after its saved positions."""

@@ -11,7 +11,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topupwatch.operators import overview, rejects, reports
+from topupwatch.operators import audit, overview, rejects, reports
 from topupwatch.plans import inputs
 from topupwatch.session import new_run_dir
 from topupwatch.sinks import counters, ledger, snapshots
@@ -173,6 +173,19 @@ def reject_bad_records(spark: SparkSession, data_dir: str,
     return spark.read.parquet(target)
 
 
+def audit_stored_reports(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Every stored figure that the log does not bear out, and every one that is missing.
+
+    The log's totals per province code and minute are written below ``target``
+    first, so the three reports share one pass over the log.
+    """
+    target = target or new_run_dir(spark, "audit_totals")
+    snapshots.append(audit.code_minute_totals(inputs.decoded(spark, data_dir)), target)
+    figures = audit.recomputed_figures(spark.read.parquet(target), inputs.dimension(spark, data_dir))
+    stored = (read_table(spark, data_dir, name) for name in (inputs.FAIL_HOUR_STORE, inputs.HOUR_MONEY_STORE, inputs.COUNTER_STORE))
+    return audit.faulty_figures(audit.stored_figures(*stored), figures)
+
+
 def _publish_sql() -> dict[str, str]:
     from topupwatch.operators.overview import _overview_sql_parts
     from topupwatch.operators.reports import (
