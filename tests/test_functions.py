@@ -200,3 +200,19 @@ def test_province_code_conflicts(spark):
         [(1, "1\tNorth"), (2, "2\tSouth"), (3, "3\tOld"), (4, "3\tNorth"), (5, "2\tSouth\textra")], "line_no long, line string")
     assert {tuple(r) for r in province_code_conflicts(lines).collect()} == {
         ("shared", "1", "North", "North"), ("shared", "3", "North", "North"), ("renamed", "3", "Old", "North")}
+
+
+def test_decoder_keeps_the_text_of_nested_values(spark):
+    # Made-up payloads: the text of orderId, or None for one that is no JSON object.
+    nested = ['{"chargefee":5, "x" : [1.50, -0, "a\\\\\\"]}{", 1E5]}', '[ ]', '[\n\t{"a":null}\r\n]', '{"orderId":{"orderId":1.0}}',
+              '["' + 'a\\n' * 20_000 + '"]']
+    cases = [(f'{{"prodCnt":-0,"orderId": {value} ,"shouldfee":1.50, "sysId":"say \\"x\\": {{"}}', value) for value in nested]
+    broken = ["{'a':1}", '[1,]', '[01]', '{"a" 1}', '["\n"]', '[NaN]', '[1}']
+    cases += [(f'{{"orderId":{value},"shouldfee":1.50}}', None) for value in broken]
+    cases += [('{"orderId":{}},{"orderId":{}}', None), ('{"orderId":{}} {"orderId":{}}', None), ('[{"orderId":{}}]', None)]
+    df = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "i int, text string")
+    got = {r.i: r for r in decode_payload(df, "text", ["i"]).collect()}
+    for i, (text, want) in enumerate(cases):
+        assert (got[i].corrupt, got[i].orderId) == (want is None, want), text
+        if want:
+            assert (got[i].prodCnt, got[i].shouldfee, got[i].sysId) == ("-0", "1.50", 'say "x": {'), text

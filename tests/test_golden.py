@@ -17,6 +17,7 @@ from topupwatch.sources.json_lines import source_json_lines
 from topupwatch.sources.messages import decoded_messages
 from topupwatch.sources.province import source_province_tsv
 from topupwatch.streaming import live
+from topupwatch.streaming.running import AVAILABLE_NOW
 from topupwatch.streaming.sources import BROKER_RECORD_SCHEMA, file_stream
 
 N, S = "reChargeNotifyReq", "sendRechargeReq"
@@ -106,11 +107,11 @@ def test_copies_count_once_and_resends_count_again(spark):
 def test_stream_state_carries_over_a_restart(spark, tmp_path):
     landing, target, checkpoint = (str(tmp_path / n) for n in ("in", "t", "c"))
     _messages(spark, 0).write.parquet(landing + "/b0")
-    live.hourly_success_totals(spark, file_stream(spark, landing + "/*"), target, checkpoint)
+    live.hourly_success_totals(spark, file_stream(spark, landing + "/*"), target, checkpoint, trigger=AVAILABLE_NOW)
     assert _rows(snapshots.read_current(spark, target)) == [
         ("2024010109", 2, 30.5), ("2024010110", 1, 5.0)]
     _messages(spark, 1).write.parquet(landing + "/b1")
-    live.hourly_success_totals(spark, file_stream(spark, landing + "/*"), target, checkpoint)
+    live.hourly_success_totals(spark, file_stream(spark, landing + "/*"), target, checkpoint, trigger=AVAILABLE_NOW)
     assert _rows(snapshots.read_current(spark, target)) == [
         ("2024010109", 3, 31.75), ("2024010110", 1, 5.0), ("2024010200", 1, 100.0)]
 
@@ -119,10 +120,10 @@ def test_legacy_ranking_only_touches_active_provinces(spark, tmp_path):
     landing, target, checkpoint = (str(tmp_path / n) for n in ("in", "t", "c"))
     dim = _dimension(spark)
     _messages(spark, 0).write.parquet(landing + "/b0")
-    live.top_active_provinces(spark, file_stream(spark, landing + "/*"), dim, target, checkpoint)
+    live.top_active_provinces(spark, file_stream(spark, landing + "/*"), dim, target, checkpoint, trigger=AVAILABLE_NOW)
     _messages(spark, 1).write.parquet(landing + "/b1")
     query = live.top_active_provinces(spark, file_stream(spark, landing + "/*"), dim, target,
-                                      checkpoint)
+                                      checkpoint, trigger=AVAILABLE_NOW)
     assert query.lastProgress["numInputRows"] > 0
     versions = snapshots.finished_versions(spark, target)
     second = snapshots.read_version(spark, target, versions[-1])
@@ -219,9 +220,9 @@ def test_watermark_variant_drops_only_records_later_than_the_bound(spark, tmp_pa
             f"{landing}/b{i}")
     bounded, always = str(tmp_path / "bounded"), str(tmp_path / "always")
     live.watermarked_hourly_totals(spark, file_stream(spark, landing + "/*", 1), bounded,
-                                   str(tmp_path / "c1"), lateness="2 hours")
+                                   str(tmp_path / "c1"), lateness="2 hours", trigger=AVAILABLE_NOW)
     live.hourly_success_totals(spark, file_stream(spark, landing + "/*", 1), always,
-                               str(tmp_path / "c2"))
+                               str(tmp_path / "c2"), trigger=AVAILABLE_NOW)
     assert _rows(snapshots.read_current(spark, bounded)) == [
         ("2024010111", 1, 10.0), ("2024010112", 1, 10.0), ("2024010113", 2, 20.0)]
     assert _rows(snapshots.read_current(spark, always)) == [

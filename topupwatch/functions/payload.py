@@ -21,7 +21,7 @@ LOG_FIELDS = (
     "clientIp", "endReqTime", "orderId", "viceName", "startReqTime", "sysId",
 )
 
-# Every field is read as a nullable string; numbers keep their JSON text.
+# Every field is read as a nullable string; numbers and nested values keep their JSON text.
 PAYLOAD_SCHEMA = T.ArrayType(
     T.StructType([T.StructField(name, T.StringType()) for name in LOG_FIELDS]))
 
@@ -29,16 +29,46 @@ _PARSED = "_payload"
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Values whose text the reader would change: nested ones, -0, fractions and
+# exponents (it turns 12345678.90 into a double).  Most payloads hold none.
+_NOT_KEPT = r':\s*(?:[\[{]|-0\s*[,}]|-?[0-9]+[.eE])'
+_NESTED = r":\s*[\[{]"
+
 # A JSON number as the value of a log field.  Quoted before parsing, it keeps
-# its text; the reader would turn 12345678.90 into a double.  Inside another
-# string the field's quotes are escaped, so they do not match.
-_FIELD_NUMBER = (r'("(?:' + "|".join(LOG_FIELDS) + r')"\s*:\s*)'
-                 r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])")
+# its text.  Inside another string the field's quotes are escaped, so they do
+# not match.
+_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+_FIELD_NUMBER = r'("(?:' + "|".join(LOG_FIELDS) + rf')"\s*:\s*)({_NUMBER})(?=\s*[,}}])'
+
+# Strings, brackets, and what lies between them.
+_JSON_PARTS = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|[\[{\]}]|[^"\[\]{}]++'
+
+
+def _nested_as_text(text: Column) -> Column:
+    """The payload with its nested values and its numbers turned into strings of their text."""
+    def escaped(part):
+        for raw, written in (("\\", "\\\\"), ('"', '\\"'), ("\n", "\\n"), ("\r", "\\r"), ("\t", "\\t")):
+            part = F.replace(part, F.lit(raw), F.lit(written))
+        return part
+
+    def add(done, part):
+        depth = done["depth"] + F.when(part.isin("{", "["), 1).when(part.isin("}", "]"), -1).otherwise(0)
+        own = F.when(part.startswith('"'), part).otherwise(F.regexp_replace(part, rf"(?<![0-9.eE+-])({_NUMBER})(?![0-9.eE+-])", '"$1"'))
+        piece = (F.when((done["depth"] == 1) & (depth == 2), F.concat(F.lit('"'), part))
+                 .when((done["depth"] == 2) & (depth == 1), F.concat(part, F.lit('"')))
+                 .when(depth >= 2, escaped(part)).otherwise(own))
+        return F.struct(depth.alias("depth"), F.concat(done["text"], piece).alias("text"))
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"))
+    return F.aggregate(F.regexp_extract_all(text, F.lit(_JSON_PARTS), F.lit(0)), start, add, lambda done: done["text"])
 
 
 def _wrapped_parse(text: Column) -> Column:
-    quoted = F.regexp_replace(text, _FIELD_NUMBER, '$1"$2"')
-    return F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), PAYLOAD_SCHEMA, STRICT)
+    """The payload's object; a nested one also as it stands, so its faults still show."""
+    exact = (F.when(~text.rlike(_NOT_KEPT), text)
+             .when(text.rlike(_NESTED), F.concat(_nested_as_text(text), F.lit(","), text))
+             .otherwise(F.regexp_replace(text, _FIELD_NUMBER, '$1"$2"')))
+    return F.from_json(F.concat(F.lit("["), exact, F.lit("]")), PAYLOAD_SCHEMA, STRICT)
 
 
 def _one_value(text: Column) -> Column:
@@ -57,12 +87,12 @@ def decode_payload(df: DataFrame, text_col: str, keep: list[str],
     text = F.col(text_col)
     # One generator row per input row: the parse and the trailing-text check
     # are computed here once, and later predicates only read their results.
-    probe = F.struct(_wrapped_parse(text).alias("objects"),
+    probe = F.struct(_wrapped_parse(text).alias("objects"), F.when(text.rlike(_NESTED), 2).otherwise(1).alias("expected"),
                      (text.rlike(r"\}\s*$") & _one_value(text)).alias("closed"))
     parsed = df.select(*keep, F.explode(F.array(probe)).alias(_PARSED))
     objects = F.col(f"{_PARSED}.objects")
     record = F.when(F.coalesce(F.col(f"{_PARSED}.closed"), F.lit(False))
-                    & (F.size(objects) == 1), objects.getItem(0))
+                    & (F.size(objects) == F.col(f"{_PARSED}.expected")), objects.getItem(0))
     parsed = parsed.select(*keep, record.alias("_record"))
     return parsed.select(
         *keep, F.col("_record").isNull().alias("corrupt"),

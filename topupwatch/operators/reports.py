@@ -25,11 +25,16 @@ from topupwatch.sources.messages import RECORD_KEY, distinct_records
 TOP_N = 10
 
 
-def province_hour_failures(decoded: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Failed accepted notifications per (hour, province name)."""
+def failure_rows(decoded: DataFrame) -> DataFrame:
+    """Distinct failed accepted notifications with a valid stamp."""
     rows = (decoded.where(notify_failed() & start_stamp_valid())
             .select(*RECORD_KEY, "timestamp", "provinceCode", key_hour().alias("hour")))
-    counts = aggregate_by_province(distinct_records(rows), ["hour"],
+    return distinct_records(rows)
+
+
+def province_hour_failures(decoded: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Failed accepted notifications per (hour, province name)."""
+    counts = aggregate_by_province(failure_rows(decoded), ["hour"],
                                    {"failures": F.count(F.lit(1))}, dimension)
     return counts.select("hour", "province", F.col("failures").cast("long").alias("failures"))
 

@@ -3,8 +3,8 @@
 The broker-record table is replayed as a file stream; each job runs with
 the ``available_now`` trigger into a fresh run folder below the shared
 checkpoint folder (tables and checkpoints), and returns its final table as
-Spark reads it back.  Production runs use the same library functions with
-a Kafka stream and a ten-second processing-time trigger.
+Spark reads it back.  Production runs call the same library functions with
+a Kafka stream; their default trigger starts a micro-batch every ten seconds.
 """
 
 from __future__ import annotations
@@ -18,11 +18,11 @@ from topupwatch.session import new_run_dir
 from topupwatch.sinks import ledger, snapshots
 from topupwatch.sources import offsets
 from topupwatch.sources.messages import (
-    LANDED_SCHEMA, MESSAGE_COLUMNS, distinct_records,
-    spread_stream_by_key,
+    LANDED_SCHEMA, spread_stream_by_key,
 )
 from topupwatch.sources.tables import read_table
 from topupwatch.streaming import live
+from topupwatch.streaming.running import AVAILABLE_NOW
 from topupwatch.streaming.sources import file_stream, landed_stream, table_glob
 
 MONITOR_GROUP = "topup-monitor"
@@ -47,17 +47,9 @@ def _run_folders(spark: SparkSession, name: str) -> tuple[str, str]:
 # Landing the stream -------------------------------------------------------------
 
 def source_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliver every distinct broker record once, unparsed, into a landed table.
-
-    The file sink commits each micro-batch atomically in its metadata log,
-    so a retried batch never lands twice.
-    """
+    """Every distinct broker record once, unparsed, replayed from the earliest offset."""
     target, checkpoint = _run_folders(spark, "broker_records")
-    records = distinct_records(broker_stream(spark, data_dir))
-    records = records.select(*MESSAGE_COLUMNS)
-    (records.writeStream.format("parquet").option("path", target)
-     .option("checkpointLocation", checkpoint).trigger(availableNow=True)
-     .start().awaitTermination())
+    live.deliver(spark, broker_stream(spark, data_dir), target, checkpoint, trigger=AVAILABLE_NOW)
     return spark.read.parquet(target)
 
 
@@ -74,7 +66,7 @@ def ingest_messages(spark: SparkSession, data_dir: str, target: str | None = Non
     """
     run_target, run_checkpoint = _run_folders(spark, "ingest")
     target, checkpoint = target or run_target, checkpoint or run_checkpoint
-    live.land(spark, broker_stream(spark, data_dir), target, checkpoint)
+    live.land(spark, broker_stream(spark, data_dir), target, checkpoint, trigger=AVAILABLE_NOW)
     out = spark.read.schema(INGEST_SCHEMA).parquet(target)
     return out.select("topic", "partition", "offset", "timestamp", "corrupt", "day",
                       *LOG_FIELDS)
@@ -85,7 +77,7 @@ def ingest_messages(spark: SparkSession, data_dir: str, target: str | None = Non
 def stream_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running hourly success totals; the final table holds the latest per hour."""
     target, checkpoint = _run_folders(spark, "hourly_totals")
-    live.hourly_success_totals(spark, broker_stream(spark, data_dir), target, checkpoint)
+    live.hourly_success_totals(spark, broker_stream(spark, data_dir), target, checkpoint, trigger=AVAILABLE_NOW)
     return snapshots.read_current(spark, target)
 
 
@@ -96,28 +88,28 @@ def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     watermark applies to it, so no late record is dropped.
     """
     target, checkpoint = _run_folders(spark, "late_hourly_totals")
-    live.hourly_success_totals(spark, broker_stream(spark, data_dir), target, checkpoint)
+    live.hourly_success_totals(spark, broker_stream(spark, data_dir), target, checkpoint, trigger=AVAILABLE_NOW)
     return snapshots.read_current(spark, target)
 
 
 def stream_watermarked_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly totals with bounded state: hours close two hours after their end."""
     target, checkpoint = _run_folders(spark, "watermarked_hourly_totals")
-    live.watermarked_hourly_totals(spark, broker_stream(spark, data_dir), target, checkpoint)
+    live.watermarked_hourly_totals(spark, broker_stream(spark, data_dir), target, checkpoint, trigger=AVAILABLE_NOW)
     return snapshots.read_current(spark, target)
 
 
 def stream_province_hour_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     target, checkpoint = _run_folders(spark, "province_hour_failures")
     live.province_hour_failures(spark, broker_stream(spark, data_dir),
-                                inputs.dimension(spark, data_dir), target, checkpoint)
+                                inputs.dimension(spark, data_dir), target, checkpoint, trigger=AVAILABLE_NOW)
     return snapshots.read_current(spark, target)
 
 
 def stream_province_success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     target, checkpoint = _run_folders(spark, "province_success_rate")
     live.province_success_rate(spark, broker_stream(spark, data_dir),
-                               inputs.dimension(spark, data_dir), target, checkpoint)
+                               inputs.dimension(spark, data_dir), target, checkpoint, trigger=AVAILABLE_NOW)
     return snapshots.read_current(spark, target)
 
 
@@ -125,9 +117,9 @@ def stream_daily_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running daily overview; a second running query keeps the minute counts."""
     root = new_run_dir(spark, "daily_overview")
     stream = broker_stream(spark, data_dir)
-    live.daily_overview(spark, stream, f"{root}/days", f"{root}/checkpoint-days")
+    live.daily_overview(spark, stream, f"{root}/days", f"{root}/checkpoint-days", trigger=AVAILABLE_NOW)
     live.minute_order_count(spark, broker_stream(spark, data_dir), f"{root}/minutes",
-                            f"{root}/checkpoint-minutes")
+                            f"{root}/checkpoint-minutes", trigger=AVAILABLE_NOW)
     return snapshots.read_current(spark, f"{root}/days")
 
 
@@ -139,7 +131,7 @@ def live_hourly_success_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     seed = snapshots.with_types(read_table(spark, data_dir, inputs.HOUR_MONEY_STORE),
                                 live.HOUR_MONEY_TYPES)
     live.hourly_success_totals(spark, broker_stream(spark, data_dir), target, checkpoint,
-                               seed=seed, as_store=True)
+                               seed=seed, as_store=True, trigger=AVAILABLE_NOW)
     return snapshots.read_current(spark, target)
 
 
@@ -154,9 +146,9 @@ def live_province_hour_failures(spark: SparkSession, data_dir: str) -> DataFrame
     seed = snapshots.with_types(read_table(spark, data_dir, inputs.FAIL_HOUR_STORE),
                                 live.FAIL_HOUR_TYPES)
     live.keep_rejects(spark, broker_stream(spark, data_dir), "province_hour_failures",
-                      f"{root}/rejects", f"{root}/checkpoint-rejects", dimension)
+                      f"{root}/rejects", f"{root}/checkpoint-rejects", dimension, trigger=AVAILABLE_NOW)
     live.province_hour_failures(spark, broker_stream(spark, data_dir), dimension, f"{root}/table",
-                                f"{root}/checkpoint", seed=seed, as_store=True)
+                                f"{root}/checkpoint", seed=seed, as_store=True, trigger=AVAILABLE_NOW)
     return snapshots.read_current(spark, f"{root}/table")
 
 
@@ -164,7 +156,7 @@ def live_top_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the top-ten table each batch; ends equal to the batch top ten."""
     target, checkpoint = _run_folders(spark, "live_top_provinces")
     live.top_provinces(spark, broker_stream(spark, data_dir),
-                       inputs.dimension(spark, data_dir), target, checkpoint)
+                       inputs.dimension(spark, data_dir), target, checkpoint, trigger=AVAILABLE_NOW)
     return snapshots.read_current(spark, target)
 
 
@@ -175,7 +167,7 @@ def stream_top_active_provinces(spark: SparkSession, data_dir: str) -> DataFrame
     seed = snapshots.with_types(read_table(spark, data_dir, inputs.PROVINCE_RATE_STORE),
                                 live.PROVINCE_RATE_TYPES)
     live.top_active_provinces(spark, broker_stream(spark, data_dir),
-                              inputs.dimension(spark, data_dir), target, checkpoint, seed=seed)
+                              inputs.dimension(spark, data_dir), target, checkpoint, seed=seed, trigger=AVAILABLE_NOW)
     return snapshots.read_current(spark, target)
 
 
@@ -212,7 +204,7 @@ def live_daily_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_run_dir(spark, "live_daily_overview")
     tables = _fan_out_tables(spark, data_dir, root, reports=False)
     live.fan_out(spark, broker_stream(spark, data_dir), tables, f"{root}/checkpoint",
-                 MONITOR_GROUP)
+                 MONITOR_GROUP, trigger=AVAILABLE_NOW)
     return snapshots.read_current(spark, tables.counters)
 
 
@@ -224,7 +216,7 @@ def stream_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_run_dir(spark, "fan_out")
     tables = _fan_out_tables(spark, data_dir, root, reports=True)
     live.fan_out(spark, broker_stream(spark, data_dir), tables, f"{root}/checkpoint",
-                 MONITOR_GROUP, inputs.dimension(spark, data_dir))
+                 MONITOR_GROUP, inputs.dimension(spark, data_dir), trigger=AVAILABLE_NOW)
     kept = {"counters": tables.counters, "ledger": tables.ledger,
             "hour_money": f"{tables.hour_money}/table",
             "fail_hour": f"{tables.fail_hour}/table", "top_provinces": tables.top_provinces}
@@ -291,11 +283,11 @@ def stream_ingested_reports(spark: SparkSession, data_dir: str,
     ingest_messages(spark, data_dir, f"{root}/landed", f"{root}/checkpoint-ingest")
     dimension = inputs.dimension(spark, data_dir)
     live.hourly_success_totals(spark, landed_stream(spark, f"{root}/landed"),
-                               f"{root}/hourly", f"{root}/checkpoint-hourly")
+                               f"{root}/hourly", f"{root}/checkpoint-hourly", trigger=AVAILABLE_NOW)
     live.province_hour_failures(spark, landed_stream(spark, f"{root}/landed"), dimension,
-                                f"{root}/failures", f"{root}/checkpoint-failures")
+                                f"{root}/failures", f"{root}/checkpoint-failures", trigger=AVAILABLE_NOW)
     live.daily_overview(spark, landed_stream(spark, f"{root}/landed"), f"{root}/days",
-                        f"{root}/checkpoint-days")
+                        f"{root}/checkpoint-days", trigger=AVAILABLE_NOW)
     parts = [snapshots.read_current(spark, f"{root}/{name}")
              .agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), "rows")
              for name in ("hourly", "failures", "days")]

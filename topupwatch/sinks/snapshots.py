@@ -27,6 +27,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path`` unless it exists, so that a stream can watch it from the start."""
+    fs, hpath = _fs(spark, path)
+    fs.mkdirs(hpath)
+
+
 def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/{_PREFIX}{version:012d}"
 

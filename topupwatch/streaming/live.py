@@ -2,8 +2,9 @@
 
 Each job takes a streaming DataFrame of broker records (from
 ``streaming.sources``), the folders of its tables and checkpoint, and a
-trigger.  With the ``available_now`` trigger a job processes what has
-arrived and stops; with an interval it keeps running until stopped.  Either
+trigger.  By default a job starts a micro-batch every ten seconds until it is
+stopped; with the ``available_now`` trigger it processes what has arrived and
+ends.  Either
 way a restart on the same checkpoint resumes state and position together.
 """
 
@@ -27,12 +28,13 @@ from topupwatch.operators import overview, rejects, reports
 from topupwatch.operators.filters import notify_success
 from topupwatch.sinks import counters, ledger, snapshots
 from topupwatch.sources.messages import (
-    RECORD_KEY, as_decoded, decoded_messages, distinct_records, is_marked_distinct, mark_distinct,
+    MESSAGE_COLUMNS, RECORD_KEY, as_decoded, decoded_messages, distinct_records, is_marked_distinct, mark_distinct,
     spread_stream_by_key,
 )
 from topupwatch.streaming.running import (
-    AVAILABLE_NOW, add_into, keep_current, replace_each_batch, run, start,
+    AVAILABLE_NOW, add_into, keep_current, refuse_foreign_table, replace_each_batch, run, start,
 )
+from topupwatch.streaming.sources import LIVE_TRIGGER
 
 log = logging.getLogger(__name__)
 
@@ -53,7 +55,7 @@ COUNTER_TYPES = {"hash_key": "string", "field": "string", "value": "string"}
 # Running reports: latest row per key, state in the checkpoint -------------
 
 def hourly_success_totals(spark: SparkSession, stream: DataFrame, target: str,
-                          checkpoint: str, trigger: str = AVAILABLE_NOW,
+                          checkpoint: str, trigger: str = LIVE_TRIGGER,
                           seed: DataFrame | None = None, as_store: bool = False) -> StreamingQuery:
     """Running count and fees of successful notifications per hour.
 
@@ -72,7 +74,7 @@ def hourly_success_totals(spark: SparkSession, stream: DataFrame, target: str,
 
 
 def province_hour_failures(spark: SparkSession, stream: DataFrame, dimension: DataFrame,
-                           target: str, checkpoint: str, trigger: str = AVAILABLE_NOW,
+                           target: str, checkpoint: str, trigger: str = LIVE_TRIGGER,
                            seed: DataFrame | None = None,
                            as_store: bool = False) -> StreamingQuery:
     """Running failures per (hour, province); unknown codes never reach it."""
@@ -90,7 +92,7 @@ def province_hour_failures(spark: SparkSession, stream: DataFrame, dimension: Da
 
 def province_success_rate(spark: SparkSession, stream: DataFrame, dimension: DataFrame,
                           target: str, checkpoint: str,
-                          trigger: str = AVAILABLE_NOW) -> StreamingQuery:
+                          trigger: str = LIVE_TRIGGER) -> StreamingQuery:
     """Running orders and successes per province; the rate is formatted from
     the merged totals of each emitted row."""
     counts = reports.province_counts(as_decoded(stream), dimension)
@@ -99,7 +101,7 @@ def province_success_rate(spark: SparkSession, stream: DataFrame, dimension: Dat
 
 
 def daily_overview(spark: SparkSession, stream: DataFrame, target: str, checkpoint: str,
-                   trigger: str = AVAILABLE_NOW) -> StreamingQuery:
+                   trigger: str = LIVE_TRIGGER) -> StreamingQuery:
     """Running overview figures per day (one running aggregation)."""
     report = overview.daily_overview_exact(overview.overview_records(as_decoded(stream)))
     return keep_current(spark, report, ["day"], target, checkpoint,
@@ -107,7 +109,7 @@ def daily_overview(spark: SparkSession, stream: DataFrame, target: str, checkpoi
 
 
 def minute_order_count(spark: SparkSession, stream: DataFrame, target: str, checkpoint: str,
-                       trigger: str = AVAILABLE_NOW) -> StreamingQuery:
+                       trigger: str = LIVE_TRIGGER) -> StreamingQuery:
     """Running orders per (day, minute of day): the overview's second query."""
     report = overview.minute_order_count(as_decoded(stream))
     return keep_current(spark, report, ["day", "minute_of_day"], target, checkpoint,
@@ -116,7 +118,7 @@ def minute_order_count(spark: SparkSession, stream: DataFrame, target: str, chec
 
 def watermarked_hourly_totals(spark: SparkSession, stream: DataFrame, target: str,
                               checkpoint: str, lateness: str = "2 hours",
-                              trigger: str = AVAILABLE_NOW) -> StreamingQuery:
+                              trigger: str = LIVE_TRIGGER) -> StreamingQuery:
     """Bounded-state variant of the hourly totals.
 
     Hours are event-time windows on the request stamp with a watermark:
@@ -145,7 +147,7 @@ def watermarked_hourly_totals(spark: SparkSession, stream: DataFrame, target: st
 # Ranking jobs ----------------------------------------------------------------
 
 def top_provinces(spark: SparkSession, stream: DataFrame, dimension: DataFrame, target: str,
-                  checkpoint: str, trigger: str = AVAILABLE_NOW) -> StreamingQuery:
+                  checkpoint: str, trigger: str = LIVE_TRIGGER) -> StreamingQuery:
     """Replace the top-ten table every batch with the current ten busiest
     provinces.  The running per-province totals are emitted whole each batch
     (complete mode); their size is the number of provinces."""
@@ -154,13 +156,14 @@ def top_provinces(spark: SparkSession, stream: DataFrame, dimension: DataFrame,
     def shape(d):
         top = reports.rank_top(reports.with_success_rate(d))
         return top.select("province", "success_rate", F.col("orders").alias("cnt"))
+    refuse_foreign_table(spark, target, checkpoint)
     query = start(counts, checkpoint, replace_each_batch(spark, target, shape),
                   "complete", trigger)
     return run(query, trigger)
 
 
 def top_active_provinces(spark: SparkSession, stream: DataFrame, dimension: DataFrame,
-                         target: str, checkpoint: str, trigger: str = AVAILABLE_NOW,
+                         target: str, checkpoint: str, trigger: str = LIVE_TRIGGER,
                          seed: DataFrame | None = None) -> StreamingQuery:
     """Legacy ranking: each batch ranks only the provinces it touched, by
     all-time orders, and upserts that top ten; idle leaders go stale."""
@@ -325,13 +328,15 @@ def _add_then_upsert(spark, root, partial, key, measures, version, types=None):
 
 def fan_out(spark: SparkSession, stream: DataFrame, tables: FanOutTables, checkpoint: str,
             group_id: str, dimension: DataFrame | None = None,
-            trigger: str = AVAILABLE_NOW) -> StreamingQuery:
+            trigger: str = LIVE_TRIGGER) -> StreamingQuery:
     """One subscription feeding the overview hashes, the reports and the ledger.
 
     The query itself only decodes the stream and, where records can come
     twice, removes copies; the running totals live in versioned tables that
     each batch derives from the previous version.
     """
+    for root in _version_roots(tables):
+        refuse_foreign_table(spark, root, checkpoint)
     if dimension is not None:
         dimension = dimension.persist()
     rows = stream if is_marked_distinct(stream) else spread_stream_by_key(stream)
@@ -343,8 +348,18 @@ def fan_out(spark: SparkSession, stream: DataFrame, tables: FanOutTables, checkp
 
 # Landing ---------------------------------------------------------------------------
 
+def deliver(spark: SparkSession, stream: DataFrame, target: str, checkpoint: str,
+            trigger: str = LIVE_TRIGGER) -> StreamingQuery:
+    """Write each broker record once, unparsed.
+
+    The file sink commits each micro-batch atomically in its metadata log, so a
+    retried batch never lands twice.
+    """
+    return _append_files(distinct_records(stream).select(*MESSAGE_COLUMNS), target, checkpoint, trigger)
+
+
 def land(spark: SparkSession, stream: DataFrame, target: str, checkpoint: str,
-         trigger: str = AVAILABLE_NOW) -> StreamingQuery:
+         trigger: str = LIVE_TRIGGER) -> StreamingQuery:
     """Write each broker record once, decoded, into a table partitioned by day.
 
     Copies are removed here (keyed state), so readers of the table never
@@ -357,7 +372,7 @@ def land(spark: SparkSession, stream: DataFrame, target: str, checkpoint: str,
 
 
 def keep_rejects(spark: SparkSession, stream: DataFrame, report: str, target: str, checkpoint: str,
-                 dimension: DataFrame | None = None, trigger: str = AVAILABLE_NOW) -> StreamingQuery:
+                 dimension: DataFrame | None = None, trigger: str = LIVE_TRIGGER) -> StreamingQuery:
     """Write each record that ``report`` cannot use once, with the first
     problem found.  Runs beside the report's own job, on the same stream."""
     found = rejects.message_rejects(as_decoded(stream), report, dimension)

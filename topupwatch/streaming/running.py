@@ -22,14 +22,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from topupwatch.sinks import snapshots
-from topupwatch.sources.messages import decoded_messages
+from topupwatch.streaming.sources import LIVE_TRIGGER
 
 AVAILABLE_NOW = "available_now"
 
 
 def start(stream: DataFrame, checkpoint: str,
           on_batch: Callable[[DataFrame, int], None], output_mode: str = "update",
-          trigger: str = AVAILABLE_NOW, name: str | None = None) -> StreamingQuery:
+          trigger: str = LIVE_TRIGGER, name: str | None = None) -> StreamingQuery:
     """Start a query that hands each micro-batch to ``on_batch``.
 
     ``trigger`` is ``'available_now'`` (process what exists, then stop) or a
@@ -53,10 +53,6 @@ def run(query: StreamingQuery, trigger: str) -> StreamingQuery:
     return query
 
 
-def decoded_stream(stream: DataFrame) -> DataFrame:
-    return decoded_messages(stream)
-
-
 @contextmanager
 def computed_once(batch: DataFrame):
     """The micro-batch's rows, computed in parallel before a table write (few
@@ -100,7 +96,7 @@ def replace_each_batch(spark: SparkSession, target: str,
 
 def keep_current(spark: SparkSession, report: DataFrame, key: list[str], target: str,
                  checkpoint: str, shape: Callable[[DataFrame], DataFrame] = lambda d: d,
-                 trigger: str = AVAILABLE_NOW, seed: DataFrame | None = None,
+                 trigger: str = LIVE_TRIGGER, seed: DataFrame | None = None,
                  name: str | None = None) -> StreamingQuery:
     """Keep ``target`` holding the latest running row of every key.
 
