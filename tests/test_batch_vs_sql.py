@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same_rows, duckdb_rows
-from topupwatch.operators import alerts, audit, lateness, matching, overview, records, reports, resends
+from topupwatch.operators import alerts, audit, lateness, matching, outages, overview, records, reports, resends
 from topupwatch.plans import batch, publish
 from topupwatch.sources import json_lines, messages, offsets, province
 
@@ -46,6 +46,7 @@ CASES = [
     (batch.late_arrival_loss, lateness.LATE_ARRIVAL_LOSS_SQL),
     (batch.failure_spikes, alerts.FAILURE_SPIKES_SQL),
     (batch.consumer_group_lag, offsets.CONSUMER_GROUP_LAG_SQL),
+    (batch.channel_outages, outages.CHANNEL_OUTAGES_SQL),
     (publish.audit_stored_reports, audit.AUDIT_STORED_REPORTS_SQL),
     (batch.offset_ledger_current, offsets.OFFSET_LEDGER_CURRENT_SQL),
     (batch.source_resume_offsets, offsets.SOURCE_RESUME_OFFSETS_SQL),

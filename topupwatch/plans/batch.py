@@ -8,7 +8,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from topupwatch.operators import alerts, lateness, matching, overview, records, reports, resends
+from topupwatch.operators import alerts, lateness, matching, outages, overview, records, reports, resends
 from topupwatch.plans import inputs
 from topupwatch.sources import messages as msg
 from topupwatch.sources import offsets, province
@@ -166,6 +166,11 @@ def failure_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.failure_spikes(inputs.decoded(spark, data_dir), inputs.dimension(spark, data_dir))
 
 
+def channel_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches in which a sales channel's top-ups keep failing."""
+    return outages.channel_outages(inputs.decoded(spark, data_dir))
+
+
 def late_arrival_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the hourly totals would lose at each lateness limit."""
     return lateness.late_arrival_loss(inputs.decoded(spark, data_dir))

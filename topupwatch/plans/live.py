@@ -22,6 +22,7 @@ from topupwatch.sources.messages import (
 )
 from topupwatch.sources.tables import read_table
 from topupwatch.streaming import live
+from topupwatch.streaming.channel_outages import OutageTables, keep_outages
 from topupwatch.streaming.running import AVAILABLE_NOW
 from topupwatch.streaming.sources import file_stream, landed_stream, table_glob
 
@@ -152,6 +153,14 @@ def live_province_hour_failures(spark: SparkSession, data_dir: str) -> DataFrame
     return snapshots.read_current(spark, f"{root}/table")
 
 
+def channel_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the stretches in which a sales channel's top-ups keep failing current."""
+    root = new_run_dir(spark, "channel_outages")
+    tables = OutageTables.below(root)
+    keep_outages(spark, broker_stream(spark, data_dir), tables, f"{root}/checkpoint", AVAILABLE_NOW)
+    return snapshots.read_current(spark, tables.table)
+
+
 def live_top_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the top-ten table each batch; ends equal to the batch top ten."""
     target, checkpoint = _run_folders(spark, "live_top_provinces")
