@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import random
+import re
+import time
 
 import numpy as np
 import pytest
@@ -232,3 +234,53 @@ def test_main_text_and_its_cut():
             w for (i, j), w in edges.items() if kept[i] != kept[j])
         best = min(cost([m >> i & 1 for i in range(n)]) for m in range(1 << n))
         assert abs(cost(html_text.min_cut(own, edges).astype(int)) - best) < 1e-6
+
+
+def test_main_text_of_odd_pages():
+    text = "Some words of the text, which goes on for a while."
+    for head in ("<head><title>Name</title>", "<title>Name", "<head><meta charset=x>", "<head></head>"):
+        page = f"<html>{head}{'</title>' if head.endswith('Name') else ''}<body class=\"a>b\"><article><p title='1 > 0'>{text}</article></body>"
+        assert html_text.main_text(page) == text
+    assert html_text.main_text(f"<article><p>{text} <button>Send</button><noscript><p>Turn scripts on.</noscript> Then<p>{text}") == f"{text} Then\n{text}"
+    started = time.monotonic()
+    for part in ("<a ", '<a href="', "<!", "<script ", "<button>x ", "<p a='b"):
+        html_text.main_text(part * 20_000)
+    assert time.monotonic() - started < 10
+
+
+def test_block_weights_learn_from_marked_articles(spark):
+    page = ("<article>" + "<p>A long sentence with many words that tells something.</p>" * 4 + "</article><div>" + "<p><a>Link</a></p>" * 8 + "</div>")
+    pages = spark.createDataFrame([(i, page) for i in range(3)] + [(None, None), (9, "<p>plain")], "page_id long, html string")
+    weights = html_text.fit_block_weights(pages)
+    learned = weights - html_text.PRIOR
+    assert abs(learned[:html_text.PLACES]).max() < 1e-9 and learned[4] < 0 < learned[6]     # links, ends of sentences
+    assert (html_text.fit_block_weights(pages.limit(0)) == html_text.PRIOR).all()
+    got = html_text.extract_main_text(pages.withColumn("text", pages.page_id), weights).collect()
+    assert sorted(r.text.count("sentence") for r in got) == [0, 0, 4, 4, 4]
+    assert html_text.extract_main_text(pages.limit(0), weights).count() == 0
+
+
+def test_strict_matches_equal_plain_patterns():
+    plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)",
+             "card": r"[0-9](?:[\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+    rng = random.Random(12)
+    for _ in range(20_000):
+        text = "".join(rng.choice("ab1.@-_ +é2") for _ in range(rng.randrange(25)))
+        for kind, pattern in plain.items():
+            assert list(personal_data.strict_matches(kind, text)) == [m.span() for m in re.finditer(pattern, text)], (kind, text)
+    base = [(5, 0, 9), (6, 1, 20), (30, 2, 31)]
+    found = personal_data.proposals("x" * 9 + "1.2.3.4 " + " " * 10 + "1.2.3.4", base)
+    assert found == [x for x in personal_data.proposals("x" * 9 + "1.2.3.4 " + " " * 10 + "1.2.3.4", []) if not any(a < x[2] and x[0] < b for a, _, b in base)]
+    started = time.monotonic()
+    for part in ("a", "1", "1.", "@a", "a@", "+1 ", "1 "):
+        personal_data.base_spans(part * (1_000_000 // len(part)))
+    assert time.monotonic() - started < 30
+
+
+def test_more_languages_than_a_slot_has_bits(spark):
+    # Made-up languages with three words each.
+    rng = random.Random(14)
+    spoken = {f"l{i:02}": ["".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(7)) for _ in range(3)] for i in range(70)}
+    labelled = spark.createDataFrame([(" ".join(w), k) for k, w in spoken.items()], "text string, lang string")
+    got = identify_language(labelled.withColumnRenamed("lang", "score"), fit_languages(labelled)).collect()
+    assert len(got) == 70 and all(r.lang_pred == r.score for r in got)

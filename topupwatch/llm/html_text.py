@@ -23,10 +23,15 @@ from pyspark.sql import types as T
 
 from topupwatch.llm.common import map_batches, stored, text_slices
 
-# Comments, declarations and elements whose text is never shown go with their content.
-HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|head|select|textarea|button)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>",
+# Comments, declarations and elements that hold plain text which is never shown.  Of a
+# page's head, only the title has text; the head's own end tag is often left out.
+HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|title|iframe|textarea)\b[^>]*+(?:>|\Z).*?(?:</\1\s*>|\Z)|<[!?][^>]*+(?:>|\Z)",
                     re.S | re.I)
-TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>")
+# An unclosed tag or quote runs to the page's end, so each character is read once.
+TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>=]++|=\s*+(?:\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z))?+)*+)(?:>|\Z)")
+# Other elements that are not shown or not read; they end with the element around them.
+UNREAD = frozenset("noscript template svg select button".split())
+DEEPEST = 512      # as in browsers, elements nested deeper count as neighbours
 HINT = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub "
                    "sup time tt u var wbr".split())
@@ -40,6 +45,7 @@ INSIDE = re.compile(r"(?:^|[\s_-])(?:article|content|post|entry|story|main|body|
 FEATURES = ("in article or main", "in nav, header, footer, aside or form", "in a container named as an extra", "in a container named as content",
             "share of link text", "words (log)", "ends as a sentence", "paragraph or heading", "list item", "bias")
 # What the markup says by itself, in log-odds of being content; training starts here and is pulled back to it.
+PLACES = 3     # the first features say where a block stands
 PRIOR = np.array([3.0, -6.0, -6.0, 1.0, -3.0, 0.3, 0.5, 0.5, -0.5, -0.5])
 TRAINING_PAGES = 2_000
 NEAR, SAME_PARENT = 0.5, 1.0
@@ -56,6 +62,7 @@ def page_blocks(page: str) -> list[Block]:
     """The page's runs of text between block-level tags, in page order."""
     page = HIDDEN.sub(" ", page)
     stack: list[tuple[str, int, int, int, int]] = [("", 0, 0, 0, 0)]   # tag, number, in article, outside, named (+1, -1)
+    unread = 0                                                        # how many of them are not read
     blocks, words, linked, link, last, made, kind = [], [], 0, False, 0, 0, ""
 
     def close():
@@ -71,14 +78,35 @@ def page_blocks(page: str) -> list[Block]:
                 tuple(s[1] for s in stack)))
         linked = 0
 
+    def number_of(name):
+        """The innermost open element's number; 0 for none and for those inside unread ones."""
+        return next((s[1] for s in reversed(stack) if s[0] == name), 0)
+
+    def leave(name):
+        nonlocal unread
+        if any(s[0] == name for s in stack):
+            gone = ""
+            while gone != name:
+                gone = stack.pop()[0]
+                unread -= gone in UNREAD
+
     for tag in TAG.finditer(page):
-        text = page[last:tag.start()]
+        text = "" if unread else page[last:tag.start()]
         words.append(text)
         linked += len(text) if link else 0
         last = tag.end()
         end, name = tag[1], tag[2].lower()
         if name == "a":
             link = not end
+        if name in UNREAD or (unread and name in CONTAINERS and not (end and number_of(name))):
+            if end:
+                leave(name)
+            elif not tag[3].endswith("/") and len(stack) < DEEPEST:
+                stack.append((name, 0, 0, 0, 0))
+                unread += name in UNREAD
+            continue
+        if unread and name not in CONTAINERS:
+            continue
         if name in INLINE:
             if name == "br":
                 words.append(" ")
@@ -87,18 +115,16 @@ def page_blocks(page: str) -> list[Block]:
         if name not in CONTAINERS:
             kind = "" if end else name
         elif end:
-            if any(s[0] == name for s in stack):
-                while stack.pop()[0] != name:
-                    pass
+            leave(name)
             kind = ""
-        elif name not in VOID and not tag[3].endswith("/"):
+        elif name not in VOID and not tag[3].endswith("/") and len(stack) < DEEPEST:
             made += 1
             named = " ".join(m[1].strip("\"'") for m in HINT.finditer(tag[3]))
             stack.append((name, made, name in ("article", "main"), name in ("nav", "header", "footer", "aside", "form", "dialog")
                           and not (name == "header" and any(s[2] for s in stack)),
                           -1 if OUTSIDE.search(named) else 1 if INSIDE.search(named) else 0))
             kind = ""
-    words.append(page[last:])
+    words.append("" if unread else page[last:])
     close()
     return blocks
 
@@ -170,20 +196,24 @@ def fit_block_weights(pages: DataFrame, rows: int = TRAINING_PAGES) -> np.ndarra
     """Weights of the block classifier, learned on at most ``rows`` pages.
 
     Pages that mark their article teach it: their blocks inside count as
-    content, all others as boilerplate.  Without such pages the prior holds.
+    content, all others as boilerplate.  What says where a block stands is hidden
+    from training, so the other features learn to tell content by itself, and the
+    prior keeps its weights for the place.  Without such pages the prior holds.
     """
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in text_slices(batches, "html"):
             own = [b.features for t in texts for b in page_blocks(t)]
             yield pa.RecordBatch.from_pydict({"x": pa.array(own, pa.list_(pa.float64()))})
 
-    chosen = stored(pages.where(F.contains(F.lower("html"), F.lit("<article"))).select("page_id", "html")
-                    .where(F.length("html") < 1_000_000).orderBy(F.xxhash64("page_id"), "page_id").limit(rows), "training-pages")
+    ids = stored(pages.where(F.contains(F.lower("html"), F.lit("<article"))).select("page_id")
+                 .orderBy(F.xxhash64("page_id"), "page_id").limit(rows), "training-page-ids")
+    chosen = pages.select("page_id", "html").join(F.broadcast(ids), "page_id", "left_semi")     # at most ``rows`` ids
     found = chosen.transform(map_batches, examples, "x array<double>").groupBy("x").count().toArrow()
     if not found.num_rows:
         return PRIOR
     x, n = np.array(found.column("x").to_pylist()), found.column("count").to_numpy()
     y = (x[:, 0] > 0) & (x[:, 1] == 0) & (x[:, 2] == 0)
+    x[:, :PLACES] = 0
     weights = PRIOR.copy()
     for _ in range(300):   # ridge towards the prior
         p = 1 / (1 + np.exp(-x @ weights))

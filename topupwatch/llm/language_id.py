@@ -30,7 +30,8 @@ from topupwatch.llm.common import map_batches, text_slices
 # An n-gram enters a language's filter from this share of the language's
 # n-grams on, so a language adds at most 1 / MIN_SHARE entries at any input size.
 MIN_SHARE = 1e-5
-MAX_LANGUAGES = 64
+# Languages that share a slot; further ones have slots of their own.
+SLOT_BITS = 64
 UNDETERMINED = "und"
 # Names of the signs that stand alone.
 SINGLE_SIGNS = re.compile("IDEOGRAPH|TANGUT|KHITAN|HANGUL SYLLABLE|YI SYLLABLE|HIRAGANA|KATAKANA")
@@ -107,38 +108,41 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass(frozen=True)
 class LanguageFilter:
-    """``slots[i]`` has bit l set if an n-gram of ``languages[l]`` fell there."""
+    """``slots[g, i]`` has bit l set if an n-gram of language ``SLOT_BITS`` * g + l fell there."""
 
     languages: tuple[str, ...]
     slots: np.ndarray
 
     def _at(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        shift = np.uint64(64 - (len(self.slots).bit_length() - 1))
+        shift = np.uint64(64 - (self.slots.shape[1].bit_length() - 1))
         mixed = (grams ^ (grams >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15)
         return mixed >> shift, ((mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xC2B2AE3D27D4EB4F)) >> shift
 
     @classmethod
     def build(cls, languages: list[str], grams: list[np.ndarray]) -> "LanguageFilter":
         size = 1 << max(10, int(16 * sum(map(len, grams))).bit_length())
-        width = next(t for t in (np.uint8, np.uint16, np.uint32, np.uint64) if len(languages) <= 8 * t().itemsize)
-        built = cls(tuple(languages), np.zeros(size, width))
-        for bit, own in enumerate(grams):
+        width = next(t for t in (np.uint8, np.uint16, np.uint32, np.uint64) if min(len(languages), SLOT_BITS) <= 8 * t().itemsize)
+        built = cls(tuple(languages), np.zeros((-(-len(languages) // SLOT_BITS), size), width))
+        for i, own in enumerate(grams):
+            group, bit = divmod(i, SLOT_BITS)
             for at in built._at(own.astype(np.uint64)):
-                built.slots[at] |= width(1 << bit)
+                built.slots[group, at] |= width(1 << bit)
         return built
 
     def shares(self, texts: list[str]) -> np.ndarray:
         """Per text and language, the share of n-grams the language contains."""
         grams, starts = letter_grams(texts)
         first, second = self._at(grams)
-        found = self.slots[first] & self.slots[second]
         out = np.zeros((len(texts), len(self.languages)))
         n = np.maximum(np.diff(starts), 1)
-        for bit in range(len(self.languages)):
-            mark = found.dtype.type(1 << bit)
+        for i in range(len(self.languages)):
+            group, bit = divmod(i, SLOT_BITS)
+            slots, mark = self.slots[group], self.slots.dtype.type(1 << bit)
+            if not bit:
+                found = slots[first] & slots[second]
             hits = np.concatenate(([0], np.cumsum((found & mark) != 0)))
-            false_share = np.mean((self.slots & mark) != 0) ** 2
-            out[:, bit] = np.clip((np.diff(hits[starts]) / n - false_share) / (1 - false_share), 0, 1)
+            false_share = np.mean((slots & mark) != 0) ** 2
+            out[:, i] = np.clip((np.diff(hits[starts]) / n - false_share) / (1 - false_share), 0, 1)
         return out
 
 
@@ -156,8 +160,6 @@ def fit_languages(labelled: DataFrame, min_share: float = MIN_SHARE) -> Language
                 .select("lang", "gram", "total").toArrow().to_pandas())
     by_size = frequent.groupby("lang")["total"].first().reset_index().sort_values(
         ["total", "lang"], ascending=[False, True])["lang"].tolist()
-    if len(by_size) > MAX_LANGUAGES:
-        raise ValueError(f"{len(by_size)} languages; a slot holds {MAX_LANGUAGES} bits")
     return LanguageFilter.build(by_size, [frequent.loc[frequent["lang"] == lang, "gram"].to_numpy() for lang in by_size])
 
 

@@ -13,8 +13,10 @@ from __future__ import annotations
 
 import re
 import zlib
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassifier
@@ -25,9 +27,12 @@ from pyspark.sql import functions as F
 from topupwatch.llm.common import map_batches, stored, text_slices
 
 KINDS = ("email", "ip", "card", "phone")
+# The strict patterns, each read once through a text: an address is found by its host
+# part, and no match can start inside a run of digits that gave none from its start.
+MAILBOX = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 BASE = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)"),
+    "email": re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"),
+    "ip": re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"),
     "card": re.compile(r"[0-9](?:[\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
@@ -67,17 +72,34 @@ def valid(kind: str, span: str) -> bool:
     return kind == "email" or 9 <= len(digits(span)) <= 15
 
 
+def strict_matches(kind: str, text: str) -> Iterator[tuple[int, int]]:
+    """Leftmost matches of a kind's pattern that do not overlap, valid or not."""
+    if kind != "email":
+        yield from (m.span() for m in BASE[kind].finditer(text))
+        return
+    last = 0
+    for host in BASE[kind].finditer(text):
+        start = host.start()
+        while start > last and text[start - 1] in MAILBOX:
+            start -= 1
+        if start < host.start():
+            last = host.end()
+            yield start, last
+
+
 def base_spans(text: str) -> list[tuple[int, int, int]]:
     """(start, kind number, end) of the strict matches, by start, then kind."""
-    return sorted((m.start(), k, m.end()) for k, kind in enumerate(KINDS) if SIGNS[kind].search(text)
-                  for m in BASE[kind].finditer(text) if valid(kind, m[0]))
+    return sorted((a, k, b) for k, kind in enumerate(KINDS) if SIGNS[kind].search(text)
+                  for a, b in strict_matches(kind, text) if valid(kind, text[a:b]))
 
 
 def proposals(text: str, base: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """Loose matches of every kind that touch no base span."""
     found = [(m.start(), k, m.end()) for k, kind in enumerate(KINDS) if LOOSE_SIGNS[kind].search(text)
              for m in LOOSE[kind].finditer(text)]
-    return [x for x in sorted(found) if not any(a < x[2] and x[0] < b for a, _, b in base)]
+    starts, reach = [a for a, _, _ in base], list(accumulate((b for _, _, b in base), max))
+    # Of the base spans that start before a match ends, the one reaching furthest decides.
+    return [x for x in sorted(found) if not (i := bisect_left(starts, x[2])) or reach[i - 1] <= x[0]]
 
 
 def features(kind: int, span: str, before: str, after: str) -> list[float]:
