@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same_rows, duckdb_rows
-from topupwatch.operators import alerts, audit, lateness, matching, outages, overview, records, reports, resends
+from topupwatch.operators import alerts, audit, failures, lateness, matching, outages, overview, records, reports, resends, statements
 from topupwatch.plans import batch, publish
 from topupwatch.sources import json_lines, messages, offsets, province
 
@@ -47,6 +47,10 @@ CASES = [
     (batch.failure_spikes, alerts.FAILURE_SPIKES_SQL),
     (batch.consumer_group_lag, offsets.CONSUMER_GROUP_LAG_SQL),
     (batch.channel_outages, outages.CHANNEL_OUTAGES_SQL),
+    (batch.volume_drops, alerts.VOLUME_DROPS_SQL),
+    (batch.failure_reasons, failures.FAILURE_REASONS_SQL),
+    (batch.failure_hotspots, failures.FAILURE_HOTSPOTS_SQL),
+    (publish.channel_statements, statements.CHANNEL_STATEMENTS_SQL),
     (publish.audit_stored_reports, audit.AUDIT_STORED_REPORTS_SQL),
     (batch.offset_ledger_current, offsets.OFFSET_LEDGER_CURRENT_SQL),
     (batch.source_resume_offsets, offsets.SOURCE_RESUME_OFFSETS_SQL),

@@ -207,7 +207,7 @@ def test_decoder_keeps_the_text_of_nested_values(spark):
     nested = ['{"chargefee":5, "x" : [1.50, -0, "a\\\\\\"]}{", 1E5]}', '[ ]', '[\n\t{"a":null}\r\n]', '{"orderId":{"orderId":1.0}}',
               '["' + 'a\\n' * 20_000 + '"]']
     cases = [(f'{{"prodCnt":-0,"orderId": {value} ,"shouldfee":1.50, "sysId":"say \\"x\\": {{"}}', value) for value in nested]
-    broken = ["{'a':1}", '[1,]', '[01]', '{"a" 1}', '["\n"]', '[NaN]', '[1}']
+    broken = ["{'a':1}", '[1,]', '[01]', '{"a" 1}', '[1.]', '[-Infinity]', '["\n"]', '[NaN]', '[1}']
     cases += [(f'{{"orderId":{value},"shouldfee":1.50}}', None) for value in broken]
     cases += [('{"orderId":{}},{"orderId":{}}', None), ('{"orderId":{}} {"orderId":{}}', None), ('[{"orderId":{}}]', None)]
     df = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "i int, text string")

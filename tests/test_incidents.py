@@ -8,7 +8,7 @@ from __future__ import annotations
 import json
 from datetime import datetime, timezone
 
-from topupwatch.operators import alerts, audit, lateness, matching, resends
+from topupwatch.operators import alerts, audit, failures, lateness, matching, resends, statements
 from topupwatch.sources.messages import decoded_messages
 from topupwatch.sources.offsets import consumer_group_lag
 from topupwatch.sources.province import source_province_tsv
@@ -128,3 +128,42 @@ def test_empty_log(spark):
     empty = [matching.unanswered_topups(log), resends.double_counted_topups(log), lateness.late_arrival_loss(log),
              alerts.failure_spikes(log, dimension(spark))]
     assert all(df.count() == 0 for df in empty)
+
+
+def test_volume_drops(spark):
+    log = [payload(f"202401{day:02}100{i}00") for day in range(1, 8) for i in range(2)]           # two each day at ten
+    log += [payload("20240108100000"), payload("20240108110000", province="200"), payload("20240109093000", province="101"), payload("20240110110000", province="200")]
+    got = alerts.volume_drops(decoded(spark, log), dimension(spark))
+    # One of fourteen on the 8th is just half; the 9th has none at ten; the 10th ends at eleven.
+    assert rows(got) == [("Alpha", "2024010910", 0, 13), ("Alpha", "2024011009", 0, 1), ("Alpha", "2024011010", 0, 11), ("Beta", "2024010911", 0, 1)]
+
+
+def test_channel_statements(spark):
+    def order(number, stamp, **more):
+        return payload(stamp, **{"orderId": number, "channelCode": "web", "shouldfee": "12"} | more)
+
+    sold = statements.sold_orders(decoded(spark, [
+        (order("1", "20240101100000"), "20240101100001"), (order("1", "20240101100000", fee="9.995"), "20240101100002"),     # the later one counts
+        (order("2", "20240101100000"), "20240101100001"), (order("2", "20240101100000", code="1"), "20240101100002"),       # withdrawn
+        order("3", "20240101235959", shouldfee=None), order("3", "20240101235959", shouldfee="x"),
+        order("4", "20240101100000", fee="free"), payload("20240101100000", orderId="5"), order(None, "20240101100000")]))
+    assert rows(statements.channel_statements(sold)) == [("web", "20240101", 2, 12.0, 20.0)]
+    assert sorted(r.orderId for r in sold.where("not billable").collect()) == ["4", "5"]
+
+
+def test_failure_reasons(spark):
+    log = [payload(f"2024010{day}100000", code=code, retMsg=message) for day, code, message in [
+        (2, "1", "order 12 of 345 failed"), (1, "1", "order 7 of 8 failed"), (1, "2", "order 7 of 8 failed"), (1, "1", None), (3, "1", ""), (1, "1", "Order ٣"), (1, "0000", "fine")]]
+    got = failures.failure_reasons(messages(spark, log).union(messages(spark, log)))
+    day = [f"2024010{i}100000000" for i in range(4)]
+    assert rows(got) == [("1", "", 2, day[1], day[3]), ("1", "Order ٣", 1, day[1], day[1]), ("1", "order # of # failed", 2, day[1], day[2]), ("2", "order # of # failed", 1, day[1], day[1])]
+
+
+def test_failure_hotspots(spark):
+    log = [payload("20240101100000", code=code, province=province, channelCode=channel, sysId="a") for code, province, channel in [
+        ("1", "100", "web"), ("1", "101", "web"), ("0000", "200", "web"), ("0000", "200", "app"), ("1", "999", None), ("0000", "999", None)]]
+    got = failures.failure_hotspots(decoded(spark, log), dimension(spark))
+    # Half of all fail.  Alpha fails one beyond that, the web half a one; the system alone is no excess.
+    assert sorted(((r.province, r.channel, r.system, r.orders, r.failures, r.place) for r in got.collect()), key=str) == sorted([
+        ("Alpha", None, None, 2, 2, 1), ("Alpha", "web", None, 2, 2, 1), ("Alpha", None, "a", 2, 2, 1), ("Alpha", "web", "a", 2, 2, 1),
+        (None, "web", None, 3, 2, 5), (None, "web", "a", 3, 2, 5)], key=str)

@@ -22,8 +22,9 @@ LOG_FIELDS = (
 )
 
 # Every field is read as a nullable string; numbers and nested values keep their JSON text.
-PAYLOAD_SCHEMA = T.ArrayType(
-    T.StructType([T.StructField(name, T.StringType()) for name in LOG_FIELDS]))
+def _payload_schema(fields: tuple[str, ...]) -> T.ArrayType:
+    return T.ArrayType(T.StructType([T.StructField(name, T.StringType()) for name in fields]))
+
 
 _PARSED = "_payload"
 
@@ -38,12 +39,18 @@ _NESTED = r":\s*[\[{]"
 # its text.  Inside another string the field's quotes are escaped, so they do
 # not match.
 _NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
-_FIELD_NUMBER = r'("(?:' + "|".join(LOG_FIELDS) + rf')"\s*:\s*)({_NUMBER})(?=\s*[,}}])'
+_FIELD_NUMBER = r'("(?:%s)"\s*:\s*)(' + _NUMBER + r")(?=\s*[,}])"
 
 # Strings, brackets, and what lies between them.
 _JSON_PARTS = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|[\[{\]}]|[^"\[\]{}]++'
 
 
+# What may stand between strings and brackets.  The reader lets some other words and
+# numbers pass inside nested values.
+_BETWEEN = rf"^(?:[\s:,]|true|false|null|{_NUMBER}(?![0-9.eE+-]))*+\z"
+_BREAK = '!"!'       # no JSON, inside a string or outside
+
+
 def _nested_as_text(text: Column) -> Column:
     """The payload with its nested values and its numbers turned into strings of their text."""
     def escaped(part):
@@ -53,22 +60,23 @@ def _nested_as_text(text: Column) -> Column:
 
     def add(done, part):
         depth = done["depth"] + F.when(part.isin("{", "["), 1).when(part.isin("}", "]"), -1).otherwise(0)
+        whole = part.startswith('"') | part.isin("{", "}", "[", "]") | part.rlike(_BETWEEN)
         own = F.when(part.startswith('"'), part).otherwise(F.regexp_replace(part, rf"(?<![0-9.eE+-])({_NUMBER})(?![0-9.eE+-])", '"$1"'))
         piece = (F.when((done["depth"] == 1) & (depth == 2), F.concat(F.lit('"'), part))
                  .when((done["depth"] == 2) & (depth == 1), F.concat(part, F.lit('"')))
                  .when(depth >= 2, escaped(part)).otherwise(own))
-        return F.struct(depth.alias("depth"), F.concat(done["text"], piece).alias("text"))
+        return F.struct(depth.alias("depth"), F.concat(done["text"], F.when(whole, piece).otherwise(_BREAK)).alias("text"))
 
     start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"))
     return F.aggregate(F.regexp_extract_all(text, F.lit(_JSON_PARTS), F.lit(0)), start, add, lambda done: done["text"])
 
 
-def _wrapped_parse(text: Column) -> Column:
+def _wrapped_parse(text: Column, fields: tuple[str, ...]) -> Column:
     """The payload's object; a nested one also as it stands, so its faults still show."""
     exact = (F.when(~text.rlike(_NOT_KEPT), text)
              .when(text.rlike(_NESTED), F.concat(_nested_as_text(text), F.lit(","), text))
-             .otherwise(F.regexp_replace(text, _FIELD_NUMBER, '$1"$2"')))
-    return F.from_json(F.concat(F.lit("["), exact, F.lit("]")), PAYLOAD_SCHEMA, STRICT)
+             .otherwise(F.regexp_replace(text, _FIELD_NUMBER % "|".join(fields), '$1"$2"')))
+    return F.from_json(F.concat(F.lit("["), exact, F.lit("]")), _payload_schema(fields), STRICT)
 
 
 def _one_value(text: Column) -> Column:
@@ -81,13 +89,15 @@ def decode_payload(df: DataFrame, text_col: str, keep: list[str],
                    fields: tuple[str, ...] = LOG_FIELDS) -> DataFrame:
     """Return ``keep`` columns, ``corrupt`` and one string column per field.
 
+    ``fields`` may name any top-level members of the payload.
+
     The parse is produced by a generator so that Catalyst keeps a single JSON
     parse per row instead of copying it into every later predicate.
     """
     text = F.col(text_col)
     # One generator row per input row: the parse and the trailing-text check
     # are computed here once, and later predicates only read their results.
-    probe = F.struct(_wrapped_parse(text).alias("objects"), F.when(text.rlike(_NESTED), 2).otherwise(1).alias("expected"),
+    probe = F.struct(_wrapped_parse(text, fields).alias("objects"), F.when(text.rlike(_NESTED), 2).otherwise(1).alias("expected"),
                      (text.rlike(r"\}\s*$") & _one_value(text)).alias("closed"))
     parsed = df.select(*keep, F.explode(F.array(probe)).alias(_PARSED))
     objects = F.col(f"{_PARSED}.objects")

@@ -8,7 +8,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from topupwatch.operators import alerts, lateness, matching, outages, overview, records, reports, resends
+from topupwatch.operators import alerts, failures, lateness, matching, outages, overview, records, reports, resends
 from topupwatch.plans import inputs
 from topupwatch.sources import messages as msg
 from topupwatch.sources import offsets, province
@@ -171,6 +171,21 @@ def channel_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return outages.channel_outages(inputs.decoded(spark, data_dir))
 
 
+def volume_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours in which a province has less than half its usual number of top-ups."""
+    return alerts.volume_drops(inputs.decoded(spark, data_dir), inputs.dimension(spark, data_dir))
+
+
+def failure_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why top-ups fail: result codes and error messages, numbers masked."""
+    return failures.failure_reasons(inputs.messages(spark, data_dir))
+
+
+def failure_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each day's failures come from."""
+    return failures.failure_hotspots(inputs.decoded(spark, data_dir), inputs.dimension(spark, data_dir))
+
+
 def late_arrival_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the hourly totals would lose at each lateness limit."""
     return lateness.late_arrival_loss(inputs.decoded(spark, data_dir))

@@ -11,7 +11,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topupwatch.operators import audit, overview, rejects, reports
+from topupwatch.operators import audit, overview, rejects, reports, statements
 from topupwatch.plans import inputs
 from topupwatch.session import new_run_dir
 from topupwatch.sinks import counters, ledger, snapshots
@@ -173,6 +173,17 @@ def reject_bad_records(spark: SparkSession, data_dir: str,
     return spark.read.parquet(target)
 
 
+def channel_statements(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Daily statement per sales channel, each order billed once.
+
+    The orders sold are written below ``target``; those that cannot be billed stay
+    there with ``billable`` false.
+    """
+    target = target or new_run_dir(spark, "sold_orders")
+    snapshots.append(statements.sold_orders(inputs.decoded(spark, data_dir)), target)
+    return statements.channel_statements(spark.read.parquet(target))
+
+
 def audit_stored_reports(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Every stored figure that the log does not bear out, and every one that is missing.
 
