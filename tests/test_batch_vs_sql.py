@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import assert_same_rows, duckdb_rows
 from topupwatch.operators import alerts, audit, failures, lateness, matching, outages, overview, records, reports, resends, statements
-from topupwatch.plans import batch, publish
+from topupwatch.plans import batch, nightly, publish
 from topupwatch.sources import json_lines, messages, offsets, province
 
 CASES = [
@@ -50,6 +50,7 @@ CASES = [
     (batch.volume_drops, alerts.VOLUME_DROPS_SQL),
     (batch.failure_reasons, failures.FAILURE_REASONS_SQL),
     (batch.failure_hotspots, failures.FAILURE_HOTSPOTS_SQL),
+    (nightly.nightly_archive_load, nightly.NIGHTLY_ARCHIVE_LOAD_SQL),
     (publish.channel_statements, statements.CHANNEL_STATEMENTS_SQL),
     (publish.audit_stored_reports, audit.AUDIT_STORED_REPORTS_SQL),
     (batch.offset_ledger_current, offsets.OFFSET_LEDGER_CURRENT_SQL),
