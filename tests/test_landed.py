@@ -57,5 +57,5 @@ def test_landing_keeps_a_lagging_partition(spark, tmp_path):
     stream = broker_records(file_stream(spark, str(tmp_path / "in/*"), files_per_trigger=1))
     assert "Deduplicate" not in overview.overview_records(
         decoded_messages(stream))._jdf.queryExecution().analyzed().toString()
-    live_jobs.land(spark, stream, str(tmp_path / "landed"), str(tmp_path / "c"))
+    live_jobs.land(spark, stream, str(tmp_path / "landed"), str(tmp_path / "c"), "available_now")
     assert landed.landed_records(spark, str(tmp_path / "landed")).count() == 6

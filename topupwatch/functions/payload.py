@@ -32,7 +32,7 @@ STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Values whose text the reader would change: nested ones, -0, fractions and
 # exponents (it turns 12345678.90 into a double).  Most payloads hold none.
-_NOT_KEPT = r':\s*(?:[\[{]|-0\s*[,}]|-?[0-9]+[.eE])'
+_ODD_NUMBER = r":\s*(?:-0\s*[,}]|-?[0-9]+[.eE])"
 _NESTED = r":\s*[\[{]"
 
 # A JSON number as the value of a log field.  Quoted before parsing, it keeps
@@ -71,18 +71,22 @@ def _nested_as_text(text: Column) -> Column:
     return F.aggregate(F.regexp_extract_all(text, F.lit(_JSON_PARTS), F.lit(0)), start, add, lambda done: done["text"])
 
 
+def _is_nested(text: Column) -> Column:
+    """Whether a value can be nested; few payloads have a second bracket, so few need the pattern."""
+    return (text.contains("[") | F.substring(text, 2, 1 << 30).contains("{")) & text.rlike(_NESTED)
+
+
 def _wrapped_parse(text: Column, fields: tuple[str, ...]) -> Column:
     """The payload's object; a nested one also as it stands, so its faults still show."""
-    exact = (F.when(~text.rlike(_NOT_KEPT), text)
-             .when(text.rlike(_NESTED), F.concat(_nested_as_text(text), F.lit(","), text))
-             .otherwise(F.regexp_replace(text, _FIELD_NUMBER % "|".join(fields), '$1"$2"')))
+    exact = (F.when(_is_nested(text), F.concat(_nested_as_text(text), F.lit(","), text))
+             .when(~text.rlike(_ODD_NUMBER), text).otherwise(F.regexp_replace(text, _FIELD_NUMBER % "|".join(fields), '$1"$2"')))
     return F.from_json(F.concat(F.lit("["), exact, F.lit("]")), _payload_schema(fields), STRICT)
 
 
 def _one_value(text: Column) -> Column:
     """False for ``{...}] {...}``, which the array wrapper alone would accept."""
     followed = F.get_json_object(F.concat(F.lit('{"value":'), text, F.lit(',"end":1}')), "$.end")
-    return ~text.rlike(r"\}\s*\]") | followed.isNotNull()
+    return ~(text.contains("]") & text.rlike(r"\}\s*\]")) | followed.isNotNull()
 
 
 def decode_payload(df: DataFrame, text_col: str, keep: list[str],
@@ -97,8 +101,8 @@ def decode_payload(df: DataFrame, text_col: str, keep: list[str],
     text = F.col(text_col)
     # One generator row per input row: the parse and the trailing-text check
     # are computed here once, and later predicates only read their results.
-    probe = F.struct(_wrapped_parse(text, fields).alias("objects"), F.when(text.rlike(_NESTED), 2).otherwise(1).alias("expected"),
-                     (text.rlike(r"\}\s*$") & _one_value(text)).alias("closed"))
+    probe = F.struct(_wrapped_parse(text, fields).alias("objects"), F.when(_is_nested(text), 2).otherwise(1).alias("expected"),
+                     (F.rtrim(text, F.lit(" \t\r\n")).endswith("}") & _one_value(text)).alias("closed"))
     parsed = df.select(*keep, F.explode(F.array(probe)).alias(_PARSED))
     objects = F.col(f"{_PARSED}.objects")
     record = F.when(F.coalesce(F.col(f"{_PARSED}.closed"), F.lit(False))
