@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark import TaskContext
+from pyspark.sql import functions as F
+
+from topupwatch.sinks import snapshots
 from topupwatch.sources.offsets import saved_positions
 from topupwatch.sources.tables import read_table
 from topupwatch.plans import batch, landed, publish
@@ -63,3 +67,21 @@ def test_archive_reports_aggregate_lines_in_one_pass(spark, sf001):
     plan = _plan(minutes)
     assert plan.count("from_json") == 1
     assert plan.count("Exchange") <= 2                 # spread (if any) + one aggregation
+
+
+def _rows_with_their_task(spark):
+    """Four rows, each from a partition of its own, with the task that worked it out."""
+    task = F.udf(lambda: TaskContext.get().taskAttemptId(), "long").asNondeterministic()
+    return spark.range(4, numPartitions=4).select("id", task().alias("task"))
+
+
+def _tasks_behind(spark, root):
+    table = snapshots.read_current(spark, root)
+    assert len(table.inputFiles()) == 1
+    return table.where("task >= 0").select("task").distinct().count()
+
+
+def test_a_snapshot_in_one_file_is_worked_out_by_many_tasks(spark, tmp_path):
+    root = str(tmp_path / "table")
+    snapshots.write_version(_rows_with_their_task(spark), root, 1)
+    assert _tasks_behind(spark, root) == 4

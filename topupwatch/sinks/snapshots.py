@@ -101,8 +101,12 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_version(df: DataFrame, root: str, version: int, files: int = 1) -> None:
-    """Write one snapshot; small report tables are coalesced to few files."""
-    df.coalesce(files).write.mode("overwrite").parquet(version_path(root, version))
+    """Write one snapshot; small report tables go to few files.
+
+    A shuffle brings the finished rows together.  Merely coalescing them would
+    put the steps before the write, and the memory of each, into one task.
+    """
+    df.repartition(files).write.mode("overwrite").parquet(version_path(root, version))
     _WRITTEN.setdefault(root, set()).add(version)
 
 
