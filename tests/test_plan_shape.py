@@ -85,3 +85,11 @@ def test_a_snapshot_in_one_file_is_worked_out_by_many_tasks(spark, tmp_path):
     root = str(tmp_path / "table")
     snapshots.write_version(_rows_with_their_task(spark), root, 1)
     assert _tasks_behind(spark, root) == 4
+
+
+def test_an_upsert_is_worked_out_by_many_tasks(spark, tmp_path):
+    root = str(tmp_path / "table")
+    snapshots.create_table(spark.createDataFrame([(0, -1), (9, -1)], "id long, task long"), root)
+    snapshots.upsert_version(spark, root, _rows_with_their_task(spark), ["id"], 1)
+    assert snapshots.read_current(spark, root).count() == 5
+    assert _tasks_behind(spark, root) == 4
