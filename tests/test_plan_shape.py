@@ -9,6 +9,7 @@ from topupwatch.sinks import snapshots
 from topupwatch.sources.offsets import saved_positions
 from topupwatch.sources.tables import read_table
 from topupwatch.plans import batch, landed, publish
+from topupwatch.streaming import running
 
 
 def _plan(df) -> str:
@@ -93,3 +94,10 @@ def test_an_upsert_is_worked_out_by_many_tasks(spark, tmp_path):
     snapshots.upsert_version(spark, root, _rows_with_their_task(spark), ["id"], 1)
     assert snapshots.read_current(spark, root).count() == 5
     assert _tasks_behind(spark, root) == 4
+
+
+def test_changed_rows_of_a_micro_batch_are_worked_out_by_many_tasks(spark, tmp_path):
+    root = str(tmp_path / "table")
+    shape = lambda rows: _rows_with_their_task(spark).join(F.broadcast(rows), "id")
+    running.upsert_each_batch(spark, root, ["id"], shape)(spark.range(4), 0)
+    assert _tasks_behind(spark, root) == 4
