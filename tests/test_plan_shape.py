@@ -101,3 +101,9 @@ def test_changed_rows_of_a_micro_batch_are_worked_out_by_many_tasks(spark, tmp_p
     shape = lambda rows: _rows_with_their_task(spark).join(F.broadcast(rows), "id")
     running.upsert_each_batch(spark, root, ["id"], shape)(spark.range(4), 0)
     assert _tasks_behind(spark, root) == 4
+
+
+def test_running_totals_are_worked_out_by_many_tasks(spark, tmp_path):
+    root = str(tmp_path / "totals")
+    running.add_into(spark, root, _rows_with_their_task(spark), ["id"], ["task"], 1)
+    assert _tasks_behind(spark, root) == 4
